@@ -42,10 +42,18 @@ class Bucketing:
 
     column: Column
     count: int
+    lo: int = 0
+    width: int = 0
+
+    def of(self, value: Column) -> Column:
+        """Bucket id of an arbitrary value of the order column."""
+        if self.count <= 1 or not self.width:
+            return F.lit(0).cast("long")
+        return F.floor((value - F.lit(self.lo)) / F.lit(self.width)).cast("long")
 
 
 def order_buckets(df: DataFrame, order_col: str,
-                  rows_per_bucket: int = ROWS_PER_BUCKET,
+                  rows_per_bucket: int | None = None,
                   min_buckets: int = 1) -> Bucketing:
     """Cut the range of ``order_col`` into equal-width buckets.
 
@@ -55,6 +63,7 @@ def order_buckets(df: DataFrame, order_col: str,
     count) is evaluated to size the buckets.  ``min_buckets`` spreads an
     unkeyed scan over at least that many tasks.
     """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     if not n or lo is None:
         return Bucketing(F.lit(0).cast("long"), 1)
@@ -63,7 +72,7 @@ def order_buckets(df: DataFrame, order_col: str,
     width = max(1, math.ceil(span / wanted))
     count = (span + width - 1) // width
     column = F.expr(f"cast((`{order_col}` - {int(lo)}) div {width} as bigint)")
-    return Bucketing(column, count)
+    return Bucketing(column, count, int(lo), width)
 
 
 def single_bucket() -> Bucketing:
