@@ -231,3 +231,45 @@ SELECT seq, user_id, count(*) OVER (ORDER BY seq) AS uv_count
 FROM (SELECT user_id, min(seq) AS seq FROM user_behavior
       WHERE behavior = 'pv' AND user_id IS NOT NULL GROUP BY user_id)
 """
+
+
+# ---------------------------------------------------------------------------
+# Ingest
+# ---------------------------------------------------------------------------
+
+REQUIRED = ("user_id", "item_id", "category_id", "behavior", "ts")
+
+
+def validate_behavior(behavior: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean typed rows with event_time, quarantined rows with their seq).
+
+    A row is clean when every field is present; behavior is kept exactly as
+    logged.  The two outputs partition the input by seq.
+    """
+    ok = F.lit(True)
+    for c in REQUIRED:
+        ok = ok & F.col(c).isNotNull()
+    tagged = behavior.withColumn("_ok", ok)
+    clean = tagged.where("_ok").select(*behavior.columns, F.timestamp_seconds("ts").alias("event_time"))
+    bad = tagged.where(~F.col("_ok")).drop("_ok")
+    return clean, bad
+
+
+def write_ingest(clean: DataFrame, quarantine: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write both outputs as Parquet tables, replacing earlier runs.
+
+    Overwriting makes a rerun over the same input leave both tables unchanged.
+    """
+    clean.write.mode("overwrite").parquet(table_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+
+
+def behavior_log_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Clean rows of the behaviour log, typed, with their event time."""
+    return validate_behavior(load_table(spark, base, "user_behavior"))[0]
+
+
+BEHAVIOR_LOG_INGEST_SQL = """
+SELECT *, make_timestamp(ts * 1000000) AS event_time FROM user_behavior
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND behavior IS NOT NULL AND ts IS NOT NULL
+"""
