@@ -177,3 +177,15 @@ def sensor_csv_filter_export(spark: SparkSession, base: str, sensor: str = "sens
 
 
 SENSOR_CSV_FILTER_EXPORT_SQL = "SELECT id, ts, vc FROM sensor_readings WHERE id = 'sensor_1'"
+
+SENSOR_TOPIC_ROUTING_SQL = """
+SELECT seq, id AS topic, CAST(to_json({'id': id, 'ts': ts, 'vc': vc}) AS VARCHAR) AS value FROM sensor_readings
+"""
+
+SENSOR_JSON_TOPIC_RELAY_SQL = f"""
+SELECT partition AS source_partition, "offset" AS source_offset,
+       CAST(to_json({{'id': CASE WHEN idt = 'VARCHAR' THEN json_extract_string(value, '$.id') END,
+                      'ts': CAST(json_extract(value, '$.ts') AS BIGINT), 'vc': {_JSON_VC}}}) AS VARCHAR) AS value,
+       CAST(("offset" + partition) % 4 AS INTEGER) AS partition
+FROM {_JSON_SQL} WHERE {_JSON_VALID.format(id_ok="(idt IS NULL OR idt IN ('VARCHAR', 'NULL'))")}
+"""

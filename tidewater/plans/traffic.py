@@ -273,3 +273,5 @@ BEHAVIOR_LOG_INGEST_SQL = """
 SELECT *, make_timestamp(ts * 1000000) AS event_time FROM user_behavior
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND behavior IS NOT NULL AND ts IS NOT NULL
 """
+
+HOT_ITEMS_STREAM_SQL = HOT_ITEMS_ON_TIME_SQL
