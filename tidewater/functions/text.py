@@ -19,8 +19,10 @@ def words(line: Column) -> Column:
     ``rtrim`` removes only trailing U+0020, which is exactly the set of
     trailing empty pieces; ``split`` with limit -1 keeps the inner ones.
     """
+    trimmed = F.rtrim(line)
     return (F.when(line == "", F.array(F.lit("")))
-            .otherwise(F.split(F.rtrim(line), " ", -1)))
+            .when(trimmed == "", F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed, " ", -1)))
 
 
 def word_lengths(line: Column, stop: str = "zs") -> Column:
