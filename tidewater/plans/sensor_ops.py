@@ -205,7 +205,7 @@ def sensor_mean(spark: SparkSession, base: str) -> DataFrame:
     return readings(spark, base).groupBy("id").agg(mean_of(F.col("vc")).alias("vc_avg"))
 
 
-SENSOR_MEAN_SQL = "SELECT id, avg(vc) AS vc_avg FROM sensor_readings GROUP BY id"
+SENSOR_MEAN_SQL = "SELECT id, CAST(sum(vc) AS DOUBLE) / count(vc) AS vc_avg FROM sensor_readings GROUP BY id"
 
 
 # ---------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.udfs import mean_of
 from tidewater.operators import ordered, windows
 from tidewater.operators.lateness import arrival_watermark, lateness_status
 from tidewater.sources.tables import load_table
@@ -97,9 +98,9 @@ def sensor_running_avg(spark: SparkSession, base: str) -> DataFrame:
 
 
 SENSOR_RUNNING_AVG_SQL = """
-SELECT seq, id, avg(vc) OVER (PARTITION BY id ORDER BY seq
-       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vc_avg
+SELECT seq, id, CAST(sum(vc) OVER w AS DOUBLE) / count(vc) OVER w AS vc_avg
 FROM sensor_readings
+WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 
@@ -422,12 +423,12 @@ TUMBLING_WINDOW_SUM_SQL = _tumble_sql(
 def window_avg_8s(spark: SparkSession, base: str, size_ms: int = 8000) -> DataFrame:
     """Mean level per sensor and eight-second window."""
     return (windows.tumble(readings(spark, base), "ts", size_ms)
-            .groupBy("id", "_ws").agg(F.avg("vc").alias("vc_avg"))
+            .groupBy("id", "_ws").agg(mean_of(F.col("vc")).alias("vc_avg"))
             .select("id", _ms("_ws").alias("window_start"),
                     _ms(F.col("_ws") + size_ms).alias("window_end"), "vc_avg"))
 
 
-WINDOW_AVG_8S_SQL = _tumble_sql(8000, "avg(vc) AS vc_avg")
+WINDOW_AVG_8S_SQL = _tumble_sql(8000, "CAST(sum(vc) AS DOUBLE) / count(vc) AS vc_avg")
 
 
 def window_reading_lists(spark: SparkSession, base: str, size_ms: int = 5000) -> DataFrame:
