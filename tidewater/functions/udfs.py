@@ -87,7 +87,9 @@ def top_two_pandas(pdf: pd.DataFrame) -> pd.DataFrame:
     """Per-group table aggregate: the two largest non-null values as ranked rows."""
     vals = pdf["vc"].dropna().astype("int64").sort_values(ascending=False).head(2).tolist()
     key = pdf["id"].iloc[0] if len(pdf) else None
-    return pd.DataFrame({"id": [key] * len(vals), "rk": list(range(1, len(vals) + 1)), "vc": vals})
+    return pd.DataFrame({"id": pd.Series([key] * len(vals), dtype=object),
+                         "rk": pd.Series(range(1, len(vals) + 1), dtype="int32"),
+                         "vc": pd.Series(vals, dtype="int32")})
 
 
 def top_two_native(df: DataFrame, key: str = "id", value: str = "vc") -> DataFrame:

@@ -38,9 +38,9 @@ def parse_sensor_csv(records: DataFrame, value_col: str = "value") -> DataFrame:
     """
     f = csv_fields(F.col(value_col))
     parsed = records.withColumn("_f", f).select(
-        "*", F.col("_f")[0].alias("id"),
-        int_text(F.col("_f")[1], "bigint").alias("ts"),
-        int_text(F.col("_f")[2], "int").alias("vc"))
+        "*", F.get("_f", 0).alias("id"),
+        int_text(F.get("_f", 1), "bigint").alias("ts"),
+        int_text(F.get("_f", 2), "int").alias("vc"))
     valid = ((F.size("_f") == 3) & (F.length("id") > 0)
              & F.col("ts").isNotNull() & F.col("vc").isNotNull())
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("_f")

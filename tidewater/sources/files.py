@@ -25,11 +25,11 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, line_col: str = "lin
     cast, so bad lines can be quarantined instead of failing the job.
     """
     parts = F.split(F.col(line_col), sep, -1)
-    cols = [parts[i].try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    cols = [F.get(parts, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     typed = lines.select("*", *cols)
     ok = F.size(parts) == len(schema.fields)
     for i, f in enumerate(schema.fields):
-        ok = ok & (F.col(f.name).isNotNull() | (parts[i] == ""))
+        ok = ok & (F.col(f.name).isNotNull() | (F.get(parts, i) == ""))
     return typed.withColumn("valid", F.coalesce(ok, F.lit(False)))
 
 

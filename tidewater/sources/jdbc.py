@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 BATCH_ROWS = 16384
 RETRIES = 3
+VARCHAR_LENGTH = 4096
 
 
 def _connection(spark: SparkSession, url: str, props: dict):
@@ -50,11 +51,16 @@ def execute(spark: SparkSession, url: str, statements: list[str], props: dict |
 
 
 def merge_sql(target: str, staging: str, keys: list[str], columns: list[str]) -> str:
-    """A standard ``MERGE`` replacing the target row of each staged key."""
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    """A standard ``MERGE`` replacing the target row of each staged key.
+
+    The staging table is created by Spark's JDBC writer, which quotes column
+    names as given, so its columns are referenced quoted; target columns are
+    referenced as plain identifiers.
+    """
+    on = " AND ".join(f't.{k} = s."{k}"' for k in keys)
+    updates = ", ".join(f'{c} = s."{c}"' for c in columns if c not in keys)
     cols = ", ".join(columns)
-    vals = ", ".join(f"s.{c}" for c in columns)
+    vals = ", ".join(f's."{c}"' for c in columns)
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
             f"WHEN MATCHED THEN UPDATE SET {updates} "
             f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
@@ -70,9 +76,14 @@ def upsert(df: DataFrame, url: str, table: str, keys: list[str], props: dict | N
     props = props or {}
     spark = df.sparkSession
     staging = f"{table}_STAGE"
-    (df.write.format("jdbc").option("url", url).option("dbtable", staging)
-     .option("batchsize", batch_rows).option("truncate", "true").options(**props)
-     .mode("overwrite").save())
+    # Strings are staged as VARCHAR so they compare with the target's keys.
+    text_cols = ", ".join(f"{f.name} VARCHAR({VARCHAR_LENGTH})" for f in df.schema.fields
+                          if f.dataType.typeName() == "string")
+    writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
+              .option("batchsize", batch_rows).option("truncate", "true").options(**props))
+    if text_cols:
+        writer = writer.option("createTableColumnTypes", text_cols)
+    writer.mode("overwrite").save()
     execute(spark, url, [merge_sql(table, staging, keys, df.columns)], props, retries)
 
 

@@ -110,13 +110,14 @@ def hot_items_stream(behavior: DataFrame, delay: str = "3 seconds", n: int = 3)
     v = with_event_time(behavior.where(F.col("behavior") == "pv"), "ts", "s", delay)
     counts = (v.groupBy(F.window("event_time", "2 hours", "1 hour").alias("w"), "item_id")
               .agg(F.count(F.lit(1)).alias("item_count")))
-    ranked = (counts.withColumn("window_end", F.col("w.end"))
-              .withWatermark("window_end", "0 seconds")
-              .groupBy("window_end")
+    # The second aggregate groups by the first one's window through its event
+    # time (the window's last instant), which carries the watermark forward:
+    # a one-hour tumbling window over that instant ends where the window ends.
+    ranked = (counts.groupBy(F.window(F.window_time("w"), "1 hour").alias("w2"))
               .agg(F.slice(F.sort_array(F.collect_list(
                   F.struct(F.col("item_count"), (-F.col("item_id")).alias("neg_item"))), False), 1, n)
                   .alias("top")))
-    return ranked.select("window_end", F.posexplode("top").alias("pos", "t")).select(
+    return ranked.select(F.col("w2.end").alias("window_end"), F.posexplode("top").alias("pos", "t")).select(
         "window_end", (-F.col("t.neg_item")).alias("item_id"), F.col("t.item_count").alias("item_count"),
         (F.col("pos") + 1).cast("long").alias("rk"))
 
