@@ -198,6 +198,20 @@ FROM sensor_readings
 """
 
 TOP3_SCHEMA = "seq long, id string, top3 array<int>"
+SEED_SCHEMA = f"id string, {ordered.BUCKET} long, _seed array<int>"
+
+
+def _bucket_seeds(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each bucket of one sensor, the top ``k`` values of all earlier buckets."""
+    best: list[int] = []
+    buckets, out = [], []
+    for bucket, g in pdf.groupby(ordered.BUCKET, sort=True):
+        buckets.append(int(bucket))
+        out.append(list(best))
+        vals = [int(v) for v in g["vc"].dropna()]
+        best = sorted(best + vals, reverse=True)[:k]
+    key = pdf["id"].iloc[0] if len(pdf) else None
+    return pd.DataFrame({"id": [key] * len(buckets), ordered.BUCKET: buckets, "_seed": out})
 
 
 def _running_top(pdf: pd.DataFrame, k: int, seed_col: str | None = None) -> pd.DataFrame:
@@ -229,13 +243,16 @@ def sensor_running_top3(spark: SparkSession, base: str, k: int = 3) -> DataFrame
                       .withColumn("_rk", F.row_number().over(
                           Window.partitionBy("id", ordered.BUCKET).orderBy(F.col("vc").desc(), "seq")))
                       .where(F.col("_rk") <= k))
-        earlier = (d.select("id", ordered.BUCKET).distinct().alias("t")
-                   .join(bucket_top.select("id", F.col(ordered.BUCKET).alias("_ob"), "vc", "seq"), "id")
-                   .where(F.col("_ob") < F.col(ordered.BUCKET))
-                   .withColumn("_rk", F.row_number().over(
-                       Window.partitionBy("id", ordered.BUCKET).orderBy(F.col("vc").desc(), "seq")))
-                   .where(F.col("_rk") <= k)
-                   .groupBy("id", ordered.BUCKET).agg(F.collect_list("vc").alias("_seed")))
+        # Seeds: the top k of all earlier buckets, from one ordered pass per
+        # sensor over at most k + 1 summary rows per bucket.
+        summary = (bucket_top.select("id", ordered.BUCKET, "vc")
+                   .unionByName(d.select("id", ordered.BUCKET).distinct()
+                                .withColumn("vc", F.lit(None).cast("int"))))
+
+        def seeds(pdf: pd.DataFrame) -> pd.DataFrame:
+            return _bucket_seeds(pdf, k)
+
+        earlier = summary.groupBy("id").applyInPandas(seeds, SEED_SCHEMA)
         d = d.join(earlier, ["id", ordered.BUCKET], "left")
         seed = "_seed"
     else:
