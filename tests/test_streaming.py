@@ -115,3 +115,29 @@ def test_hot_items_stream_emits_closed_windows_once(spark, tables, tmp_path):
     emitted = {(r.window_end, r.rk): (r.item_id, r.item_count) for r in got.collect()}
     assert len(emitted) == got.count()
     assert emitted == batch
+
+
+def test_late_rows_go_to_the_side_output(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Made-up readings: an on-time run, then in a later micro-batch two rows
+    # whose windows the watermark has already passed, and one that is fine.
+    on_time = [(i, "s1", 1000 * i, i) for i in range(30)]
+    spark.createDataFrame(on_time, SCHEMAS["sensor_readings"]).write.parquet(src)
+    _run_all(jobs.to_parquet(jobs.late_rows_stream(stream_table(spark, src, "sensor_readings")), out, ck))
+    late = [(100, "s1", 2000, 7), (101, "s2", 4000, 8), (102, "s1", 29500, 9)]
+    spark.createDataFrame(late, SCHEMAS["sensor_readings"]).write.mode("append").parquet(src)
+    _run_all(jobs.to_parquet(jobs.late_rows_stream(stream_table(spark, src, "sensor_readings")), out, ck))
+    got = sorted((r.seq, r.id, int(r.window_end.timestamp() * 1000)) for r in spark.read.parquet(out).collect())
+    assert got == [(100, "s1", 5000), (101, "s2", 5000)]
+
+
+def test_allowed_lateness_stream_updates(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = [(i, "s1", 1000 * i, 1) for i in range(12)]
+    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(src)
+    q = jobs.snapshot_to_parquet(
+        jobs.window_sums_allowed_lateness_stream(stream_table(spark, src, "sensor_readings")),
+        out, ck, ["id", "window_start"])
+    _run_all(q)
+    snap = {int(r.window_start.timestamp()): r.reading_count for r in jobs.read_snapshot(spark, out).collect()}
+    assert snap == {0: 5, 5: 5, 10: 2}

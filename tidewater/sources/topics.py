@@ -58,3 +58,20 @@ def write_topic(df: DataFrame, bootstrap: str, checkpoint: str, topic: str | Non
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     return writer.start()
+
+
+def read_topic_table(spark: SparkSession, bootstrap: str, topic: str, schema: str,
+                     fmt: str = "json", starting_offsets: str = "latest") -> DataFrame:
+    """Typed rows decoded from a topic's JSON or CSV message values, with bus metadata."""
+    raw = read_topic(spark, bootstrap, topic, starting_offsets)
+    parsed = F.from_json("value", schema) if fmt == "json" else F.from_csv("value", schema)
+    return raw.select("topic", "partition", "offset", "ts", parsed.alias("r")).select(
+        "topic", "partition", "offset", "ts", "r.*")
+
+
+def write_topic_table(df: DataFrame, bootstrap: str, checkpoint: str, topic: str,
+                      partitions: int, order_col: str):
+    """Publish rows as JSON objects, spread round-robin over ``partitions``."""
+    out = df.select(json_value(*df.columns).alias("value"),
+                    round_robin_partition(F.col(order_col), partitions).alias("partition"))
+    return write_topic(out, bootstrap, checkpoint, topic)

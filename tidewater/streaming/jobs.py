@@ -274,3 +274,75 @@ def processing_time_alerts_stream(readings: DataFrame, limit: int = 20, delay_ms
     high = readings.where(F.col("vc") > limit).select("id")
     return high.groupBy("id").applyInPandasWithState(
         fn, ALERT_SCHEMA, "count long", "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+# ---------------------------------------------------------------------------
+# Late data on streams
+# ---------------------------------------------------------------------------
+
+
+def window_sums_allowed_lateness_stream(readings: DataFrame, size: str = "5 seconds",
+                                        delay_s: int = 3, lateness_s: int = 2) -> DataFrame:
+    """Window totals that keep accepting late rows ``lateness_s`` past the watermark.
+
+    Run in update mode: a window's total is emitted as soon as it has rows and
+    re-emitted for every micro-batch that changes it, until the watermark
+    (delay plus lateness) passes its end; later rows are dropped.
+    """
+    r = with_event_time(readings, "ts", "ms", f"{delay_s + lateness_s} seconds")
+    agg = (r.groupBy("id", F.window("event_time", size).alias("w"))
+           .agg(F.sum(F.col("vc").cast("long")).alias("vc_sum"), F.count(F.lit(1)).alias("reading_count")))
+    return agg.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "vc_sum", "reading_count")
+
+
+LATE_SCHEMA = "seq long, id string, ts long, vc int, window_end timestamp"
+
+
+def late_rows_stream(readings: DataFrame, size_ms: int = 5000, delay: str = "3 seconds") -> DataFrame:
+    """The side output of late readings: rows whose window had closed on arrival.
+
+    Keyed state sees every row together with the current watermark (no
+    timeout is set, so Spark does not drop rows before the function), and
+    emits those whose window end the watermark has already reached.  The
+    main output is :func:`window_sums_stream` over the same source.
+    """
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        for b in batches:
+            ends = b["ts"] - b["ts"] % size_ms + size_ms
+            late = b[ends <= wm]
+            if len(late):
+                yield pd.DataFrame({"seq": late["seq"], "id": late["id"], "ts": late["ts"], "vc": late["vc"],
+                                    "window_end": pd.to_datetime(ends[ends <= wm], unit="ms")})
+
+    r = with_event_time(readings, "ts", "ms", delay)
+    return (r.select("seq", "id", "ts", "vc", "event_time")
+            .groupBy("id").applyInPandasWithState(fn, LATE_SCHEMA, "n long", "append",
+                                                   GroupStateTimeout.NoTimeout))
+
+
+# ---------------------------------------------------------------------------
+# Processing-time windows
+# ---------------------------------------------------------------------------
+
+
+def proctime_word_counts_stream(lines: DataFrame, kind: str = "tumbling", size: str = "5 seconds",
+                                slide: str = "2 seconds", gap: str = "3 seconds") -> DataFrame:
+    """Word counts per window of the wall clock at which each micro-batch is processed.
+
+    ``kind`` is ``'tumbling'``, ``'sliding'`` or ``'session'``.  The
+    processing time is watermarked with no delay, so a window is final and
+    emitted in append mode once the clock has moved past it.
+    """
+    t = (lines.select(F.current_timestamp().alias("proc_time"), F.explode(words(F.col("line"))).alias("word"))
+         .withWatermark("proc_time", "0 seconds"))
+    if kind == "tumbling":
+        w = F.window("proc_time", size)
+    elif kind == "sliding":
+        w = F.window("proc_time", size, slide)
+    else:
+        w = F.session_window("proc_time", gap)
+    agg = t.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("word_count"))
+    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "word", "word_count")
