@@ -48,3 +48,23 @@ def channel_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
 CHANNEL_BEHAVIOR_COUNTS_SQL = """
 SELECT behavior, channel, count(*) AS event_count FROM marketing_events GROUP BY behavior, channel
 """
+
+
+def ad_clicks_by_province_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks per UTC hour, province and ad; provinces compared case-insensitively.
+
+    Province names arrive sometimes in lower case, so they are upper-cased
+    before grouping; the hot ad is reduced per task before the shuffle.
+    """
+    clicks = load_table(spark, base, "ad_clicks").select("province", "ad_id", "ts")
+    hour = F.col("ts") - F.pmod("ts", F.lit(3600))
+    return (clicks.groupBy(hour.alias("hs"), F.upper("province").alias("province"), "ad_id")
+            .agg(F.count(F.lit(1)).alias("click_count"))
+            .select(F.timestamp_seconds("hs").alias("window_start"), "province", "ad_id", "click_count"))
+
+
+AD_CLICKS_BY_PROVINCE_HOURLY_SQL = """
+SELECT make_timestamp(hs * 1000000) AS window_start, province, ad_id, count(*) AS click_count
+FROM (SELECT ts - (ts % 3600 + 3600) % 3600 AS hs, upper(province) AS province, ad_id FROM ad_clicks)
+GROUP BY hs, province, ad_id
+"""

@@ -141,3 +141,32 @@ SELECT p.order_id, p.tx_id, p.seq AS pay_seq, make_timestamp(p.ts * 1000000) AS
 FROM order_events p JOIN receipts r ON p.tx_id = r.tx_id
 WHERE p.event_type = 'pay' AND p.tx_id IS NOT NULL
 """
+
+
+def unmatched_payments(spark: SparkSession, base: str) -> DataFrame:
+    """The two exception lists of reconciliation, in one table.
+
+    ``missing_receipt``: pay events with a transaction id that no receipt
+    carries; ``missing_payment``: receipts whose transaction id no pay event
+    carries.  Anti-joins on tx_id, planned from measured sizes.
+    """
+    pays = payments(order_events(spark, base))
+    receipts = load_table(spark, base, "receipts")
+    no_receipt = pays.join(receipts.select("tx_id"), "tx_id", "left_anti").select(
+        F.lit("missing_receipt").alias("status"), "tx_id", "order_id",
+        F.timestamp_seconds("ts").alias("ts"), F.lit(None).cast("string").alias("pay_channel"))
+    no_payment = receipts.join(pays.select("tx_id"), "tx_id", "left_anti").select(
+        F.lit("missing_payment").alias("status"), "tx_id", F.lit(None).cast("long").alias("order_id"),
+        F.timestamp_seconds("ts").alias("ts"), "pay_channel")
+    return no_receipt.unionByName(no_payment)
+
+
+UNMATCHED_PAYMENTS_SQL = """
+SELECT 'missing_receipt' AS status, p.tx_id, p.order_id, make_timestamp(p.ts * 1000000) AS ts, NULL::VARCHAR AS pay_channel
+FROM order_events p WHERE p.event_type = 'pay' AND p.tx_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM receipts r WHERE r.tx_id = p.tx_id)
+UNION ALL
+SELECT 'missing_payment' AS status, r.tx_id, NULL::BIGINT AS order_id, make_timestamp(r.ts * 1000000) AS ts, r.pay_channel
+FROM receipts r WHERE NOT EXISTS (
+  SELECT 1 FROM order_events p WHERE p.event_type = 'pay' AND p.tx_id IS NOT NULL AND p.tx_id = r.tx_id)
+"""

@@ -241,3 +241,38 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1
 FROM (SELECT *, ts - (ts % 5000 + 5000) % 5000 AS ws FROM cube_facts)
 GROUP BY ws, CUBE (a, b, c, d)
 """
+
+
+FAULT_CODE = -1
+
+
+def sensor_fault_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive fault readings (-1) per sensor in event-time order.
+
+    A run starts at a fault whose previous reading is not a fault (a null
+    level breaks a run) and is numbered by a running maximum of run starts,
+    so the hottest sensor is still split over tasks.  One row per run: id,
+    first and last ts, and the number of faults.
+    """
+    r = readings(spark, base)
+    b = ordered.order_buckets(r, "ts")
+    nb = ordered.with_neighbors(r, ["id"], ORDER, b, ["vc"], back=1)
+    fault = F.coalesce(F.col("vc") == FAULT_CODE, F.lit(False))
+    prev_fault = F.coalesce(F.col("prev1.vc") == FAULT_CODE, F.lit(False))
+    starts = nb.withColumn("_start", F.when(fault & ~prev_fault, F.struct("ts", "seq"))).drop("prev1")
+    runs = ordered.running_aggregates(starts, ["id"], ORDER, b,
+                                      [ordered.Running("_run", "max_struct", F.col("_start"))])
+    return (runs.where(fault).groupBy("id", "_run")
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                 F.count(F.lit(1)).alias("fault_count"))
+            .select("id", "first_ts", "last_ts", "fault_count"))
+
+
+SENSOR_FAULT_RUNS_SQL = """
+WITH g AS (
+  SELECT *, CASE WHEN vc = -1 AND NOT coalesce(lag(vc) OVER w = -1, false) THEN 1 ELSE 0 END AS brk
+  FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY ts, seq)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY ts, seq) AS rid FROM g)
+SELECT id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS fault_count
+FROM s WHERE vc = -1 GROUP BY id, rid
+"""

@@ -275,3 +275,30 @@ WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AN
 """
 
 HOT_ITEMS_STREAM_SQL = HOT_ITEMS_ON_TIME_SQL
+
+
+def hot_items_late_views(spark: SparkSession, base: str, delay_s: int = 3) -> DataFrame:
+    """Page views the watermarked hot-item windows left out: one row per (view, missed window).
+
+    The side output of ``hot_items_stream``: a view misses a window when the
+    watermark it met on arrival (largest earlier ts, less ``delay_s``) had
+    already reached that window's end.
+    """
+    behavior = load_table(spark, base, "user_behavior").select("seq", "behavior", "item_id", "ts")
+    marked = arrival_watermark(behavior, "seq", "ts", "_wm")
+    v = views(marked).select("seq", "item_id", "ts", "_wm",
+                             F.explode(sliding_hour_ends(F.col("ts"), 2)).alias("window_end_s"))
+    late = v.where(F.col("_wm").isNotNull() & (F.col("_wm") - F.lit(delay_s) >= F.col("window_end_s")))
+    return late.select("seq", "item_id", "ts", F.timestamp_seconds("window_end_s").alias("window_end"))
+
+
+HOT_ITEMS_LATE_VIEWS_SQL = """
+WITH m AS (
+  SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM user_behavior),
+v AS (
+  SELECT seq, item_id, ts, wm, ts - (ts % 3600 + 3600) % 3600 + 3600 * h AS window_end_s
+  FROM m, (VALUES (1), (2)) AS hs(h) WHERE behavior = 'pv')
+SELECT seq, item_id, ts, make_timestamp(window_end_s * 1000000) AS window_end FROM v
+WHERE wm IS NOT NULL AND wm - 3 >= window_end_s
+"""
