@@ -141,3 +141,19 @@ def test_allowed_lateness_stream_updates(spark, tmp_path):
     _run_all(q)
     snap = {int(r.window_start.timestamp()): r.reading_count for r in jobs.read_snapshot(spark, out).collect()}
     assert snap == {0: 5, 5: 5, 10: 2}
+
+
+def test_hot_items_ranked_per_micro_batch(spark, tables, tmp_path):
+    # Made-up views in time order: four items over six hours.
+    rows = [(i, i % 5, 1 + (i * 7) % 4, 1, "pv", 1_777_852_800 + i * 50) for i in range(420)]
+    base = tables(user_behavior=rows)
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    spark.createDataFrame(rows, SCHEMAS["user_behavior"]).write.parquet(src)
+    for k in range(3):
+        _run_all(jobs.hot_items_to_parquet(stream_table(spark, src, "user_behavior"), out, ck))
+        # Far-future views of another item close every earlier window.
+        flush = [(1000 + k, 0, 999, 1, "pv", 1_800_000_000 + k)]
+        spark.createDataFrame(flush, SCHEMAS["user_behavior"]).write.mode("append").parquet(src)
+    got = spark.read.parquet(out).where("item_id <> 999").drop("batch")
+    from tidewater.plans import traffic
+    assert rows_of(got) == rows_of(traffic.hot_items_top3(spark, base))

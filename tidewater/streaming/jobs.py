@@ -105,7 +105,10 @@ def hot_items_stream(behavior: DataFrame, delay: str = "3 seconds", n: int = 3)
 
     Counts per (window, item) are emitted once the watermark passes the
     window end; a second watermarked aggregate gathers each window's counts
-    and keeps the top ``n`` (count descending, item ascending).
+    and keeps the top ``n`` (count descending, item ascending).  This form
+    returns a streaming DataFrame for any sink, but its second aggregate
+    holds every item of an open window; :func:`hot_items_to_parquet` ranks
+    per micro-batch instead and keeps no such state.
     """
     v = with_event_time(behavior.where(F.col("behavior") == "pv"), "ts", "s", delay)
     counts = (v.groupBy(F.window("event_time", "2 hours", "1 hour").alias("w"), "item_id")
@@ -122,6 +125,42 @@ def hot_items_stream(behavior: DataFrame, delay: str = "3 seconds", n: int = 3)
         (F.col("pos") + 1).cast("long").alias("rk"))
 
 
+def hot_item_counts_stream(behavior: DataFrame, delay: str = "3 seconds") -> DataFrame:
+    """Final view counts per (two-hour window sliding by one hour, item), append mode.
+
+    A window's counts are all emitted in the micro-batch in which the
+    watermark passes its end.
+    """
+    v = with_event_time(behavior.where(F.col("behavior") == "pv"), "ts", "s", delay)
+    return (v.groupBy(F.window("event_time", "2 hours", "1 hour").alias("w"), "item_id")
+            .agg(F.count(F.lit(1)).alias("item_count"))
+            .select(F.col("w.end").alias("window_end"), "item_id", "item_count"))
+
+
+def hot_items_to_parquet(behavior: DataFrame, path: str, checkpoint: str, n: int = 3,
+                         delay: str = "3 seconds", available_now: bool = True):
+    """Start the hot-items stream, ranking each micro-batch's closed windows.
+
+    Because every count of a closed window arrives in one micro-batch, the
+    top ``n`` per window is an ordinary batch ranking of that micro-batch: a
+    window group limit trims each task to ``n`` rows per window before the
+    shuffle, and no state grows with the number of items.  Each batch is
+    written to its own folder (replaced on replay), so output is exactly once.
+    """
+    from tidewater.plans.traffic import top_n_per_window
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n_per_window(batch, "window_end", "item_id", "item_count", n)
+        ranked.select("window_end", "item_id", "item_count", "rk").write.mode("overwrite") \
+            .parquet(f"{path}/batch={batch_id:012d}")
+
+    w = (hot_item_counts_stream(behavior, delay).writeStream.outputMode("append")
+         .option("checkpointLocation", checkpoint).foreachBatch(each))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
 def window_sums_stream(readings: DataFrame, size: str = "5 seconds",
                        delay: str = "3 seconds") -> DataFrame:
     """Five-second window totals per sensor; rows of closed windows are dropped."""
