@@ -245,21 +245,25 @@ def next_matching(df: DataFrame, keys: list[str], order: list[str],
     """Add ``name``: a struct of the first later row of the key where ``pred`` holds.
 
     Rows in between are skipped however far away the match is.  Null when no
-    later row matches.
+    later row matches.  The lookup runs over the rows in reverse order, where
+    "the next match" is "the latest match so far": a growing frame that
+    Spark evaluates incrementally, not a shrinking one recomputed per row.
     """
     cols = list(dict.fromkeys([*order, *fields]))
     row = F.struct(*[F.col(c) for c in cols])
     hit = F.when(pred, row)
-    start = 0 if include_current else 1
+    end = 0 if include_current else -1
+    desc = [F.col(c).desc() for c in order]
     if bucketing.count <= 1:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(start, Window.unboundedFollowing)
-        return df.select("*", F.first(hit, ignorenulls=True).over(w).alias(name))
+        w = Window.partitionBy(*keys).orderBy(*desc).rowsBetween(Window.unboundedPreceding, end)
+        return df.select("*", F.last(hit, ignorenulls=True).over(w).alias(name))
 
     d = df.withColumn(BUCKET, bucketing.column)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(start, Window.unboundedFollowing)
-    local = d.select("*", F.first(hit, ignorenulls=True).over(w).alias("_local"))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*desc).rowsBetween(Window.unboundedPreceding, end)
+    local = d.select("*", F.last(hit, ignorenulls=True).over(w).alias("_local"))
     summary = d.groupBy(*keys, BUCKET).agg(F.min(hit).alias("_s"))
-    later = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
-    suffix = summary.select(*keys, BUCKET, F.first("_s", ignorenulls=True).over(later).alias("_after"))
+    later = (Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    suffix = summary.select(*keys, BUCKET, F.last("_s", ignorenulls=True).over(later).alias("_after"))
     joined = _join_prefix(local, suffix, keys, bucketing)
     return joined.select(*df.columns, F.coalesce("_local", "_after").alias(name))

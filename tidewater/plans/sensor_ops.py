@@ -90,7 +90,10 @@ def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
     Each deadline depends on the previous one, so the detector is an ordered
     scan.  A gap of ``span_ms`` or more between two readings always fires
     and resets, so the scan is split at those gaps into independent pieces,
-    found with a bucketed neighbour scan and handed to pandas one piece each.
+    found with a bucketed neighbour scan.  Pieces are handed to pandas grouped
+    by the time bucket in which they start: a group holds whole pieces, and
+    scanning several pieces in a row gives the same alerts as scanning each
+    alone, because the gap between them resets the detector.
     """
     r = df.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
     b = ordered.order_buckets(r, "ts")
@@ -104,8 +107,8 @@ def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         return _rise_alerts(pdf, span_ms)
 
-    return (pieces.select("seq", "id", "ts", "vc", F.col("_piece.ts").alias("_p"))
-            .groupBy("id", "_p").applyInPandas(scan, SUSTAINED_SCHEMA))
+    return (pieces.select("seq", "id", "ts", "vc", b.of(F.col("_piece.ts")).alias("_g"))
+            .groupBy("id", "_g").applyInPandas(scan, SUSTAINED_SCHEMA))
 
 
 def sustained_rise_alerts(spark: SparkSession, base: str) -> DataFrame:
