@@ -155,19 +155,28 @@ def _combine(spec: Running, local: Column, before: Column) -> Column:
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
                        bucketing: Bucketing, specs: list[Running],
-                       include_current: bool = True) -> DataFrame:
+                       include_current: bool = True, ties: bool = False) -> DataFrame:
     """Add one column per spec: its aggregate over the key's rows up to this one.
 
     ``order`` must be unique within a key.  With ``include_current=False`` the
-    aggregate covers only the rows strictly before the current one.
+    aggregate covers only the rows strictly before the current one.  With
+    ``ties=True`` the frame is a range over the single ``order`` column, so
+    rows with equal values share one result; the buckets must then be cut on
+    that column, which keeps tied rows in one bucket.
     """
     end = 0 if include_current else -1
+
+    def frame(w):
+        if ties:
+            return w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return w.rowsBetween(Window.unboundedPreceding, end)
+
     if bucketing.count <= 1:
-        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+        w = frame(Window.partitionBy(*keys).orderBy(*order))
         return df.select("*", *[_local(s, order).over(w).alias(s.name) for s in specs])
 
     d = df.withColumn(BUCKET, bucketing.column)
-    run = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    run = frame(Window.partitionBy(*keys, BUCKET).orderBy(*order))
     local = d.select("*", *[_local(s, order).over(run).alias(f"_l_{s.name}") for s in specs])
     summary = d.groupBy(*keys, BUCKET).agg(*[_summary(s, order).alias(f"_s_{s.name}") for s in specs])
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -388,15 +388,14 @@ FROM sensor_readings
 def range_cumulative_sum(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative level total by timestamp; readings tied at ts share one total.
 
-    Totals are first aggregated per (sensor, ts), so ties collapse into one row
-    before the ordered scan, then joined back to the readings.
+    A range frame over ts inside each (sensor, time bucket), plus the totals
+    of earlier buckets; tied readings always share a bucket.
     """
     r = readings(spark, base)
-    per_ts = r.groupBy("id", "ts").agg(F.sum(F.col("vc").cast("long")).alias("_t"))
-    b = ordered.order_buckets(per_ts, "ts")
-    run = ordered.running_aggregates(per_ts, KEY, ["ts"], b,
-                                     [ordered.Running("vc_sum", "sum", F.col("_t"))])
-    return r.join(run.drop("_t"), ["id", "ts"]).select("seq", "id", "ts", "vc_sum")
+    b = ordered.order_buckets(r, "ts")
+    run = ordered.running_aggregates(r, KEY, ["ts"], b,
+                                     [ordered.Running("vc_sum", "sum", F.col("vc").cast("long"))], ties=True)
+    return run.select("seq", "id", "ts", "vc_sum")
 
 
 RANGE_CUMULATIVE_SUM_SQL = """
