@@ -157,3 +157,27 @@ def test_hot_items_ranked_per_micro_batch(spark, tables, tmp_path):
     got = spark.read.parquet(out).where("item_id <> 999").drop("batch")
     from tidewater.plans import traffic
     assert rows_of(got) == rows_of(traffic.hot_items_top3(spark, base))
+
+
+def test_hot_items_upsert_stream_keeps_ranks_current(spark, tables, tmp_path):
+    from tidewater.plans import traffic
+    from tidewater.sources import jdbc
+    # Made-up views in time order over four hours.
+    rows = [(i, i % 5, 1 + (i * 3) % 4, 1, "pv", 1_777_852_800 + i * 40) for i in range(360)]
+    base = tables(user_behavior=rows)
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.execute(spark, url, [
+        "CREATE TABLE item_counts (window_end TIMESTAMP, item_id BIGINT, item_count BIGINT, "
+        "PRIMARY KEY (window_end, item_id))",
+        "CREATE TABLE item_ranks (window_end TIMESTAMP, rk BIGINT, item_id BIGINT, item_count BIGINT, "
+        "PRIMARY KEY (window_end, rk))"], props)
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    half = len(rows) // 2
+    for part in (rows[:half], rows[half:]):
+        spark.createDataFrame(part, SCHEMAS["user_behavior"]).write.mode("append").parquet(src)
+        _run_all(jobs.hot_items_upsert_stream(stream_table(spark, src, "user_behavior"), url,
+                                              "item_counts", "item_ranks", ck, props))
+    got = spark.read.format("jdbc").option("url", url).option("dbtable", "item_ranks").options(**props).load()
+    got = got.toDF(*[c.lower() for c in got.columns]).select("window_end", "rk", "item_id", "item_count")
+    assert rows_of(got) == rows_of(traffic.hot_items_upsert(spark, base))

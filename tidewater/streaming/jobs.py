@@ -189,12 +189,19 @@ def hot_items_upsert_stream(behavior: DataFrame, url: str, counts_table: str, ra
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         upsert(batch, url, counts_table, ["window_end", "item_id"], props)
-        touched = batch.select("window_end").distinct()
+        # A micro-batch touches only the few windows its event times span;
+        # their ends are pushed to the database as an IN filter, so each
+        # re-ranking reads those windows' counts, not the whole table.
+        touched = [r.window_end for r in batch.select("window_end").distinct().collect()]
         table = (spark.read.format("jdbc").option("url", url).option("dbtable", counts_table)
                  .options(**props).load())
+        table = table.toDF(*[c.lower() for c in table.columns])
         from tidewater.plans.traffic import top_n_per_window
-        ranks = top_n_per_window(table.join(touched, "window_end"), "window_end", "item_id", "item_count", n)
+        ranks = top_n_per_window(table.where(F.col("window_end").isin(touched)),
+                                 "window_end", "item_id", "item_count", n)
         upsert(ranks.select("window_end", "rk", "item_id", "item_count"), url, rank_table,
                ["window_end", "rk"], props)
 
