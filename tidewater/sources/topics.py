@@ -43,7 +43,7 @@ def read_topic(spark: SparkSession, bootstrap: str, topic: str,
 
 
 def write_topic(df: DataFrame, bootstrap: str, checkpoint: str, topic: str | None = None,
-                options: dict | None = None):
+                options: dict | None = None, every: str | None = None):
     """Start a stream that publishes ``df`` (value, optional key/partition/topic).
 
     Without ``topic`` each row names its own topic in a ``topic`` column.
@@ -57,6 +57,8 @@ def write_topic(df: DataFrame, bootstrap: str, checkpoint: str, topic: str | Non
         writer = writer.option("topic", topic)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
+    if every:
+        writer = writer.trigger(processingTime=every)
     return writer.start()
 
 

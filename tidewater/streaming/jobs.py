@@ -291,6 +291,20 @@ def word_messages_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
         _word_messages, WORD_MESSAGE_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
 
 
+def word_messages_to_topic(lines: DataFrame, bootstrap: str, topic: str, checkpoint: str,
+                           every: str = "2 seconds"):
+    """Publish one ``word_k`` message per word occurrence to ``topic``.
+
+    Running counts live in checkpointed keyed state, committed every
+    ``every``; each message is keyed by itself, so a micro-batch replayed
+    after a failure rewrites identical keyed messages that a compacted or
+    deduplicating consumer collapses.
+    """
+    from tidewater.sources.topics import write_topic
+    msgs = word_messages_stream(lines).select(F.col("message").alias("key"), F.col("message").alias("value"))
+    return write_topic(msgs, bootstrap, checkpoint, topic, every=every)
+
+
 ALERT_SCHEMA = "id string, alert_time timestamp, trigger_count long"
 
 
