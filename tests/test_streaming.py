@@ -181,3 +181,50 @@ def test_hot_items_upsert_stream_keeps_ranks_current(spark, tables, tmp_path):
     got = spark.read.format("jdbc").option("url", url).option("dbtable", "item_ranks").options(**props).load()
     got = got.toDF(*[c.lower() for c in got.columns]).select("window_end", "rk", "item_id", "item_count")
     assert rows_of(got) == rows_of(traffic.hot_items_upsert(spark, base))
+
+
+def test_feed_totals_upsert_and_quarantine_streams(spark, data_dir, tmp_path):
+    from tidewater.plans import feed
+    from tidewater.sources import jdbc
+    base = os.path.join(data_dir, "sf0.001")
+    src = _folder(spark, base, "feed_records", tmp_path)
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.execute(spark, url, ["CREATE TABLE sensor_totals (id VARCHAR(256) PRIMARY KEY, ts BIGINT, vc_sum BIGINT)"],
+                 props)
+    q = jdbc.upsert_stream(jobs.sensor_totals_stream(stream_table(spark, src, "feed_records")), url,
+                           "sensor_totals", ["id"], str(tmp_path / "ck1"), props, trigger={"availableNow": True})
+    _run_all(q)
+    got = spark.read.format("jdbc").option("url", url).option("dbtable", "sensor_totals").options(**props).load()
+    got = got.toDF(*[c.lower() for c in got.columns])
+    assert rows_of(got) == rows_of(feed.sensor_totals_upsert(spark, base))
+    out = str(tmp_path / "quarantine")
+    _run_all(jobs.to_parquet(jobs.feed_quarantine_stream(stream_table(spark, src, "feed_records")), out,
+                             str(tmp_path / "ck2")))
+    assert rows_of(spark.read.parquet(out)) == rows_of(feed.merged_feed(spark, base)[1])
+
+
+def test_behavior_ingest_stream_is_repeatable(spark, data_dir, tmp_path):
+    from tidewater.plans import traffic
+    base = os.path.join(data_dir, "odd")
+    src = _folder(spark, base, "user_behavior", tmp_path)
+    table, quarantine = str(tmp_path / "clean"), str(tmp_path / "bad")
+    for run in range(2):
+        _run_all(jobs.behavior_ingest_stream(stream_table(spark, src, "user_behavior"), table, quarantine,
+                                             str(tmp_path / "ck")))
+    clean = spark.read.parquet(table).drop("batch")
+    bad = spark.read.parquet(quarantine).drop("batch")
+    assert rows_of(clean) == rows_of(traffic.behavior_log_ingest(spark, base))
+    total = spark.read.parquet(os.path.join(base, "user_behavior.parquet")).count()
+    assert clean.count() + bad.count() == total
+    assert clean.join(bad, "seq").count() == 0
+
+
+def test_sql_declared_csv_export_appends(spark, data_dir, tmp_path):
+    from tidewater.plans import feed
+    base = os.path.join(data_dir, "sf0.001")
+    target = str(tmp_path / "export")
+    rows = feed.export_sensor_csv(spark, base, target, table="export_a")
+    feed.export_sensor_csv(spark, base, target, table="export_a")
+    back = spark.read.schema("id string, ts long, vc int").csv(target)
+    assert rows_of(back) == sorted(rows_of(rows) * 2)

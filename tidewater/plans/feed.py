@@ -189,3 +189,18 @@ SELECT partition AS source_partition, "offset" AS source_offset,
        CAST(("offset" + partition) % 4 AS INTEGER) AS partition
 FROM {_JSON_SQL} WHERE {_JSON_VALID.format(id_ok="(idt IS NULL OR idt IN ('VARCHAR', 'NULL'))")}
 """
+
+
+def export_sensor_csv(spark: SparkSession, base: str, target: str, sensor: str = "sensor_1",
+                      table: str = "sensor_csv_export") -> DataFrame:
+    """Declare the reading table and a headerless CSV target table in SQL, then append one sensor.
+
+    The target is an external CSV table at ``target`` with a declared schema;
+    each call appends new files to it.  Returns the rows inserted.
+    """
+    rows = sensor_csv_filter_export(spark, base, sensor)
+    load_table(spark, base, "sensor_readings").createOrReplaceTempView("sensor_readings")
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {table} (id STRING, ts BIGINT, vc INT)
+                  USING csv OPTIONS (header 'false', quote '\\u0000') LOCATION '{target}'""")
+    spark.sql(f"INSERT INTO {table} SELECT id, ts, vc FROM sensor_readings WHERE id = '{sensor}'")
+    return rows

@@ -406,3 +406,33 @@ def proctime_word_counts_stream(lines: DataFrame, kind: str = "tumbling", size:
     agg = t.groupBy(w.alias("w"), "word").agg(F.count(F.lit(1)).alias("word_count"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "word", "word_count")
+
+
+def feed_quarantine_stream(records: DataFrame) -> DataFrame:
+    """Feed records that neither parser can read, with their bus coordinates and value."""
+    r = records.withColumnRenamed("ts", "append_ts")
+    csv = feed.parse_sensor_csv(r.where(F.col("topic") == "sensor_csv"))
+    js = feed.parse_sensor_json(r.where(F.col("topic") == "sensor_json"))
+    cols = ["topic", "partition", "offset", "value"]
+    return csv.where(~F.col("valid")).select(*cols).unionByName(js.where(~F.col("valid")).select(*cols))
+
+
+def behavior_ingest_stream(behavior: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                           available_now: bool = True):
+    """Stream the behaviour log into a clean typed table and a quarantine table.
+
+    Each micro-batch writes both outputs under a folder named by its batch
+    id, replaced on replay, so a restarted or repeated run leaves both
+    tables unchanged.
+    """
+    from tidewater.plans.traffic import validate_behavior
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        clean, bad = validate_behavior(batch)
+        clean.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id:012d}")
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:012d}")
+
+    w = behavior.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
