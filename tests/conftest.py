@@ -16,6 +16,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.sql.streaming.schemaInference": "false",
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={os.path.join(scratch, 'derby.log')}",
     })
     s.sparkContext.setLogLevel("ERROR")
     yield s
