@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with DuckDB on the shared test tables.
+"""Every job with SQL stating its result agrees with DuckDB on the shared test tables.
 
 Run over sf0.01 with the default bucketing, and over the copy with nulls,
 repeated rows and repeated keys with small buckets, so the cross-bucket
@@ -36,7 +36,7 @@ def test_cases_found():
 
 
 @pytest.mark.parametrize("fn,sql", CASES)
-def test_matches_reference_sql(spark, data_dir, fn, sql):
+def test_matches_result_sql(spark, data_dir, fn, sql):
     base = os.path.join(data_dir, "sf0.01")
     got = rows_of(fn(spark, base))
     assert got, "empty result"
@@ -44,7 +44,7 @@ def test_matches_reference_sql(spark, data_dir, fn, sql):
 
 
 @pytest.mark.parametrize("fn,sql", CASES)
-def test_matches_reference_sql_on_odd_rows_with_small_buckets(spark, data_dir, fn, sql):
+def test_matches_result_sql_on_odd_rows_with_small_buckets(spark, data_dir, fn, sql):
     from tidewater.operators import ordered
     base = os.path.join(data_dir, "odd")
     old = ordered.ROWS_PER_BUCKET

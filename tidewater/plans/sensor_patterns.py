@@ -217,7 +217,7 @@ def pattern_flat_select(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL for the queries above
+# SQL stating the expected result of each query above
 # ---------------------------------------------------------------------------
 
 _NB = """(SELECT *, lead(seq, 1) OVER w AS s1, lead(ts, 1) OVER w AS t1, lead(vc, 1) OVER w AS v1,

@@ -3,7 +3,7 @@
 Every function takes streaming DataFrames (from ``readStream`` over files or
 a topic) and returns either the streaming result, for the caller to start
 with the sink of its choice, or a started query for jobs whose sink is part
-of the contract.  Checkpoints go below the shared folder of
+of what the job does (upserts, exactly-once files, topics).  Checkpoints go below the shared folder of
 ``spark.checkpoint.dir`` unless a location is given, so a restarted job
 resumes without losing or repeating output.
 
