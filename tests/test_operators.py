@@ -44,3 +44,25 @@ def test_parse_delimited_flags_bad_lines(spark):
     assert got["s1,5,7"] == (True, "s1", 5, 7)
     assert not got["s1,5"][0] and not got["s1,x,7"][0]
     assert got["s2,6,"] == (True, "s2", 6, None)
+
+
+def test_processing_time_alert_stream_fires_after_the_delay(spark, tmp_path):
+    import time
+
+    from tidewater.sources.tables import SCHEMAS, stream_table
+    from tidewater.streaming import jobs
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    rows = [(i, f"s{i % 2}", 1000 * i, 30 if i < 6 else 5) for i in range(10)]
+    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(src)
+    stream = jobs.processing_time_alerts_stream(stream_table(spark, src, "sensor_readings"), delay_ms=2000)
+    q = (stream.writeStream.format("memory").queryName("alerts_under_test").outputMode("append")
+         .option("checkpointLocation", ck).trigger(processingTime="500 milliseconds").start())
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and q.exception() is None and spark.table("alerts_under_test").count() < 2:
+            time.sleep(1)
+        assert q.exception() is None
+        got = sorted((r.id, r.trigger_count) for r in spark.table("alerts_under_test").collect())
+    finally:
+        q.stop()
+    assert got == [("s0", 3), ("s1", 3)]

@@ -329,7 +329,6 @@ def processing_time_alerts_stream(readings: DataFrame, limit: int = 20, delay_ms
             if not state.exists:
                 state.setTimeoutDuration(delay_ms)
             state.update((pending + n,))
-        yield pd.DataFrame({"id": [], "alert_time": [], "trigger_count": []})
 
     high = readings.where(F.col("vc") > limit).select("id")
     return high.groupBy("id").applyInPandasWithState(
