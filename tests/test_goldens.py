@@ -8,6 +8,9 @@ from tidewater.plans import sensor_ops, sensor_patterns, sensors, words
 from tests.helpers import rows_of
 
 
+# All readings, lines and facts in this module are made up for the tests.
+
+
 def readings(*rows):
     """(id, ts_ms, vc) in arrival order; seq is the position."""
     return [(i, sid, ts, vc) for i, (sid, ts, vc) in enumerate(rows)]
