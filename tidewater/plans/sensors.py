@@ -11,7 +11,6 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.udfs import mean_of
 from tidewater.operators import ordered, windows
@@ -157,10 +156,6 @@ SELECT seq, true AS is_add, id, cur AS vc_sum FROM s
 """
 
 
-def _sorted_distinct(values: list) -> list:
-    return sorted(set(values))
-
-
 def sensor_running_distinct(spark: SparkSession, base: str) -> DataFrame:
     """Distinct levels each sensor has reported so far, after every reading.
 
