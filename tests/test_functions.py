@@ -1,8 +1,6 @@
 """User-defined functions agree with their native forms; feed parsing edge cases; JDBC upserts."""
 
-import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions import udfs

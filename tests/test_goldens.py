@@ -1,12 +1,8 @@
 """Small hand-worked inputs with known answers for the sensor jobs."""
 
-import datetime
-
 import pytest
 
 from tidewater.plans import sensor_ops, sensor_patterns, sensors, words
-from tests.helpers import rows_of
-
 
 # All readings, lines and facts in this module are made up for the tests.
 
