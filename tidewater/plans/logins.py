@@ -55,3 +55,44 @@ WHERE event_type = 'fail' AND pe = 'fail' AND {gap} < 2
 """
 LOGIN_FAILURES_BY_ARRIVAL_SQL = _PAIRS.format(order="seq", gap="abs(ts - pt)")
 LOGIN_FAILURES_BY_TIME_SQL = _PAIRS.format(order="ts, seq", gap="ts - pt")
+
+
+def login_attack_bursts(spark: SparkSession, base: str, within_s: int = WITHIN_S,
+                        min_failures: int = 2) -> DataFrame:
+    """Maximal bursts of a user's failed logins, each less than ``within_s`` after the last.
+
+    Events are in (ts, seq) order; a success, or a gap of ``within_s`` or
+    more, ends a burst.  Bursts are numbered by a running maximum of their
+    start events, so an account attacked throughout is still split over
+    tasks.  One row per burst of at least ``min_failures`` failures.
+    """
+    logins = load_table(spark, base, "login_events").select("seq", "user_id", "event_type", "ts")
+    order = ["ts", "seq"]
+    b = ordered.order_buckets(logins, "ts")
+    nb = ordered.with_neighbors(logins, ["user_id"], order, b, ["event_type"], back=1)
+    fail = F.col("event_type") == "fail"
+    continues = ((F.col("prev1.event_type") == "fail") & (F.col("ts") - F.col("prev1.ts") < within_s))
+    starts = nb.withColumn("_start", F.when(fail & ~F.coalesce(continues, F.lit(False)),
+                                            F.struct("ts", "seq"))).drop("prev1")
+    runs = ordered.running_aggregates(starts, ["user_id"], order, b,
+                                      [ordered.Running("_burst", "max_struct", F.col("_start"))])
+    bursts = (runs.where(fail).groupBy("user_id", "_burst")
+              .agg(F.min(F.struct("ts", "seq")).alias("_first"), F.max(F.struct("ts", "seq")).alias("_last"),
+                   F.count(F.lit(1)).alias("fail_count")))
+    return bursts.where(F.col("fail_count") >= min_failures).select(
+        "user_id", F.col("_first.seq").alias("first_seq"), F.col("_last.seq").alias("last_seq"),
+        F.timestamp_seconds("_first.ts").alias("first_ts"), F.timestamp_seconds("_last.ts").alias("last_ts"),
+        "fail_count")
+
+
+LOGIN_ATTACK_BURSTS_SQL = """
+WITH g AS (
+  SELECT *, CASE WHEN event_type = 'fail' AND NOT coalesce(lag(event_type) OVER w = 'fail'
+                 AND ts - lag(ts) OVER w < 2, false) THEN 1 ELSE 0 END AS brk
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, seq) AS bid FROM g)
+SELECT user_id, arg_min(seq, (ts, seq)) AS first_seq, arg_max(seq, (ts, seq)) AS last_seq,
+       make_timestamp(min(ts) * 1000000) AS first_ts, make_timestamp(max(ts) * 1000000) AS last_ts,
+       count(*) AS fail_count
+FROM s WHERE event_type = 'fail' GROUP BY user_id, bid HAVING count(*) >= 2
+"""

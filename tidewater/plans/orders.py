@@ -170,3 +170,28 @@ SELECT 'missing_payment' AS status, r.tx_id, NULL::BIGINT AS order_id, make_time
 FROM receipts r WHERE NOT EXISTS (
   SELECT 1 FROM order_events p WHERE p.event_type = 'pay' AND p.tx_id IS NOT NULL AND p.tx_id = r.tx_id)
 """
+
+
+def order_payment_latency(spark: SparkSession, base: str, within_s: int = PAY_WITHIN_S) -> DataFrame:
+    """Seconds from create to pay for every order paid in time.
+
+    A payment is matched as in :func:`order_timeout_reports`: a create whose
+    very next event of the order is a pay less than ``within_s`` later.
+    """
+    ev = order_events(spark, base).select("seq", "order_id", "event_type", "ts")
+    b = ordered.order_buckets(ev, "ts")
+    nb = ordered.with_neighbors(ev, ["order_id"], ORDER, b, ["event_type"], forward=1)
+    nxt = F.col("next1")
+    paid = ((F.col("event_type") == "create") & (nxt["event_type"] == "pay")
+            & (nxt["ts"] - F.col("ts") < within_s))
+    return nb.where(paid).select("order_id", F.col("seq").alias("create_seq"), nxt["seq"].alias("pay_seq"),
+                                 F.timestamp_seconds("ts").alias("create_ts"),
+                                 (nxt["ts"] - F.col("ts")).alias("latency_s"))
+
+
+ORDER_PAYMENT_LATENCY_SQL = """
+SELECT order_id, seq AS create_seq, ns AS pay_seq, make_timestamp(ts * 1000000) AS create_ts, nts - ts AS latency_s
+FROM (SELECT *, lead(event_type) OVER w AS nt, lead(ts) OVER w AS nts, lead(seq) OVER w AS ns
+      FROM order_events WINDOW w AS (PARTITION BY order_id ORDER BY ts, seq))
+WHERE event_type = 'create' AND nt = 'pay' AND nts - ts < 1800
+"""
