@@ -16,6 +16,10 @@ taken from the adjacent buckets, and associative aggregates (sum, count, min,
 max, first, arg-max) are carried over as prefixes.  With a single bucket the
 helpers fall back to the plain window, which is the fastest plan for small
 inputs.
+
+Key columns must not be null: the cross-bucket prefixes are joined back on
+plain key equality, which keeps the join aligned with the window's
+partitioning.  Filter or fill null keys before calling.
 """
 
 from __future__ import annotations
