@@ -57,8 +57,7 @@ def hot_items(behavior: DataFrame, size_hours: int = 2, slide_hours: int = 1,
     the row's columns, used to leave late rows out of closed windows.
     """
     v = views(behavior).select(
-        "item_id", "ts", *([c for c in ("_wm",) if c in behavior.columns]),
-        F.explode(sliding_hour_ends(F.col("ts"), size_hours, slide_hours)).alias("window_end_s"))
+        "*", F.explode(sliding_hour_ends(F.col("ts"), size_hours, slide_hours)).alias("window_end_s"))
     if keep is not None:
         v = v.where(keep)
     counts = (v.groupBy("window_end_s", "item_id")
