@@ -79,3 +79,21 @@ def test_unkeyed_prefix_is_spread_over_buckets(spark):
     for i in range(200):
         assert got[i] == (None if i == 0 else total)
         total += i % 7
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2, 1000])
+def test_sliding_count_window(spark, rows_per_bucket):
+    from tidewater.operators import windows
+    # Made-up rows: two keys interleaved in arrival order.
+    data = [(i, f"k{i % 2}", i, i) for i in range(20)]
+    df = spark.createDataFrame(data, "seq long, k string, ts long, v int")
+    b = ordered.order_buckets(df, "seq", rows_per_bucket=rows_per_bucket)
+    out = windows.count_window(df, ["k"], ["seq"], 3, ["v"], b, slide=2)
+    got = sorted((r.seq, [x["v"] for x in r._cw]) for r in out.collect())
+    expected = []
+    for k in (0, 1):
+        seqs = [i for i in range(20) if i % 2 == k]
+        for pos, s in enumerate(seqs, start=1):
+            if pos % 2 == 0:
+                expected.append((s, seqs[max(0, pos - 3):pos]))
+    assert got == sorted(expected)

@@ -60,18 +60,25 @@ def cumulate(df: DataFrame, ts_col: str, step: int, size: int,
 
 
 def count_window(df: DataFrame, keys: list[str], order: list[str], size: int,
-                 value_cols: list[str], bucketing: ordered.Bucketing) -> DataFrame:
+                 value_cols: list[str], bucketing: ordered.Bucketing, slide: int = 1) -> DataFrame:
     """The key's last ``size`` rows, this one included, as ``_cw`` (array of structs).
 
-    The first windows of a key are partial.  Neighbours across bucket edges
-    come from halo rows, so the hottest key is still split across tasks.
+    The first windows of a key are partial.  With ``slide`` > 1 a window is
+    emitted only at every ``slide``-th row of the key (positions counted by
+    a bucketed running count).  Neighbours across bucket edges come from halo
+    rows, so the hottest key is still split across tasks.
     """
     back = size - 1
     with_prev = ordered.with_neighbors(df, keys, order, bucketing, value_cols, back=back)
     cur = F.struct(*[F.col(c) for c in dict.fromkeys([*order, *value_cols])])
     items = [F.col(f"prev{i}") for i in range(back, 0, -1)] + [cur]
-    return with_prev.withColumn("_cw", F.filter(F.array(*items), lambda x: x.isNotNull())) \
+    out = with_prev.withColumn("_cw", F.filter(F.array(*items), lambda x: x.isNotNull())) \
         .drop(*[f"prev{i}" for i in range(1, back + 1)])
+    if slide > 1:
+        pos = ordered.running_aggregates(out, keys, order, bucketing,
+                                         [ordered.Running("_pos", "count", F.lit(1))])
+        out = pos.where(F.col("_pos") % slide == 0).drop("_pos")
+    return out
 
 
 def range_frame(df: DataFrame, keys: list[str], ts_col: str, lookback: int,
