@@ -227,3 +227,21 @@ def test_sql_declared_csv_export_appends(spark, data_dir, tmp_path):
     feed.export_sensor_csv(spark, base, target, table="export_a")
     back = spark.read.schema("id string, ts long, vc int").csv(target)
     assert rows_of(back) == sorted(rows_of(rows) * 2)
+
+
+def test_delayed_alerts_stream_matches_batch(spark, tables, tmp_path):
+    # Made-up readings in time order, some above the limit, with a repeated instant.
+    rows = [(i, f"s{i % 2}", 1000 * (i // 2), 25 if i % 3 else 10) for i in range(40)]
+    base = tables(sensor_readings=rows)
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(src)
+    for k in range(3):
+        _run_all(jobs.to_parquet(jobs.delayed_alerts_stream(stream_table(spark, src, "sensor_readings")), out, ck))
+        # A far-future high reading of another sensor lets every earlier alert fire.
+        flush = [(1000 + k, "flush", 10_000_000 + k, 99)]
+        spark.createDataFrame(flush, SCHEMAS["sensor_readings"]).write.mode("append").parquet(src)
+    from tidewater.plans import sensor_ops
+    got = sorted((r.id, int(r.alert_time.timestamp() * 1000), r.trigger_count)
+                 for r in spark.read.parquet(out).where("id <> 'flush'").collect())
+    expected = sorted((r.id, r.alert_ts, r.trigger_count) for r in sensor_ops.delayed_high_alerts(spark, base).collect())
+    assert got == expected

@@ -435,3 +435,18 @@ def behavior_ingest_stream(behavior: DataFrame, table_path: str, quarantine_path
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
+
+
+def delayed_alerts_stream(readings: DataFrame, limit: int = 20, delay_ms: int = 5000,
+                          lateness: str = "3 seconds") -> DataFrame:
+    """Event-time alerts ``delay_ms`` after each reading above ``limit``, in append mode.
+
+    The alert instant itself carries the watermark, so an alert is emitted
+    once event time has passed it, with the number of readings that
+    scheduled it; readings of one sensor scheduling the same instant share
+    one alert.
+    """
+    high = readings.where(F.col("vc") > limit).select(
+        "id", F.timestamp_millis(F.col("ts") + delay_ms).alias("alert_time"))
+    return (high.withWatermark("alert_time", lateness).groupBy("id", "alert_time")
+            .agg(F.count(F.lit(1)).alias("trigger_count")))
