@@ -15,6 +15,12 @@ ASCII_WORDS = bytes(
     for b in range(256))
 
 
+#: Rows of a kept table that one task reads at least.
+ROWS_PER_TASK = 100_000
+#: Rows of a few numbers each that may be sent to every executor.
+MOST_BROADCAST_ROWS = 300_000
+
+
 def words_of(text: bytes | None) -> list[bytes]:
     """Words of a UTF-8 text: runs of digits, letters and non-ASCII characters, A-Z lower-cased."""
     return text.translate(ASCII_WORDS).split() if text else []
@@ -30,9 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder."""
+    """Compute ``df`` once and keep it in the shared checkpoint folder, in few partitions if it is small."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    return kept.coalesce(1 + kept.count() // ROWS_PER_TASK)
+
+
+def match(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+    """Inner join with a table that is usually small: broadcast below a checked number of rows, shuffled beyond it."""
+    return rows.join(F.broadcast(few) if few.count() <= MOST_BROADCAST_ROWS else few, on)
 
 
 def id_text(column: str) -> Column:
