@@ -55,7 +55,7 @@ def test_rich_map_opens_and_closes_once_per_task(spark):
 def test_csv_feed_validation(spark):
     # Made-up feed values covering every malformation the parser must reject.
     values = ["s1,10,5", "s1,10,-5", "s1,10", "s1,10,5,extra", ",10,5", "s1,1.0,5", "s1,10,n/a",
-              "", "s1, 10,5", "s1,10,+5", "s1,10,99999999999", "s1,99999999999999999999,1", "s1,007,0"]
+              "", "s1, 10,5", "s1,10,+5", "s1,10,99999999999", "s1,99999999999999999999,1", "s1,007,0", "s1,10,5\n"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
     got = {r.offset: (r.valid, r.ts, r.vc) for r in feed.parse_sensor_csv(df).collect()}
     assert [i for i, (ok, _, _) in sorted(got.items()) if ok] == [0, 1, 12]
@@ -67,15 +67,15 @@ def test_json_feed_validation(spark):
     values = ['{"id":"s1","ts":5,"vc":7}', '{"ts":5,"vc":7,"id":"s1","unit":"cm"}', '{"id":"s1","ts":5,"vc":"8"}',
               '{"id":"s1","ts":5,"vc":null}', '{"id":"s1","ts":5}', '{"id":"s1","ts":5,"vc":', '[1,2]',
               '{"id":"s1","ts":"5","vc":1}', '{"id":"s1","ts":5.5,"vc":1}', '{"id":"s1","ts":5,"vc":"x"}',
-              '{"id":7,"ts":5,"vc":1}', '{"ts":5,"vc":1}']
+              '{"id":7,"ts":5,"vc":1}', '{"ts":5,"vc":1}', '{"id":"s1","ts":null,"vc":1}', '{"id":"s1","vc":1}']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
     strict = {r.offset: (r.valid, r.id, r.ts, r.vc) for r in feed.parse_sensor_json(df).collect()}
     assert [i for i, v in sorted(strict.items()) if v[0]] == [0, 1, 2, 3, 4]
     assert strict[2] == (True, "s1", 5, 8) and strict[3] == (True, "s1", 5, None)
-    loose = {r.offset: r.valid for r in feed.parse_sensor_json(df, require_id=False).collect()}
-    assert [i for i, ok in sorted(loose.items()) if ok] == [0, 1, 2, 3, 4, 11]
+    loose = {r.offset: r.valid for r in feed.parse_sensor_json(df, require_fields=False).collect()}
+    assert [i for i, ok in sorted(loose.items()) if ok] == [0, 1, 2, 3, 4, 11, 12, 13]
     ts = [r.t for r in df.select(feed.json_int_field(F.col("value"), "ts").alias("t")).orderBy("offset").collect()]
-    assert ts == [5, 5, 5, 5, 5, None, None, None, None, 5, 5, 5]
+    assert ts == [5, 5, 5, 5, 5, None, None, None, None, 5, 5, 5, None, None]
 
 
 def test_topic_values_read_back(spark):
@@ -99,12 +99,13 @@ def test_csv_table_round_trip(spark, tmp_path):
 def test_jdbc_upsert_replaces_rows(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    jdbc.execute(spark, url, ["CREATE TABLE totals (id VARCHAR(64) PRIMARY KEY, ts BIGINT, vc_sum BIGINT)"], props)
+    jdbc.execute(spark, url, ["CREATE TABLE totals (id VARCHAR(8000) NOT NULL, ts BIGINT, vc_sum BIGINT)"], props)
     first = spark.createDataFrame([("a", 1, 10), ("b", 2, 20)], "id string, ts long, vc_sum long")
     jdbc.upsert(first, url, "totals", ["id"], props)
-    second = spark.createDataFrame([("a", 1, 15), ("c", 3, 30)], "id string, ts long, vc_sum long")
+    long_id = "c" * 6000
+    second = spark.createDataFrame([("a", 1, 15), (long_id, 3, 30)], "id string, ts long, vc_sum long")
     jdbc.upsert(second, url, "totals", ["id"], props)
     jdbc.upsert(second, url, "totals", ["id"], props)
     table = spark.read.format("jdbc").option("url", url).option("dbtable", "totals").options(**props).load()
     got = sorted((r.ID, r.TS, r.VC_SUM) for r in table.collect())
-    assert got == [("a", 1, 15), ("b", 2, 20), ("c", 3, 30)]
+    assert got == [("a", 1, 15), ("b", 2, 20), (long_id, 3, 30)]

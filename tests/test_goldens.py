@@ -12,12 +12,15 @@ def readings(*rows):
     return [(i, sid, ts, vc) for i, (sid, ts, vc) in enumerate(rows)]
 
 
-DISORDER = readings(("s1", 1000, 10), ("s1", 3000, 30), ("s1", 4000, 30), ("s1", 2000, 20), ("s1", 5000, 40),
-                    ("s2", 4000, 100), ("s2", 5000, 200))
-EDGES = readings(("s1", 1000, 10), ("s1", 2000, 20), ("s1", 4001, 40), ("s1", 5000, 50),
-                 ("s2", 3000, 30), ("s2", 6000, 60))
-TIES = readings(("s1", 1000, 10), ("s1", 2000, 20), ("s1", 2000, 40), ("s1", 5000, 50),
-                ("s2", 6000, 30), ("s2", 7000, 60))
+# Late rows and a tie at the highest level.
+DISORDER = readings(("quay", 7200, 14), ("quay", 5100, 39), ("dam", 6000, 8), ("quay", 9800, 39),
+                    ("dam", 5900, 27), ("quay", 5150, 12))
+# Readings just before, on and after window edges.
+EDGES = readings(("weir", 2500, 7), ("weir", 4999, 3), ("weir", 5000, 11), ("weir", 9700, 5),
+                 ("lock", 0, 6), ("lock", 10000, 4))
+# Two readings of one instant, and one exactly two seconds after another.
+TIES = readings(("pier", 3000, 5), ("pier", 3000, 8), ("pier", 4100, 1), ("pier", 6200, 9),
+                ("mole", 500, 2), ("mole", 2500, 6))
 
 
 def by_id(df, col):
@@ -39,71 +42,72 @@ def buckets(request):
 
 def test_running_aggregates_in_arrival_order(spark, tables, buckets):
     base = tables(sensor_readings=DISORDER)
-    assert by_id(sensors.sensor_running_sum(spark, base), "vc_sum") == {"s1": [10, 40, 70, 90, 130], "s2": [100, 300]}
-    assert by_id(sensors.sensor_running_sum(spark, base), "ts") == {"s1": [1000] * 5, "s2": [4000] * 2}
-    assert by_id(sensors.sensor_running_max_by(spark, base), "max_ts") == {"s1": [1000, 3000, 4000, 4000, 5000],
-                                                                          "s2": [4000, 5000]}
+    sums = sensors.sensor_running_sum(spark, base)
+    assert by_id(sums, "vc_sum") == {"quay": [14, 53, 92, 104], "dam": [8, 35]}
+    assert by_id(sums, "ts") == {"quay": [7200] * 4, "dam": [6000] * 2}
+    assert by_id(sensors.sensor_running_max_by(spark, base), "max_ts") == {
+        "quay": [7200, 5100, 9800, 9800], "dam": [6000, 5900]}
     mf = sensors.sensor_running_max_first_fields(spark, base)
-    assert by_id(mf, "vc_max") == {"s1": [10, 30, 30, 30, 40], "s2": [100, 200]}
-    assert by_id(mf, "ts") == {"s1": [1000] * 5, "s2": [4000] * 2}
+    assert by_id(mf, "vc_max") == {"quay": [14, 39, 39, 39], "dam": [8, 27]}
+    assert by_id(mf, "ts") == {"quay": [7200] * 4, "dam": [6000] * 2}
     total = [r.vc_total for r in sorted(sensors.global_running_total(spark, base).collect(), key=lambda r: r.seq)]
-    assert total == [10, 40, 70, 90, 130, 230, 430]
+    assert total == [14, 53, 61, 100, 127, 139]
     top = by_id(sensors.sensor_running_top3(spark, base), "top3")
-    assert top["s1"][-1] == [40, 30, 30] and top["s2"][-1] == [200, 100]
-    assert len(sensors.consecutive_breach_alerts(spark, base).where("id = 's1'").collect()) == 3
-    assert len(sensors.consecutive_breach_alerts(spark, base).where("id = 's2'").collect()) == 1
-    assert by_id(sensors.sensor_running_distinct(spark, base), "levels")["s1"][-1] == [10, 20, 30, 40]
+    assert top["quay"][-1] == [39, 39, 14] and top["dam"][-1] == [27, 8]
+    alerts = [r.id for r in sensors.consecutive_breach_alerts(spark, base).collect()]
+    assert alerts == ["quay"] * 3
+    assert by_id(sensors.sensor_running_distinct(spark, base), "levels")["quay"][-1] == [12, 14, 39]
 
 
 def test_windows_on_edges(spark, tables, buckets):
     base = tables(sensor_readings=EDGES)
     sums = {r.id: r.vc_sum for r in sensors.sensor_level_totals(spark, base).collect()}
-    assert sums == {"s1": 120, "s2": 90}
-    assert {r.id: r.vc_avg for r in sensor_ops.sensor_mean(spark, base).collect()} == {"s1": 30.0, "s2": 45.0}
+    assert sums == {"weir": 26, "lock": 10}
+    assert {r.id: r.vc_avg for r in sensor_ops.sensor_mean(spark, base).collect()} == {"weir": 6.5, "lock": 5.0}
     top2 = {(r.id, r.rk): r.vc for r in sensor_ops.top_two_per_sensor(spark, base).collect()}
-    assert top2 == {("s1", 1): 50, ("s1", 2): 40, ("s2", 1): 60, ("s2", 2): 30}
+    assert top2 == {("weir", 1): 11, ("weir", 2): 7, ("lock", 1): 6, ("lock", 2): 4}
 
     def win(df):
         return sorted((r.id, int(r.window_start.timestamp() * 1000), r.vc_sum) for r in df.collect())
 
     assert win(sensors.tumbling_window_sum(spark, base)) == [
-        ("s1", 0, 70), ("s1", 5000, 50), ("s2", 0, 30), ("s2", 5000, 60)]
+        ("lock", 0, 6), ("lock", 10000, 4), ("weir", 0, 10), ("weir", 5000, 16)]
     totals = [r.vc_sum for r in sensors.window_sum_with_total(spark, base).where("is_total").orderBy("window_start").collect()]
-    assert totals == [100, 110]
+    assert totals == [16, 16, 4]
     assert win(sensors.sliding_window_sum(spark, base)) == [
-        ("s1", -2000, 10), ("s1", 0, 30), ("s1", 2000, 110), ("s1", 4000, 90),
-        ("s2", 0, 30), ("s2", 2000, 30), ("s2", 4000, 60), ("s2", 6000, 60)]
+        ("lock", -2000, 6), ("lock", 0, 6), ("lock", 8000, 4), ("lock", 10000, 4),
+        ("weir", 0, 7), ("weir", 2000, 21), ("weir", 4000, 14), ("weir", 6000, 5), ("weir", 8000, 5)]
     sess = sorted((r.id, int(r.window_start.timestamp() * 1000), int(r.window_end.timestamp() * 1000), r.vc_sum)
                   for r in sensors.session_window_sum(spark, base).collect())
-    assert sess == [("s1", 1000, 4000, 30), ("s1", 4001, 7000, 90), ("s2", 3000, 5000, 30), ("s2", 6000, 8000, 60)]
+    assert sess == [("lock", 0, 2000, 6), ("lock", 10000, 12000, 4),
+                    ("weir", 2500, 4500, 7), ("weir", 4999, 7000, 14), ("weir", 9700, 11700, 5)]
 
 
 def test_frames_with_tied_timestamps(spark, tables, buckets):
     base = tables(sensor_readings=TIES)
-    assert by_id(sensors.range_window_sum(spark, base), "vc_sum") == {"s1": [10, 70, 70, 50], "s2": [30, 90]}
-    assert by_id(sensors.rows_cumulative_sum(spark, base), "vc_sum") == {"s1": [10, 30, 70, 120], "s2": [30, 90]}
-    assert by_id(sensors.rows_pair_sum(spark, base), "vc_sum") == {"s1": [10, 30, 60, 90], "s2": [30, 90]}
-    assert by_id(sensors.range_cumulative_sum(spark, base), "vc_sum") == {"s1": [10, 70, 70, 120], "s2": [30, 90]}
+    assert by_id(sensors.range_window_sum(spark, base), "vc_sum") == {"pier": [13, 13, 14, 9], "mole": [2, 8]}
+    assert by_id(sensors.rows_cumulative_sum(spark, base), "vc_sum") == {"pier": [5, 13, 14, 23], "mole": [2, 8]}
+    assert by_id(sensors.rows_pair_sum(spark, base), "vc_sum") == {"pier": [5, 13, 9, 10], "mole": [2, 8]}
+    assert by_id(sensors.range_cumulative_sum(spark, base), "vc_sum") == {"pier": [13, 13, 14, 23], "mole": [2, 8]}
 
 
 def test_cumulating_windows(spark, tables):
-    ts = [1000, 2000, 3000, 4001, 5000, 6000, 8000, 11000, 13000, 18000, 21000]
-    base = tables(sensor_readings=readings(*[("s1", t, t // 100) for t in ts]))
+    # Three readings in the first four seconds, one before ten, one in the fourth step of the third window.
+    base = tables(sensor_readings=readings(("gate", 1500, 1), ("gate", 3500, 2), ("gate", 3999, 4),
+                                           ("gate", 9000, 8), ("gate", 26000, 16)))
     got = sorted((int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.vc_sum)
                  for r in sensors.cumulating_window_sum(spark, base).collect())
-    assert len(got) == 15
-    assert [v for s, e, v in got if s == 0] == [10, 60, 150, 210, 290]
-    assert [v for s, e, v in got if s == 10] == [110, 240, 240, 240, 420]
-    assert [v for s, e, v in got if s == 20] == [210] * 5
+    assert got == [(0, 2, 1), (0, 4, 7), (0, 6, 7), (0, 8, 7), (0, 10, 15), (20, 28, 16), (20, 30, 16)]
 
 
 def test_cube(spark, tables):
-    rows = [(i, f"a{i}", f"b{i}", f"c{i}", f"d{i}", 1000 * i, 10 * i) for i in range(1, 9)]
-    base = tables(cube_facts=rows)
+    # Two facts that differ only in b, and one of the next window without a d.
+    base = tables(cube_facts=[(1, "x", "p", "m", "u", 100, 3), (2, "x", "q", "m", "u", 2600, 4),
+                              (3, "y", "p", "n", None, 5000, 5)])
     cube = sensor_ops.window_cube(spark, base).collect()
-    assert len(cube) == 122
-    totals = sorted(r.score_sum for r in cube if r.grouping_id == 15)
-    assert totals == [100, 260]
+    # first window: eight groupings with b give two rows, eight without it one; second window: sixteen rows
+    assert len(cube) == 8 * 2 + 8 + 16
+    assert sorted(r.score_sum for r in cube if r.grouping_id == 15) == [5, 7]
 
 
 def test_word_lengths(spark, tables):

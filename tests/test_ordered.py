@@ -97,3 +97,23 @@ def test_sliding_count_window(spark, rows_per_bucket):
             if pos % 2 == 0:
                 expected.append((s, seqs[max(0, pos - 3):pos]))
     assert got == sorted(expected)
+
+
+def test_null_keys_have_running_totals_with_any_number_of_buckets(spark):
+    df = spark.createDataFrame([(None if i % 2 else "a", i, 1) for i in range(12)], "k string, seq long, v int")
+    for rows in (100, 2):
+        b = ordered.order_buckets(df, "seq", rows_per_bucket=rows)
+        out = ordered.running_aggregates(df, ["k"], ["seq"], b, [ordered.Running("n", "sum", F.col("v"))])
+        got = {k: [r.n for r in sorted(out.collect(), key=lambda r: r.seq) if r.k == k] for k in ("a", None)}
+        assert got == {"a": [1, 2, 3, 4, 5, 6], None: [1, 2, 3, 4, 5, 6]}
+
+
+def test_as_of_keeps_types_and_times_on_both_plans(spark):
+    from tidewater.operators.joins import as_of
+    events = spark.sql("SELECT id, timestamp_millis(id) AS at FROM range(1000, 1006)")
+    rules = spark.sql("SELECT timestamp_millis(1002) AS since, 1 AS n, 7 AS rule "
+                      "UNION ALL SELECT timestamp_millis(1004), 2, 9")
+    for limit in (10, 0):
+        out = as_of(events, rules, "at", "since", "n", "rule", "rule", broadcast_limit=limit)
+        assert out.schema["rule"].dataType.simpleString() == "int"
+        assert [r.rule for r in out.orderBy("id").collect()] == [None, None, 7, 7, 9, 9]

@@ -39,6 +39,11 @@ def test_record_count_survives_restart(spark, data_dir, tmp_path):
         p.write.mode("append").parquet(str(src))
         s = stream_table(spark, str(src), "sensor_readings")
         _run_all(jobs.snapshot_to_parquet(jobs.record_count_stream(s), out, ck, ["k"]))
+    # a stop after the table was written but before the batch was committed: the batch runs again
+    last = max((tmp_path / "ck" / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    for file in (last, last.with_name(f".{last.name}.crc")):
+        file.unlink()
+    _run_all(jobs.snapshot_to_parquet(jobs.record_count_stream(s), out, ck, ["k"]))
     total = jobs.read_snapshot(spark, out).collect()[0].record_count
     assert total == spark.read.parquet(os.path.join(base, "sensor_readings.parquet")).count()
 

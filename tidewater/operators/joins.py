@@ -44,17 +44,26 @@ def as_of(events: DataFrame, rules: DataFrame, event_ts: str, rule_ts: str,
     return as_of_scan(events, rules, event_ts, rule_ts, rule_order, rule_value, out)
 
 
+def _instant(df: DataFrame, ts: str):
+    """A time column as a whole number: microseconds of a timestamp, numbers as they are."""
+    kind = df.schema[ts].dataType.typeName()
+    if kind == "timestamp_ntz":
+        return F.unix_micros(F.col(ts).cast("timestamp"))
+    return F.unix_micros(ts) if kind == "timestamp" else F.col(ts).cast("long")
+
+
 def as_of_scan(events: DataFrame, rules: DataFrame, event_ts: str, rule_ts: str,
                rule_order: str, rule_value: str, out: str) -> DataFrame:
     """The as-of lookup as an ordered scan, for rule tables of any size."""
     cols = events.columns
-    e = events.select(F.struct(*cols).alias("_e"), F.col(event_ts).alias("_t"),
+    kind = f"struct<t:bigint,o:bigint,v:{rules.schema[rule_value].dataType.simpleString()}>"
+    e = events.select(F.struct(*cols).alias("_e"), _instant(events, event_ts).alias("_t"),
                       F.lit(1).alias("_kind"), F.monotonically_increasing_id().alias("_i"),
-                      F.lit(None).cast("struct<t:bigint,o:bigint,v:string>").alias("_rule"))
-    r = rules.select(F.lit(None).alias("_e"), F.col(rule_ts).cast("long").alias("_t"),
+                      F.lit(None).cast(kind).alias("_rule"))
+    r = rules.select(F.lit(None).alias("_e"), _instant(rules, rule_ts).alias("_t"),
                      F.lit(0).alias("_kind"), F.col(rule_order).cast("long").alias("_i"),
-                     F.struct(F.col(rule_ts).cast("long").alias("t"), F.col(rule_order).cast("long").alias("o"),
-                              F.col(rule_value).cast("string").alias("v")).alias("_rule"))
+                     F.struct(_instant(rules, rule_ts).alias("t"), F.col(rule_order).cast("long").alias("o"),
+                              F.col(rule_value).alias("v")).alias("_rule"))
     both = e.unionByName(r, allowMissingColumns=True).withColumn("_key", F.struct("_t", "_kind", "_i"))
     b = ordered.order_buckets(both, "_t", min_buckets=events.sparkSession.sparkContext.defaultParallelism)
     scanned = ordered.running_aggregates(both, [], ["_key"], b,

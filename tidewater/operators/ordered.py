@@ -17,9 +17,8 @@ max, first, arg-max) are carried over as prefixes.  With a single bucket the
 helpers fall back to the plain window, which is the fastest plan for small
 inputs.
 
-Key columns must not be null: the cross-bucket prefixes are joined back on
-plain key equality, which keeps the join aligned with the window's
-partitioning.  Filter or fill null keys before calling.
+A null key is a key like any other: the cross-bucket prefixes are joined back
+on a struct of the keys, which compares nulls as equal.
 """
 
 from __future__ import annotations
@@ -84,6 +83,11 @@ def single_bucket() -> Bucketing:
     return Bucketing(F.lit(0).cast("long"), 1)
 
 
+def _with_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Gather the keys in one column that is never null itself."""
+    return (df.withColumn("_key_of", F.struct(*keys)), ["_key_of"]) if keys else (df, [])
+
+
 def _join_prefix(local: DataFrame, prefix: DataFrame, keys: list[str],
                  bucketing: Bucketing) -> DataFrame:
     if not keys and bucketing.count <= BROADCAST_BUCKETS:
@@ -179,7 +183,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
         w = frame(Window.partitionBy(*keys).orderBy(*order))
         return df.select("*", *[_local(s, order).over(w).alias(s.name) for s in specs])
 
-    d = df.withColumn(BUCKET, bucketing.column)
+    d, keys = _with_key(df.withColumn(BUCKET, bucketing.column), keys)
     run = frame(Window.partitionBy(*keys, BUCKET).orderBy(*order))
     local = d.select("*", *[_local(s, order).over(run).alias(f"_l_{s.name}") for s in specs])
     summary = d.groupBy(*keys, BUCKET).agg(*[_summary(s, order).alias(f"_s_{s.name}") for s in specs])
@@ -271,7 +275,7 @@ def next_matching(df: DataFrame, keys: list[str], order: list[str],
         w = Window.partitionBy(*keys).orderBy(*desc).rowsBetween(Window.unboundedPreceding, end)
         return df.select("*", F.last(hit, ignorenulls=True).over(w).alias(name))
 
-    d = df.withColumn(BUCKET, bucketing.column)
+    d, keys = _with_key(df.withColumn(BUCKET, bucketing.column), keys)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*desc).rowsBetween(Window.unboundedPreceding, end)
     local = d.select("*", F.last(hit, ignorenulls=True).over(w).alias("_local"))
     summary = d.groupBy(*keys, BUCKET).agg(F.min(hit).alias("_s"))

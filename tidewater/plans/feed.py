@@ -71,7 +71,7 @@ _JSON_SQL = """
 _JSON_VC = """CASE WHEN vct IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(value, '$.vc') AS INTEGER)
      WHEN vct = 'VARCHAR' AND regexp_full_match(json_extract_string(value, '$.vc'), '-?[0-9]+')
        THEN TRY_CAST(json_extract_string(value, '$.vc') AS INTEGER) END"""
-_JSON_VALID = f"""coalesce(jt = 'OBJECT' AND tst IN ('BIGINT', 'UBIGINT')
+_JSON_VALID = f"""coalesce(jt = 'OBJECT' AND {{ts_ok}}
   AND (vct IS NULL OR vct = 'NULL' OR ({_JSON_VC}) IS NOT NULL) AND {{id_ok}}, false)"""
 
 FEED_FORMAT_MERGE_SQL = f"""
@@ -79,7 +79,7 @@ SELECT topic, partition, "offset", f[1] AS id, pts AS ts, pvc AS vc FROM {_CSV_S
 UNION ALL
 SELECT topic, partition, "offset", json_extract_string(value, '$.id') AS id,
        CAST(json_extract(value, '$.ts') AS BIGINT) AS ts, {_JSON_VC} AS vc
-FROM {_JSON_SQL} WHERE {_JSON_VALID.format(id_ok="idt = 'VARCHAR'")}
+FROM {_JSON_SQL} WHERE {_JSON_VALID.format(ts_ok="tst IN ('BIGINT', 'UBIGINT')", id_ok="idt = 'VARCHAR'")}
 """
 
 
@@ -126,7 +126,7 @@ def json_relay(spark: SparkSession, base: str,
     Missing or null fields stay null; each message is re-encoded as a JSON
     object and assigned an output partition in turn.
     """
-    parsed = feed.parse_sensor_json(_records(spark, base, "sensor_json"), require_id=False)
+    parsed = feed.parse_sensor_json(_records(spark, base, "sensor_json"), require_fields=False)
     ok, bad = feed.split_valid(parsed, ["partition", "offset", "id", "ts", "vc"], QUARANTINE)
     out = ok.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                     topics.json_value("id", "ts", "vc").alias("value"),
@@ -187,7 +187,7 @@ SELECT partition AS source_partition, "offset" AS source_offset,
        CAST(to_json({{'id': CASE WHEN idt = 'VARCHAR' THEN json_extract_string(value, '$.id') END,
                       'ts': CAST(json_extract(value, '$.ts') AS BIGINT), 'vc': {_JSON_VC}}}) AS VARCHAR) AS value,
        CAST(("offset" + partition) % 4 AS INTEGER) AS partition
-FROM {_JSON_SQL} WHERE {_JSON_VALID.format(id_ok="(idt IS NULL OR idt IN ('VARCHAR', 'NULL'))")}
+FROM {_JSON_SQL} WHERE {_JSON_VALID.format(ts_ok="(tst IS NULL OR tst IN ('BIGINT', 'UBIGINT', 'NULL'))", id_ok="(idt IS NULL OR idt IN ('VARCHAR', 'NULL'))")}
 """
 
 

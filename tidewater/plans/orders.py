@@ -31,7 +31,7 @@ def order_session_status(spark: SparkSession, base: str, gap_s: int = SESSION_GA
     earlier session of the order was remembered, else no_create.
     """
     ev = order_events(spark, base).select("seq", "order_id", "event_type", "ts")
-    b = ordered.order_buckets(ev, "ts")
+    b = ordered.single_bucket()
     s = windows.sessions(ev, ["order_id"], "ts", "seq", gap_s, b)
     per = (s.groupBy("order_id", "_session")
            .agg(F.count(F.lit(1)).alias("event_count"), F.max("ts").alias("_last"),
@@ -76,7 +76,7 @@ def order_timeout_reports(spark: SparkSession, base: str,
     second half of a match has no create.
     """
     ev = order_events(spark, base).select("seq", "order_id", "event_type", "ts")
-    b = ordered.order_buckets(ev, "ts")
+    b = ordered.single_bucket()
     nb = ordered.with_neighbors(ev, ["order_id"], ORDER, b, ["event_type"], back=1, forward=1)
     is_create, is_pay = F.col("event_type") == "create", F.col("event_type") == "pay"
     nxt, prv = F.col("next1"), F.col("prev1")
@@ -179,7 +179,7 @@ def order_payment_latency(spark: SparkSession, base: str, within_s: int = PAY_WI
     very next event of the order is a pay less than ``within_s`` later.
     """
     ev = order_events(spark, base).select("seq", "order_id", "event_type", "ts")
-    b = ordered.order_buckets(ev, "ts")
+    b = ordered.single_bucket()
     nb = ordered.with_neighbors(ev, ["order_id"], ORDER, b, ["event_type"], forward=1)
     nxt = F.col("next1")
     paid = ((F.col("event_type") == "create") & (nxt["event_type"] == "pay")

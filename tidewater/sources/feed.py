@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"\A-?[0-9]+\z"
 INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -51,13 +51,13 @@ def _jtype(v: Column, path: str) -> Column:
 
 
 def parse_sensor_json(records: DataFrame, value_col: str = "value",
-                      require_id: bool = True) -> DataFrame:
+                      require_fields: bool = True) -> DataFrame:
     """Add ``id``, ``ts``, ``vc`` and ``valid`` from a JSON object value.
 
     The value must be a JSON object (field order and extra fields do not
-    matter).  ``ts`` must be a JSON integer; ``vc`` may be an integer, a
-    string holding a base-10 integer, null or missing.  ``id`` must be a
-    string, or with ``require_id=False`` may also be null or missing.
+    matter).  ``vc`` may be an integer, a string holding a base-10 integer, null
+    or missing.  ``ts`` must be a JSON integer and ``id`` a string; with
+    ``require_fields=False`` both may also be null or missing.
     """
     v = F.try_parse_json(F.col(value_col))
     d = records.withColumn("_v", v)
@@ -67,12 +67,13 @@ def parse_sensor_json(records: DataFrame, value_col: str = "value",
     vc = (F.when(vc_t.isin(*INT_TYPES), F.try_variant_get(vv, "$.vc", "int"))
           .when(vc_t == "STRING", int_text(vc_text, "int")))
     vc_ok = (vc_t.isNull() | (vc_t == "VOID") | vc.isNotNull())
-    id_ok = (id_t == "STRING") if require_id else (id_t.isNull() | id_t.isin("STRING", "VOID"))
+    id_ok, ts_ok = id_t == "STRING", ts_t.isin(*INT_TYPES)
+    if not require_fields:
+        id_ok, ts_ok = (t.isNull() | (t == "VOID") | ok for t, ok in ((id_t, id_ok), (ts_t, ts_ok)))
     is_obj = F.coalesce(F.schema_of_variant(vv).startswith("OBJECT"), F.lit(False))
-    ts_ok = ts_t.isin(*INT_TYPES)
     out = d.select("*",
                    F.when(id_t == "STRING", F.try_variant_get(vv, "$.id", "string")).alias("id"),
-                   F.when(ts_ok, F.try_variant_get(vv, "$.ts", "bigint")).alias("ts"),
+                   F.when(ts_t.isin(*INT_TYPES), F.try_variant_get(vv, "$.ts", "bigint")).alias("ts"),
                    vc.alias("vc"))
     valid = is_obj & F.coalesce(ts_ok & vc_ok & id_ok, F.lit(False))
     return out.withColumn("valid", valid).drop("_v")

@@ -11,10 +11,10 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_ROWS = 16384
 RETRIES = 3
-VARCHAR_LENGTH = 4096
 
 
 def _connection(spark: SparkSession, url: str, props: dict):
@@ -70,17 +70,18 @@ def upsert(df: DataFrame, url: str, table: str, keys: list[str], props: dict | N
            batch_rows: int = BATCH_ROWS, retries: int = RETRIES) -> None:
     """Replace the rows of ``table`` whose keys appear in ``df``, insert the others.
 
-    ``df`` must hold at most one row per key.  The staging table is emptied
-    before it is filled, so a failed run can simply be repeated.
+    ``df`` must hold at most one row per key.  The staging table is made anew
+    each time, so a failed run can simply be repeated.
     """
     props = props or {}
     spark = df.sparkSession
     staging = f"{table}_STAGE"
-    # Strings are staged as VARCHAR so they compare with the target's keys.
-    text_cols = ", ".join(f"{f.name} VARCHAR({VARCHAR_LENGTH})" for f in df.schema.fields
-                          if f.dataType.typeName() == "string")
+    # Strings are staged as VARCHAR so they compare with the target's keys, as wide as the longest value.
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    longest = df.agg(*(F.max(F.length(c)) for c in texts)).first() if texts else []
+    text_cols = ", ".join(f"{c} VARCHAR({n or 1})" for c, n in zip(texts, longest))
     writer = (df.write.format("jdbc").option("url", url).option("dbtable", staging)
-              .option("batchsize", batch_rows).option("truncate", "true").options(**props))
+              .option("batchsize", batch_rows).options(**props))
     if text_cols:
         writer = writer.option("createTableColumnTypes", text_cols)
     writer.mode("overwrite").save()

@@ -50,18 +50,19 @@ def snapshot_to_parquet(df: DataFrame, path: str, checkpoint: str, keys: list[st
                         available_now: bool = True):
     """Keep the latest row per key of an updating result as a Parquet table.
 
-    Each micro-batch's updates replace the matching keys; the table is
-    rewritten under a folder named by the batch id, so a replayed batch
-    rewrites the same folder and the newest complete folder is the table.
+    Each micro-batch's updates replace the matching keys of the version before
+    it; the table is rewritten under a folder named by the batch id, so a
+    replayed batch rewrites its own folder and the newest complete one is the table.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _latest_version(spark, path)
-        current = batch
+        prev = _latest_version(spark, path, before=batch_id)
+        batch = current = batch.persist()
         if prev is not None:
             old = spark.read.parquet(prev)
             current = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
         current.write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
+        batch.unpersist()
 
     w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(each))
@@ -70,7 +71,8 @@ def snapshot_to_parquet(df: DataFrame, path: str, checkpoint: str, keys: list[st
     return w.start()
 
 
-def _latest_version(spark: SparkSession, path: str) -> str | None:
+def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
+    """Folder of the newest complete version, or of the newest one older than batch ``before``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -78,6 +80,7 @@ def _latest_version(spark: SparkSession, path: str) -> str | None:
         return None
     done = [s.getPath().toString() for s in fs.listStatus(hpath)
             if s.getPath().getName().startswith("v=")
+            and (before is None or int(s.getPath().getName()[2:]) < before)
             and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
     return max(done) if done else None
 
