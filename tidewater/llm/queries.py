@@ -60,9 +60,9 @@ def licence_notices(spark: SparkSession, base: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
     """A shard from 0 to 39 for every document, nearly equal in bytes, equal texts together."""
-    packed = pack(read_table(spark, base, "documents"), shards=40)
-    return packed.select(
-        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+    docs = read_table(spark, base, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return pack(docs, shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
         "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
