@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
@@ -68,3 +68,46 @@ SELECT make_timestamp(hs * 1000000) AS window_start, province, ad_id, count(*) A
 FROM (SELECT ts - (ts % 3600 + 3600) % 3600 AS hs, upper(province) AS province, ad_id FROM ad_clicks)
 GROUP BY hs, province, ad_id
 """
+
+
+DAY_MS = 86_400_000
+
+
+def channel_funnel_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel and day: users who downloaded, then installed, then uninstalled.
+
+    A user enters a channel's funnel with the first download there and counts
+    on that UTC day, whenever the later steps happen.  Each step counts only
+    after the one before it in (ts, seq) order.  One shuffle by channel and
+    user orders the steps; a busy channel is spread over its users.
+    """
+    ev = load_table(spark, base, "marketing_events").select("seq", "user_id", "behavior", "channel", "ts")
+    so_far = (Window.partitionBy("channel", "user_id").orderBy("ts", "seq")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    behavior, downloaded, installed = F.col("behavior"), F.col("downloaded"), F.col("installed")
+    steps = (ev.where(behavior.isin("download", "install", "uninstall"))
+             .withColumn("downloaded", F.min(F.when(behavior == "download", F.col("ts"))).over(so_far))
+             .withColumn("installed", F.max((behavior == "install") & downloaded.isNotNull()).over(so_far)))
+    users = (steps.where(downloaded.isNotNull()).groupBy("channel", "user_id")
+             .agg(F.min("downloaded").alias("downloaded"), F.max("installed").cast("long").alias("installed"),
+                  F.max((behavior == "uninstall") & installed).cast("long").alias("uninstalled")))
+    day = F.date_from_unix_date(F.floor(downloaded / DAY_MS).cast("int"))
+    return (users.groupBy("channel", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("download_users"), F.sum("installed").alias("installed_users"),
+                 F.sum("uninstalled").alias("uninstalled_users"))
+            .withColumn("install_share", F.col("installed_users") / F.col("download_users"))
+            .withColumn("uninstall_share", F.try_divide("uninstalled_users", "installed_users")))
+
+
+CHANNEL_FUNNEL_CONVERSION_SQL = """
+WITH e AS (SELECT *, coalesce(channel, '(none)') AS c, (ts, seq) AS pos FROM marketing_events),
+d AS (SELECT c, channel, user_id, min(pos) AS d_pos, min(ts) AS d_ts FROM e WHERE behavior = 'download' GROUP BY ALL),
+i AS (SELECT e.c, e.user_id, min(pos) AS i_pos FROM e JOIN d USING (c, user_id)
+      WHERE behavior = 'install' AND pos > d_pos GROUP BY ALL),
+u AS (SELECT DISTINCT e.c, e.user_id FROM e JOIN i USING (c, user_id) WHERE behavior = 'uninstall' AND pos > i_pos)
+SELECT channel, CAST(make_timestamp(d_ts * 1000) AS DATE) AS day, count(*) AS download_users,
+       count(i.user_id) AS installed_users, count(u.user_id) AS uninstalled_users,
+       count(i.user_id) / count(*) AS install_share,
+       count(u.user_id) / nullif(count(i.user_id), 0) AS uninstall_share
+FROM d LEFT JOIN i USING (c, user_id) LEFT JOIN u USING (c, user_id) GROUP BY channel, day
+"""

@@ -195,3 +195,43 @@ FROM (SELECT *, lead(event_type) OVER w AS nt, lead(ts) OVER w AS nts, lead(seq)
       FROM order_events WINDOW w AS (PARTITION BY order_id ORDER BY ts, seq))
 WHERE event_type = 'create' AND nt = 'pay' AND nts - ts < 1800
 """
+
+
+def order_payment_latency_hourly(spark: SparkSession, base: str,
+                                 percents: tuple[int, ...] = (50, 95, 99)) -> DataFrame:
+    """Exact percentiles of the time from create to pay, per UTC hour of the create.
+
+    Every create whose very next event of the order is a pay counts, however
+    late the pay.  A percentile is the smallest latency that at least that
+    share of the hour's latencies does not exceed.  Equal latencies are counted
+    together first, so an hour sorts its different latencies, not its orders.
+    """
+    ev = order_events(spark, base).select("seq", "order_id", "event_type", "ts")
+    nb = ordered.with_neighbors(ev, ["order_id"], ORDER, ordered.single_bucket(), ["event_type"], forward=1)
+    hour = Window.partitionBy("_hour")
+    counts = (nb.where((F.col("event_type") == "create") & (F.col("next1.event_type") == "pay"))
+              .groupBy(windows.window_start(F.col("ts"), 3600).alias("_hour"),
+                       (F.col("next1.ts") - F.col("ts")).alias("_latency"))
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_up_to", F.sum("_n").over(hour.orderBy("_latency")))
+              .withColumn("_all", F.sum("_n").over(hour)))
+    return (counts.groupBy("_hour")
+            .agg(F.sum("_n").alias("pay_count"),
+                 *[F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * p, F.col("_latency")))
+                   .alias(f"p{p}_seconds") for p in percents])
+            .withColumn("_hour", F.timestamp_seconds("_hour")).withColumnRenamed("_hour", "hour_start"))
+
+
+ORDER_PAYMENT_LATENCY_HOURLY_SQL = """
+WITH n AS (
+  SELECT ts, event_type, lead(event_type) OVER w AS nt, lead(ts) OVER w - ts AS latency
+  FROM order_events WINDOW w AS (PARTITION BY order_id ORDER BY ts, seq)),
+r AS (SELECT ts - (ts % 3600 + 3600) % 3600 AS h, latency,
+             row_number() OVER (PARTITION BY h ORDER BY latency) AS k, count(*) OVER (PARTITION BY h) AS n
+      FROM n WHERE event_type = 'create' AND nt = 'pay')
+SELECT make_timestamp(h * 1000000) AS hour_start, count(*) AS pay_count,
+       min(latency) FILTER (k * 100 >= n * 50) AS p50_seconds,
+       min(latency) FILTER (k * 100 >= n * 95) AS p95_seconds,
+       min(latency) FILTER (k * 100 >= n * 99) AS p99_seconds
+FROM r GROUP BY h
+"""

@@ -64,7 +64,7 @@ SUSTAINED_SCHEMA = "id string, alert_ts long"
 
 
 def _rise_alerts(pdf: pd.DataFrame, span: int) -> pd.DataFrame:
-    pdf = pdf.sort_values(["ts", "seq"])
+    pdf = pdf.sort_values("ts")
     out = []
     deadline = base = None
     for ts, vc in zip(pdf["ts"].to_numpy(), pdf["vc"].to_numpy()):
@@ -88,26 +88,27 @@ def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
     over; an armed deadline also fires after the last reading.
 
     Each deadline depends on the previous one, so the detector is an ordered
-    scan.  A gap of ``span_ms`` or more between two readings always fires
-    and resets, so the scan is split at those gaps into independent pieces,
-    found with a bucketed neighbour scan.  Pieces are handed to pandas grouped
-    by the time bucket in which they start: a group holds whole pieces, and
-    scanning several pieces in a row gives the same alerts as scanning each
-    alone, because the gap between them resets the detector.
+    scan.  Of readings of one instant only the lowest matters, so a sensor
+    gives at most one row per millisecond, however many readings it sends.  A
+    gap of ``span_ms`` or more between two readings always fires and resets,
+    so the scan is split at those gaps into independent pieces, found with a
+    bucketed neighbour scan.  Pieces are handed to pandas grouped by the time
+    bucket in which they start: a group holds whole pieces, and scanning
+    several pieces in a row gives the same alerts as scanning each alone,
+    because the gap between them resets the detector.
     """
-    r = df.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+    r = df.where(F.col("vc").isNotNull()).groupBy("id", "ts").agg(F.min("vc").alias("vc"))
     b = ordered.order_buckets(r, "ts")
-    nb = ordered.with_neighbors(r, ["id"], ORDER, b, [], back=1)
+    nb = ordered.with_neighbors(r, ["id"], ["ts"], b, [], back=1)
     starts = nb.withColumn("_start", F.when(F.col("prev1").isNull()
-                                            | (F.col("ts") - F.col("prev1.ts") >= span_ms),
-                                            F.struct("ts", "seq")))
-    pieces = ordered.running_aggregates(starts.drop("prev1"), ["id"], ORDER, b,
-                                        [ordered.Running("_piece", "max_struct", F.col("_start"))])
+                                            | (F.col("ts") - F.col("prev1.ts") >= span_ms), F.col("ts")))
+    pieces = ordered.running_aggregates(starts.drop("prev1"), ["id"], ["ts"], b,
+                                        [ordered.Running("_piece", "max", F.col("_start"))])
 
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         return _rise_alerts(pdf, span_ms)
 
-    return (pieces.select("seq", "id", "ts", "vc", b.of(F.col("_piece.ts")).alias("_g"))
+    return (pieces.select("id", "ts", "vc", b.of(F.col("_piece")).alias("_g"))
             .groupBy("id", "_g").applyInPandas(scan, SUSTAINED_SCHEMA))
 
 
@@ -116,6 +117,20 @@ def sustained_rise_alerts(spark: SparkSession, base: str) -> DataFrame:
     return sustained_rise(readings(spark, base))
 
 
+SUSTAINED_RISE_ALERTS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT id, ts, vc, row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS n
+  FROM sensor_readings WHERE vc IS NOT NULL),
+armed AS (
+  SELECT id, ts, vc, n FROM r WHERE n = 1
+  UNION ALL
+  SELECT a.id, arg_min(r.ts, r.n), arg_min(r.vc, r.n), min(r.n)
+  FROM armed a JOIN r ON r.id = a.id AND r.n > a.n AND (r.vc < a.vc OR r.ts >= a.ts + 5000) GROUP BY a.id)
+SELECT id, ts + 5000 AS alert_ts FROM armed WINDOW w AS (PARTITION BY id ORDER BY n)
+QUALIFY coalesce(lead(ts) OVER w >= ts + 5000, true)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Control settings, routing and fan-out
 # ---------------------------------------------------------------------------

@@ -9,7 +9,7 @@ order" is (ts, seq).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.udfs import mean_of
@@ -647,3 +647,50 @@ LATE_READING_SPLIT_SQL = f"""
 SELECT seq, id, ts, vc, make_timestamp((ws + 5000) * 1000) AS window_end
 FROM {_WM_SQL} WHERE wm IS NOT NULL AND wm - 3000 >= ws + 5000
 """
+
+
+# ---------------------------------------------------------------------------
+# Readings far from the sensor's own recent level
+# ---------------------------------------------------------------------------
+
+def unusual_levels(spark: SparkSession, base: str, past_ms: int = 600_000, deviations: int = 3,
+                   least: int = 10, fault: int = -1) -> DataFrame:
+    """Readings more than ``deviations`` standard deviations from the sensor's last ten minutes.
+
+    A reading's past is every reading of the sensor in ``[ts - past_ms, ts)``.
+    It is kept as running totals: each reading adds itself just after its own
+    time and takes itself out once ``past_ms`` have gone by, so the work does
+    not grow with the readings that a past holds.  Totals are whole numbers,
+    and so is the comparison; equal levels therefore have no deviation at all.
+    """
+    r = readings(spark, base).where(F.col("vc").isNotNull() & (F.col("vc") != fault))
+    level = F.col("vc").cast("long")
+    square = (level * level).cast("decimal(38,0)")
+
+    def change(after: int, sign: int) -> Column:
+        return F.struct((F.col("ts") + after).alias("at"), F.lit(sign).cast("long").alias("n"),
+                        (level * sign).alias("total"), (square * sign).cast("decimal(38,0)").alias("squares"))
+
+    look = F.struct(F.col("ts").alias("at"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("total"),
+                    F.lit(0).cast("decimal(38,0)").alias("squares"))
+    steps = r.select("*", F.explode(F.array(look, change(1, 1), change(past_ms + 1, -1))).alias("_c")).select(
+        "seq", "id", "ts", "vc", "_c.*")
+    past = ordered.running_aggregates(
+        steps, ["id"], ["at"], ordered.order_buckets(steps, "at"),
+        [ordered.Running(f"past_{c}", "sum", F.col(c)) for c in ("n", "total", "squares")], ties=True)
+    n, total = (F.col(c).cast("decimal(38,0)") for c in ("past_n", "past_total"))
+    off = level * n - total
+    far = off * off > (n * F.col("past_squares") - total * total) * deviations ** 2
+    return past.where((F.col("n") == 0) & (F.col("past_n") >= least) & far).select(
+        "seq", "id", "ts", "vc", F.col("past_n").alias("past_count"),
+        (F.col("past_total") / F.col("past_n")).alias("past_mean"))
+
+
+UNUSUAL_LEVELS_SQL = """
+WITH r AS (SELECT * FROM sensor_readings WHERE vc IS NOT NULL AND vc <> -1),
+p AS (SELECT *, count(*) OVER w AS n, CAST(sum(vc) OVER w AS HUGEINT) AS s,
+             CAST(sum(CAST(vc AS BIGINT) * vc) OVER w AS HUGEINT) AS q
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY ts RANGE BETWEEN 600000 PRECEDING AND 1 PRECEDING))
+SELECT seq, id, ts, vc, n AS past_count, s / n AS past_mean
+FROM p WHERE n >= 10 AND (vc * n - s) * (vc * n - s) > 9 * (n * q - s * s)
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import ordered
+from tidewater.operators import ordered, windows
 from tidewater.operators.lateness import arrival_watermark
 from tidewater.sources.tables import load_table
 
@@ -301,3 +301,86 @@ v AS (
 SELECT seq, item_id, ts, make_timestamp(window_end_s * 1000000) AS window_end FROM v
 WHERE wm IS NOT NULL AND wm - 3 >= window_end_s
 """
+
+
+# ---------------------------------------------------------------------------
+# Visits and purchases
+# ---------------------------------------------------------------------------
+
+VISIT_GAP_S = 1800
+
+
+def shop_visits(spark: SparkSession, base: str, gap_s: int = VISIT_GAP_S) -> DataFrame:
+    """A user's events at most ``gap_s`` apart, as one visit with what it looked at and bought.
+
+    Visits start and end wherever the user pauses longer, also after midnight.
+    A crawler that never pauses is one visit, but is cut into time buckets to
+    find that out and aggregated in parts, so no task holds all its events.
+    """
+    events = (load_table(spark, base, "user_behavior").select("seq", "user_id", "item_id", "behavior", "ts")
+              .where(F.col("user_id").isNotNull()))
+    visits = windows.sessions(events, ["user_id"], "ts", "seq", gap_s, ordered.order_buckets(events, "ts"))
+
+    def times(behavior: str) -> Column:
+        return F.count_if(F.col("behavior") == behavior)
+
+    return (visits.groupBy("user_id", "_session")
+            .agg(F.timestamp_seconds(F.max("ts")).alias("visit_end"), F.count(F.lit(1)).alias("event_count"),
+                 times("pv").alias("view_count"), times("cart").alias("cart_count"), times("buy").alias("buy_count"),
+                 F.count_distinct("item_id").alias("item_count"),
+                 F.min_by("item_id", F.struct("ts", "seq")).alias("entry_item_id"))
+            .select("user_id", F.timestamp_seconds("_session").alias("visit_start"), "visit_end", "event_count",
+                    "view_count", "cart_count", "buy_count", "item_count", "entry_item_id"))
+
+
+SHOP_VISITS_SQL = """
+WITH g AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w <= 1800 THEN 0 ELSE 1 END AS brk
+  FROM user_behavior WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts, seq) AS visit FROM g)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS visit_start, make_timestamp(max(ts) * 1000000) AS visit_end,
+       count(*) AS event_count, count(*) FILTER (behavior = 'pv') AS view_count,
+       count(*) FILTER (behavior = 'cart') AS cart_count, count(*) FILTER (behavior = 'buy') AS buy_count,
+       count(DISTINCT item_id) AS item_count, arg_min(item_id, (ts, seq)) AS entry_item_id
+FROM s GROUP BY user_id, visit
+"""
+
+#: Items of one buyer that a task pairs with all items of that buyer.
+BASKET_PART = 1000
+
+
+def items_bought_together(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """For each item the ``n`` others that most of its buyers also bought; ties go to the smaller id.
+
+    Each pair is counted once and then read both ways.  The items of a buyer
+    of very many are cut into parts that are paired with the rest in separate
+    tasks, and pairs are counted inside each task before they are shuffled.
+    """
+    bought = (load_table(spark, base, "user_behavior").select("user_id", "item_id", "behavior")
+              .where((F.col("behavior") == "buy") & F.col("user_id").isNotNull())
+              .select("user_id", "item_id").distinct()
+              .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+              .where(F.col("_size") > 1)
+              .withColumn("_parts", F.ceil(F.col("_size") / BASKET_PART)))
+    one = bought.select("user_id", F.pmod(F.xxhash64("item_id"), "_parts").alias("_part"), "item_id")
+    other = bought.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"),
+                          F.col("item_id").alias("other_item_id"))
+    pairs = (one.join(other, ["user_id", "_part"]).where(F.col("item_id") < F.col("other_item_id"))
+             .groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("buyer_count")))
+    both = pairs.select(F.explode(F.array(F.struct("item_id", "other_item_id"),
+                                          F.struct(F.col("other_item_id").alias("item_id"),
+                                                   F.col("item_id").alias("other_item_id")))).alias("p"),
+                        "buyer_count").select("p.*", "buyer_count")
+    best = Window.partitionBy("item_id").orderBy(F.col("buyer_count").desc(), "other_item_id")
+    return (both.withColumn("rk", F.row_number().over(best).cast("long")).where(F.col("rk") <= n)
+            .select("item_id", "rk", "other_item_id", "buyer_count"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy' AND user_id IS NOT NULL),
+c AS (SELECT x.item_id, y.item_id AS other_item_id, count(*) AS buyer_count
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY buyer_count DESC, other_item_id) AS rk,
+       other_item_id, buyer_count
+FROM c QUALIFY rk <= 3
+"""

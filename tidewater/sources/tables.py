@@ -125,3 +125,12 @@ def stream_table(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def follow_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Stream one log table of ``base``, whether it is a single file or a folder of files.
+
+    A streamed path must be a folder unless it is a pattern, hence the pattern
+    that only this table fits.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
