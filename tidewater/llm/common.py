@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
-
 #: Everything but digits, lower-case letters and non-ASCII bytes becomes a space; A-Z are lower-cased.
 ASCII_WORDS = bytes(
     b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
     for b in range(256))
 
 
-#: Rows of a kept table that one task reads at least.
-ROWS_PER_TASK = 100_000
 #: Rows of a few numbers each that may be sent to every executor.
 MOST_BROADCAST_ROWS = 300_000
 
@@ -30,18 +24,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path for a table of this run, below the folder that all executors share."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder, in few partitions if it is small."""
-    checkpoint_root(df.sparkSession)
-    kept = df.checkpoint()
-    return kept.coalesce(1 + kept.count() // ROWS_PER_TASK)
-
-
 def match(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
     """Inner join with a table that is usually small: broadcast below a checked number of rows, shuffled beyond it."""
     return rows.join(F.broadcast(few) if few.count() <= MOST_BROADCAST_ROWS else few, on)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import id_text, new_folder, read_table
+from tidewater.llm.common import id_text, read_table
 from tidewater.llm.contamination import is_contaminated, repeated_passages
 from tidewater.llm.exact import DigestIndex, mark_copies
 from tidewater.llm.language import identify, learn_languages
@@ -19,6 +19,7 @@ from tidewater.llm.mixing import mix, repetition_rates
 from tidewater.llm.packing import pack
 from tidewater.llm.quality import learn_quality, quality_score
 from tidewater.llm.simhash import near_groups
+from tidewater.session import new_folder
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
