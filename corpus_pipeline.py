@@ -33,8 +33,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
-    found = repeated_passages(F.col("text"), read_table(spark, base, "benchmark"))
-    return docs.withColumn("_found", found).filter(~is_contaminated(F.col("_found"))).drop("_found")
+    found = repeated_passages(docs, read_table(spark, base, "benchmark"), name="_found")
+    return found.filter(~is_contaminated(F.col("_found"))).drop("_found")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -26,14 +26,16 @@ def test_index_finds_every_place():
             assert sorted(index.locate(np.arange(low, high))) == want
 
 
-def test_contamination_matches_a_window_search(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 24, 40])
+def test_contamination_matches_a_window_search(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)
     rnd = random.Random(4)
     word = lambda: rnd.choice(["aa", "Bb", "é", "c1", "dd", "e"])
     items = [(i, " ".join(word() for _ in range(n))) for i, n in enumerate([20, 13, 4, 15, 0])] + [(9, None), (None, "zz yy")]
     texts = [" ".join(word() for _ in range(200)) for _ in range(5)]
     texts += [f"start. {items[0][1]}! end", f"{items[2][1]}, {items[2][1]}", "ZZ-yy", None, "", "..."]
-    found = contamination.repeated_passages(F.col("text"), spark.createDataFrame(items, "item_id long, text string"))
-    rows = frame(spark, texts).select("doc_id", "text", found.alias("f")).withColumn(
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = contamination.repeated_passages(frame(spark, texts), benchmark, name="f").withColumn(
         "rest", contamination.without_spans(F.col("text"), F.col("f.spans"))).collect()
     low = lambda t: [m.lower() for m in contamination.WORD.findall(t or "")]
     for r in rows:

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import words_of
 from tidewater.llm.fm_index import FmIndex
+from tidewater.session import checkpoint_root
 
 #: The words of :func:`tidewater.llm.common.words_of`, in text that isn't encoded.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
+#: Bytes of benchmark text that are sent to every task at once.
+BLOCK_BYTES = 1 << 24
+
 FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
 
 
@@ -61,8 +65,8 @@ class Phrases:
             yield length, origin[index.locate(rows)], np.repeat(numbers, count)
 
 
-def _search(texts: list[bytes | None], phrases: Phrases) -> pd.DataFrame:
-    """Index the texts of one shard together and say of each what it repeats."""
+def _search(texts: list[bytes | None], phrases: Phrases, earlier: pd.DataFrame | None = None) -> pd.DataFrame:
+    """Index the texts of one shard together and say of each what it repeats, ``earlier`` findings included."""
     shard = [np.fromiter(map(phrases.numbers.get, words, [0] * len(words)), np.int64, len(words))
              for words in map(words_of, texts)]
     n_words = np.array([len(x) for x in shard], np.int64)
@@ -81,6 +85,13 @@ def _search(texts: list[bytes | None], phrases: Phrases) -> pd.DataFrame:
     items: dict[int, list[str]] = {}
     for doc, item in np.unique(np.concatenate(pairs), axis=0):
         items.setdefault(int(doc), []).extend([phrases.names[item]] if item >= 0 else [])
+    if earlier is not None:
+        for doc in np.flatnonzero(earlier["n_hit"]):
+            items[doc] = sorted({*items.get(doc, []), *earlier["items"].iloc[doc]})
+            begins = [m.start() for m in WORD.finditer(texts[doc].decode())]
+            for span in earlier["spans"].iloc[doc]:
+                first, end = np.searchsorted(begins, [span["start"], span["end"]])
+                hit[starts[doc] + first:starts[doc] + end] = True
     total = np.r_[0, np.cumsum(hit)]
     n_hit = total[starts[1:] - 1] - total[starts[:-1]]
     spans = [_spans(text, hit[a:b - 1]) if n else [] for text, a, b, n in zip(texts, starts, starts[1:], n_hit)]
@@ -95,9 +106,9 @@ def _spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
     return [{"start": words[a][0], "end": words[b - 1][1]} for a, b in turns.reshape(-1, 2)]
 
 
-def repeated_passages(text: Column, benchmark: DataFrame, window: int = 13, item: str = "item_id",
-                      passage: str = "text") -> Column:
-    """What a text repeats of the benchmark, as a struct.
+def repeated_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, item: str = "item_id",
+                      passage: str = "text", text: str = "text", name: str = "found") -> DataFrame:
+    """Add what each text repeats of the benchmark, as a struct called ``name``.
 
     ``n_words`` counts the text's words, ``n_hit`` those inside any occurrence of
     a run of ``window`` item words (or of a whole shorter item), ``items`` names
@@ -106,18 +117,28 @@ def repeated_passages(text: Column, benchmark: DataFrame, window: int = 13, item
     one shard. A null text has no words. Items without words are never found;
     those without an id count as hits but aren't named.
 
-    The benchmark is a set of evaluation items, not a corpus: it is read to the
-    driver and sent to every task, and must fit there.
+    The benchmark is sent to every task in blocks of about ``BLOCK_BYTES``, one
+    after the other. Usually one block holds it all; otherwise the documents are
+    kept in the shared checkpoint folder between blocks, and findings are merged.
     """
-    phrases = Phrases([(r[0], r[1]) for r in benchmark.select(
-        F.col(item).cast("string"), F.col(passage).cast("binary")).distinct().toLocalIterator()], window)
-
+    items = benchmark.select(F.col(item).cast("string"), F.col(passage).cast("binary").alias("_passage"))
+    blocks = 1 + (items.agg(F.sum(F.octet_length("_passage"))).first()[0] or 0) // BLOCK_BYTES
+    checkpoint_root(docs.sparkSession)
+    for number in range(blocks):
+        block = items.filter(F.pmod(F.xxhash64("_passage"), F.lit(blocks)) == number).distinct()
+        search = _searcher(Phrases([tuple(r) for r in block.toLocalIterator()], window))
+        if number:
+            docs = docs.checkpoint()
+        docs = docs.withColumn(name, search(F.col(text).cast("binary"), *([F.col(name)] if number else [])))
+    return docs
+
+
+def _searcher(phrases: Phrases):
     @F.pandas_udf(FOUND)
-    def search(shards: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for shard in shards:
-            yield _search(list(shard), phrases)
+    def search(texts: pd.Series, *earlier: pd.DataFrame) -> pd.DataFrame:
+        return _search(list(texts), phrases, *earlier)
 
-    return search(text.cast("binary"))
+    return search
 
 
 def is_contaminated(found: Column, share: int = 20) -> Column:

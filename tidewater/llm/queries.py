@@ -24,9 +24,8 @@ from tidewater.session import new_folder
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document repeats benchmark passages, and which items they come from."""
-    docs = read_table(spark, base, "documents")
-    found = repeated_passages(F.col("text"), read_table(spark, base, "benchmark"))
-    return docs.select("doc_id", found.alias("found")).select(
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return repeated_passages(docs, read_table(spark, base, "benchmark")).select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         is_contaminated(F.col("found")).alias("contaminated"), "found.spans")
