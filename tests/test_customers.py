@@ -5,7 +5,7 @@ All events in this module are made up for the tests.
 
 import datetime
 
-from tidewater.plans import logins, marketing, orders, traffic
+from tidewater.plans import logins, marketing, orders, traffic, words
 
 
 def second(n):
@@ -89,3 +89,18 @@ def test_items_bought_together(spark, tables, monkeypatch):
         (10, 1, 50, 2), (10, 2, 20, 1), (10, 3, 30, 1), (20, 1, 10, 1), (20, 2, 30, 1), (20, 3, 40, 1)]
     monkeypatch.setattr(traffic, "BASKET_PART", 2)  # the first buyer's items are paired in three parts
     assert rows(traffic.items_bought_together(spark, base)) == whole
+
+
+def test_blacklist_drops_a_bots_clicks_before_the_shuffle(spark, tables):
+    base = tables(ad_clicks=[(i, 1, 9, "Z", None, i) for i in range(150)] + [(200, 2, 9, "Z", None, 5)])
+    clicks = marketing.ad_click_blacklist(spark, base)
+    got = rows(clicks)
+    assert [r[3] for r in got] == [*range(1, 101), 1] and got[99][4] == "blacklisted" and got[98][4] == "count"
+    assert "WindowGroupLimit" in clicks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_numbers_of_a_frequent_word(spark, monkeypatch):
+    monkeypatch.setattr(words, "NUMBERS", 3)
+    counts = spark.createDataFrame([("a", 7), ("b", 3), ("c", 1)], "word string, word_count long")
+    assert rows(words.running_word_messages(counts)) == [
+        (w, k, f"{w}_{k}") for w, n in (("a", 7), ("b", 3), ("c", 1)) for k in range(1, n + 1)]

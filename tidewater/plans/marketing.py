@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import ordered
 from tidewater.sources.tables import load_table
 
 BLACKLIST_AT = 100
@@ -15,13 +14,12 @@ def click_blacklist(clicks: DataFrame, limit: int = BLACKLIST_AT) -> DataFrame:
     """Running click count per (user, ad), then one blacklist row, then silence.
 
     Clicks 1 to ``limit - 1`` emit their count, click ``limit`` emits status
-    'blacklisted' and later clicks emit nothing; counts never reset.  The
-    position is a bucketed running count, so a bot pair with millions of
-    clicks does not land in one task.
+    'blacklisted' and later clicks emit nothing; counts never reset.  As only
+    the first ``limit`` clicks of a pair matter, every task drops a bot's other
+    clicks before the shuffle.
     """
-    b = ordered.order_buckets(clicks, "seq")
-    counted = ordered.running_aggregates(clicks, ["user_id", "ad_id"], ["seq"], b,
-                                         [ordered.Running("click_count", "count", F.col("seq"))])
+    in_order = Window.partitionBy("user_id", "ad_id").orderBy("seq")
+    counted = clicks.withColumn("click_count", F.row_number().over(in_order).cast("long"))
     status = F.when(F.col("click_count") < limit, F.lit("count")).otherwise(F.lit("blacklisted"))
     return (counted.where(F.col("click_count") <= limit)
             .select("seq", "user_id", "ad_id", "click_count", status.alias("status")))

@@ -554,11 +554,19 @@ GROUP BY id, s, j
 
 
 def window_level_rank(spark: SparkSession, base: str, size_ms: int = 5000) -> DataFrame:
-    """Rank readings by level within each sensor's five-second window; ties share a rank."""
+    """Rank readings by level within each sensor's five-second window; ties share a rank.
+
+    A rank is one more than the number of higher readings in the window.  Equal
+    levels are counted together first, so a busy window sorts its different
+    levels, not its readings.
+    """
     r = windows.tumble(readings(spark, base).where(F.col("vc").isNotNull()), "ts", size_ms)
-    w = Window.partitionBy("id", "_ws").orderBy(F.col("vc").desc())
-    return r.select("seq", "id", _ms("_ws").alias("window_start"), "vc",
-                    F.rank().over(w).cast("int").alias("rk"))
+    higher = (Window.partitionBy("id", "_ws").orderBy(F.col("vc").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = (r.groupBy("id", "_ws", "vc").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("rk", (1 + F.coalesce(F.sum("_n").over(higher), F.lit(0))).cast("int")))
+    return (r.join(ranks, ["id", "_ws", "vc"])
+            .select("seq", "id", _ms("_ws").alias("window_start"), "vc", "rk"))
 
 
 WINDOW_LEVEL_RANK_SQL = """

@@ -35,16 +35,23 @@ SELECT word, count(*) AS word_count FROM (SELECT unnest(ws) AS word FROM {_WORDS
 """
 
 
+#: Message numbers of a word that are laid out in one array.
+NUMBERS = 1 << 20
+
+
 def running_word_messages(counts: DataFrame) -> DataFrame:
     """The messages ``word_k`` for k = 1 .. n of every word seen n times.
 
     After each occurrence a word's running count rises by one and one message
     is written.  The set of messages depends only on the final counts, so it
     is produced from them directly — identical whatever the restarts or the
-    order in which lines arrived.
+    order in which lines arrived.  The numbers of a frequent word are written
+    in ranges of ``NUMBERS``.
     """
-    k = F.explode(F.sequence(F.lit(1).cast("long"), F.col("word_count"))).alias("running_count")
-    out = counts.select("word", k)
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("word_count"), F.lit(NUMBERS).cast("long")))
+    ranges = counts.select("word", "word_count", first.alias("_first"))
+    last = F.least(F.col("_first") + (NUMBERS - 1), "word_count")
+    out = ranges.select("word", F.explode(F.sequence("_first", last)).alias("running_count"))
     return out.select("word", "running_count",
                       F.concat(F.col("word"), F.lit("_"), F.col("running_count").cast("string")).alias("message"))
 
