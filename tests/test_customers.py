@@ -5,7 +5,8 @@ All events in this module are made up for the tests.
 
 import datetime
 
-from tidewater.plans import logins, marketing, orders, traffic, words
+from tidewater.plans import logins, marketing, orders, traffic
+from tidewater.streaming import jobs
 
 
 def second(n):
@@ -100,7 +101,7 @@ def test_blacklist_drops_a_bots_clicks_before_the_shuffle(spark, tables):
 
 
 def test_numbers_of_a_frequent_word(spark, monkeypatch):
-    monkeypatch.setattr(words, "NUMBERS", 3)
-    counts = spark.createDataFrame([("a", 7), ("b", 3), ("c", 1)], "word string, word_count long")
-    assert rows(words.running_word_messages(counts)) == [
-        (w, k, f"{w}_{k}") for w, n in (("a", 7), ("b", 3), ("c", 1)) for k in range(1, n + 1)]
+    monkeypatch.setattr(jobs, "NUMBERS", 3)
+    ranges = spark.createDataFrame([("a", 1, 7), ("b", 4, 6), ("c", 9, 9)], "word string, first long, last long")
+    assert rows(jobs.numbered_messages(ranges)) == [
+        (w, k, f"{w}_{k}") for w, first, last in (("a", 1, 7), ("b", 4, 6), ("c", 9, 9)) for k in range(first, last + 1)]

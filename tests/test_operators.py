@@ -1,5 +1,7 @@
 """Row-level helpers and the as-of lookup's two plans."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins, transforms
@@ -46,23 +48,15 @@ def test_parse_delimited_flags_bad_lines(spark):
     assert got["s2,6,"] == (True, "s2", 6, None)
 
 
-def test_processing_time_alert_stream_fires_after_the_delay(spark, tmp_path):
-    import time
-
-    from tidewater.sources.tables import SCHEMAS, stream_table
-    from tidewater.streaming import jobs
-    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+def test_processing_time_alerts_fire_after_the_delay(spark, tmp_path):
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
     rows = [(i, f"s{i % 2}", 1000 * i, 30 if i < 6 else 5) for i in range(10)]
-    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(src)
-    stream = jobs.processing_time_alerts_stream(stream_table(spark, src, "sensor_readings"), delay_ms=2000)
-    q = (stream.writeStream.format("memory").queryName("alerts_under_test").outputMode("append")
-         .option("checkpointLocation", ck).trigger(processingTime="500 milliseconds").start())
-    try:
-        deadline = time.time() + 90
-        while time.time() < deadline and q.exception() is None and spark.table("alerts_under_test").count() < 2:
-            time.sleep(1)
-        assert q.exception() is None
-        got = sorted((r.id, r.trigger_count) for r in spark.table("alerts_under_test").collect())
-    finally:
-        q.stop()
-    assert got == [("s0", 3), ("s1", 3)]
+    for part in (rows[:4], rows[4:]):
+        spark.createDataFrame(part, SCHEMAS["sensor_readings"]).coalesce(1).write.mode("append").parquet(src)
+    readings = stream_table(spark, src, "sensor_readings", max_files_per_trigger=1)
+    start = time.time()
+    # two files make two micro-batches: the second one comes while the first one's alerts are pending
+    jobs.run_until_quiet(jobs.processing_time_alerts_stream(readings, delay_ms=8000), out, ck)
+    got = spark.read.parquet(out).collect()
+    assert sorted((r.id, r.trigger_count) for r in got) == [("s0", 1), ("s0", 2), ("s1", 1), ("s1", 2)]
+    assert len({r.alert_time for r in got}) == 2 and time.time() - start >= 8

@@ -67,6 +67,14 @@ def test_neighbors_and_next_match(spark, rows_per_bucket):
             assert (row.hit and row.hit["seq"]) == (later[0] if later else None)
 
 
+def test_far_off_values_leave_the_buckets_balanced(spark):
+    # Made-up times: one clock runs decades ahead, another one behind.
+    df = spark.range(10_000).selectExpr("id + 1000000 AS ts").union(spark.sql("VALUES (0L), (4102444800000L)"))
+    b = ordered.order_buckets(df, "ts", rows_per_bucket=100)
+    largest = df.groupBy(b.column.alias("b")).count().agg({"count": "max"}).first()[0]
+    assert 50 <= largest <= 200
+
+
 def test_unkeyed_prefix_is_spread_over_buckets(spark):
     data = [(i, "x", i, i % 7) for i in range(200)]
     df = spark.createDataFrame(data, "seq long, k string, ts long, v int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import orders, sensors, words
 from tidewater.sources.tables import SCHEMAS, stream_table
 from tidewater.streaming import jobs
-from tests.helpers import rows_of
+from tests.helpers import duck, rows_of
 
 
 def _split(spark, base, name, parts):
@@ -58,7 +58,7 @@ def test_word_messages_exactly_once_across_restarts(spark, data_dir, tmp_path):
         s = stream_table(spark, str(src), "text_lines", max_files_per_trigger=1)
         _run_all(jobs.to_parquet(jobs.word_messages_stream(s), out, ck))
     got = rows_of(spark.read.parquet(out))
-    assert got == rows_of(words.recoverable_word_count(spark, base))
+    assert got == duck(base, words.RECOVERABLE_WORD_COUNT_SQL)
 
 
 def test_window_sums_stream_matches_batch_when_nothing_is_late(spark, tables, tmp_path):
@@ -80,13 +80,24 @@ def test_window_sums_stream_matches_batch_when_nothing_is_late(spark, tables, tm
     assert got == rows_of(sensors.window_sum_drop_late(spark, base))
 
 
-def test_reconciliation_stream_equals_batch_join(spark, data_dir, tmp_path):
-    base = os.path.join(data_dir, "sf0.001")
-    p = stream_table(spark, _folder(spark, base, "order_events", tmp_path), "order_events")
-    r = stream_table(spark, _folder(spark, base, "receipts", tmp_path), "receipts")
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    _run_all(jobs.to_parquet(jobs.reconcile_stream(p, r), out, ck))
-    assert rows_of(spark.read.parquet(out)) == rows_of(orders.payment_reconciliation(spark, base))
+def test_jobs_resume_where_they_stopped(spark, tables, tmp_path):
+    # Made-up events: the second run finds new files, the third finds none.
+    base = tables(order_events=[(1, 7, "pay", "t1", 10), (2, 8, "pay", "t2", 20)], receipts=[("t1", "card", 11)],
+                  text_lines=[(1, "a b a")], sensor_readings=[(1, "s", 0, None), (2, None, 5, 1)])
+    jobs_of = {orders.payment_reconciliation: "order_id", words.recoverable_word_count: "message",
+               sensors.restartable_record_count: "record_count"}
+
+    def run():
+        return [sorted(r[column] for r in job(spark, base, str(tmp_path / job.__name__)).collect())
+                for job, column in jobs_of.items()]
+
+    assert run() == [[7], ["a_1", "a_2", "b_1"], [2]]
+    later = {"order_events": [(3, 9, "pay", "t1", 30)], "receipts": [("t2", "wallet", 5)],
+             "text_lines": [(2, "b c")], "sensor_readings": [(2, None, 5, 1)]}
+    for name, data in later.items():
+        spark.createDataFrame(data, SCHEMAS[name]).write.mode("append").parquet(f"{base}/{name}.parquet")
+    for _ in range(2):
+        assert run() == [[7, 8, 9], ["a_1", "a_2", "b_1", "b_2", "c_1"], [3]]
 
 
 def test_channel_counts_snapshot(spark, data_dir, tmp_path):

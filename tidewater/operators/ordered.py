@@ -62,9 +62,10 @@ def order_buckets(df: DataFrame, order_col: str,
 
     The width is chosen so that an average bucket holds ``rows_per_bucket``
     rows over all keys together; a single key can never hold more rows in a
-    bucket than the bucket holds in total.  One small aggregate (min, max,
-    count) is evaluated to size the buckets.  ``min_buckets`` spreads an
-    unkeyed scan over at least that many tasks.
+    bucket than the bucket holds in total.  It comes from the range of the
+    middle 98 % of the rows, so that a few far-off values don't crowd all
+    others into one bucket.  ``min_buckets`` spreads an unkeyed scan over at
+    least that many tasks.
     """
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     lo, hi, n = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
@@ -72,8 +73,11 @@ def order_buckets(df: DataFrame, order_col: str,
         return Bucketing(F.lit(0).cast("long"), 1)
     span = int(hi) - int(lo) + 1
     wanted = max(1, min_buckets, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil(span / wanted))
-    count = (span + width - 1) // width
+    width = span
+    if wanted > 1:
+        low, high = df.agg(F.percentile_approx(order_col, [0.01, 0.99], 1000)).first()[0]
+        width = max(1, int((int(high) - int(low) + 1) / (0.98 * wanted)))
+    count = min(n, -(-span // width))
     column = F.expr(f"cast((`{order_col}` - {int(lo)}) div {width} as bigint)")
     return Bucketing(column, count, int(lo), width)
 

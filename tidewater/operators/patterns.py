@@ -93,13 +93,15 @@ def runs_within(events: DataFrame, key: str, span: int, min_len: int = 1) -> Dat
 def contiguous_runs(events: DataFrame, key: str, segment: str, min_len: int = 1) -> DataFrame:
     """Every run of consecutive events within each (key, segment).
 
-    For each start, the events after it in its segment are gathered in order
-    and all prefixes of length at least ``min_len`` are matches.
+    For each start, the events after it in its segment are gathered and all
+    prefixes of length at least ``min_len`` are matches.  They are gathered
+    from the last event on, where each list extends the one before, and the
+    lists of a long segment are spread over all tasks before they are expanded.
     """
-    w = (Window.partitionBy(key, segment).orderBy("ts", "seq")
-         .rowsBetween(0, Window.unboundedFollowing))
-    lists = events.select(key, F.collect_list(F.struct("ts", "seq")).over(w).alias("_after"))
-    return _prefixes(lists, key, min_len)
+    w = (Window.partitionBy(key, segment).orderBy(F.desc("ts"), F.desc("seq"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    lists = events.select(key, "seq", F.collect_list(F.struct("ts", "seq")).over(w).alias("_after"))
+    return _prefixes(lists.repartition("seq").withColumn("_after", F.reverse("_after")), key, min_len)
 
 
 def _prefixes(lists: DataFrame, key: str, min_len: int) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered, windows
-from tidewater.sources.tables import load_table
+from tidewater.session import new_folder
+from tidewater.sources.tables import follow_table, load_table
+from tidewater.streaming import jobs
 
 ORDER = ["ts", "seq"]
 SESSION_GAP_S = 1800
@@ -130,9 +132,17 @@ def payments(orders: DataFrame) -> DataFrame:
     return orders.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull())
 
 
-def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    """Payments matched with provider receipts on transaction id."""
-    return reconcile(payments(order_events(spark, base)), load_table(spark, base, "receipts"))
+def payment_reconciliation(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Payments matched with provider receipts on transaction id, whichever comes first.
+
+    Both logs are read as streams to their present end.  ``folder`` holds the
+    pairs and what still waits for a partner; name that of a stopped run to
+    resume it.  :func:`reconcile` joins finished tables.
+    """
+    folder = folder or new_folder(spark, "reconciliation")
+    pairs = jobs.reconcile_stream(follow_table(spark, base, "order_events"), follow_table(spark, base, "receipts"))
+    jobs.to_parquet(pairs, f"{folder}/pairs", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
 
 
 PAYMENT_RECONCILIATION_SQL = """

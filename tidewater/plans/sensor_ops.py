@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.udfs import mean_of, top_two_native
 from tidewater.operators import ordered, windows
 from tidewater.operators.joins import as_of
-from tidewater.sources.tables import load_table
+from tidewater.session import new_folder
+from tidewater.sources.tables import follow_table, load_table
+from tidewater.streaming import jobs
 
 ORDER = ["ts", "seq"]
 
@@ -41,18 +43,16 @@ SELECT id, ts + 5000 AS alert_ts, count(*) AS trigger_count FROM sensor_readings
 """
 
 
-def processing_time_alerts(spark: SparkSession, base: str, limit: int = 20,
-                           delay_s: int = 5) -> DataFrame:
-    """Alerts ``delay_s`` of wall-clock time after a high reading is processed.
+def processing_time_alerts(spark: SparkSession, base: str, limit: int = 20, delay_s: int = 5) -> DataFrame:
+    """Alerts ``delay_s`` seconds of wall-clock time after a high reading is processed.
 
-    In a batch every row is processed at the query's start instant, so each
-    sensor with a high reading gets one alert; the streaming form in
-    :mod:`tidewater.streaming.jobs` sets real processing-time timers.
+    The readings are streamed to their present end, and the job ends once every
+    alert was due.
     """
-    high = readings(spark, base).where(F.col("vc") > limit)
-    alert = F.current_timestamp() + F.make_dt_interval(secs=F.lit(delay_s))
-    return (high.groupBy("id", alert.alias("alert_time"))
-            .agg(F.count(F.lit(1)).alias("trigger_count")))
+    folder = new_folder(spark, "processing-alerts")
+    due = jobs.processing_time_alerts_stream(follow_table(spark, base, "sensor_readings"), limit, delay_s * 1000)
+    jobs.run_until_quiet(due, f"{folder}/alerts", f"{folder}/checkpoint")
+    return spark.read.schema(due.schema).parquet(f"{folder}/alerts")
 
 
 def ingest_time_stamp(spark: SparkSession, base: str) -> DataFrame:

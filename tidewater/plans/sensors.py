@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.udfs import mean_of
 from tidewater.operators import ordered, windows
 from tidewater.operators.lateness import arrival_watermark, lateness_status
-from tidewater.sources.tables import load_table
+from tidewater.session import new_folder
+from tidewater.sources.tables import follow_table, load_table
+from tidewater.streaming import jobs
 
 KEY = ["id"]
 ARRIVAL = ["seq"]
@@ -160,7 +162,7 @@ def sensor_running_distinct(spark: SparkSession, base: str) -> DataFrame:
     """Distinct levels each sensor has reported so far, after every reading.
 
     Inside a (sensor, bucket) the set is a running ``collect_set``; the levels
-    first seen in earlier buckets come from a per-bucket summary.
+    that are new in each earlier bucket are carried over from bucket to bucket.
     """
     r = readings(spark, base)
     b = ordered.order_buckets(r, "seq")
@@ -168,20 +170,16 @@ def sensor_running_distinct(spark: SparkSession, base: str) -> DataFrame:
     if b.count <= 1:
         w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
         return r.select("seq", "id", F.array_sort(run.over(w)).alias("levels"))
-    d = r.withColumn(ordered.BUCKET, b.column)
-    w = Window.partitionBy("id", ordered.BUCKET).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    local = d.select("seq", "id", ordered.BUCKET, run.over(w).alias("_l"))
-    first_seen = (d.where(F.col("vc").isNotNull())
-                  .groupBy("id", "vc").agg(F.min(ordered.BUCKET).alias("_fb")))
-    buckets = d.select("id", ordered.BUCKET).distinct()
-    # Levels first seen before each bucket: a join on (id) restricted to
-    # earlier first-seen buckets, then a set per (id, bucket).
-    before = (buckets.join(first_seen, "id")
-              .where(F.col("_fb") < F.col(ordered.BUCKET))
-              .groupBy("id", ordered.BUCKET).agg(F.collect_set("vc").alias("_p")))
-    out = local.join(before, ["id", ordered.BUCKET], "left")
-    levels = F.array_sort(F.array_union(F.col("_l"), F.coalesce(F.col("_p"), F.array().cast("array<int>"))))
-    return out.select("seq", "id", levels.alias("levels"))
+    key = ["_id", ordered.BUCKET]
+    d = r.withColumns({"_id": F.struct("id"), ordered.BUCKET: b.column})
+    local = d.select("seq", "id", *key, run.over(
+        Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)).alias("_here"))
+    new = (d.groupBy("_id", "vc").agg(F.min(ordered.BUCKET).alias(ordered.BUCKET))
+           .groupBy(*key).agg(F.collect_set("vc").alias("_new")))
+    earlier = Window.partitionBy("_id").orderBy(ordered.BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = d.select(*key).distinct().join(new, key, "left").select(
+        *key, F.flatten(F.collect_list("_new").over(earlier)).alias("_before"))
+    return local.join(before, key).select("seq", "id", F.array_sort(F.array_union("_here", "_before")).alias("levels"))
 
 
 SENSOR_RUNNING_DISTINCT_SQL = """
@@ -305,9 +303,16 @@ WHERE vc > 10 AND prev_vc > 10
 """
 
 
-def restartable_record_count(spark: SparkSession, base: str) -> DataFrame:
-    """Number of readings read, every row included."""
-    return readings(spark, base).agg(F.count(F.lit(1)).alias("record_count"))
+def restartable_record_count(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Number of readings streamed in, every row included.
+
+    ``folder`` holds the count and how far the log was read; name that of a
+    stopped run to resume it.
+    """
+    folder = folder or new_folder(spark, "record-count")
+    count = jobs.record_count_stream(follow_table(spark, base, "sensor_readings"))
+    jobs.snapshot_to_parquet(count, f"{folder}/count", f"{folder}/checkpoint").awaitTermination()
+    return jobs.read_snapshot(spark, f"{folder}/count").select("record_count")
 
 
 RESTARTABLE_RECORD_COUNT_SQL = "SELECT count(*) AS record_count FROM sensor_readings"

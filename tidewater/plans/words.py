@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import word_lengths, words
-from tidewater.sources.tables import load_table
+from tidewater.session import new_folder
+from tidewater.sources.tables import follow_table, load_table
+from tidewater.streaming import jobs
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
@@ -35,30 +37,16 @@ SELECT word, count(*) AS word_count FROM (SELECT unnest(ws) AS word FROM {_WORDS
 """
 
 
-#: Message numbers of a word that are laid out in one array.
-NUMBERS = 1 << 20
+def recoverable_word_count(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """One ``word_count`` message per word occurrence, each exactly once.
 
-
-def running_word_messages(counts: DataFrame) -> DataFrame:
-    """The messages ``word_k`` for k = 1 .. n of every word seen n times.
-
-    After each occurrence a word's running count rises by one and one message
-    is written.  The set of messages depends only on the final counts, so it
-    is produced from them directly — identical whatever the restarts or the
-    order in which lines arrived.  The numbers of a frequent word are written
-    in ranges of ``NUMBERS``.
+    The lines are read as a stream to their present end.  ``folder`` holds the
+    messages and the running counts; name that of a stopped run to resume it.
     """
-    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("word_count"), F.lit(NUMBERS).cast("long")))
-    ranges = counts.select("word", "word_count", first.alias("_first"))
-    last = F.least(F.col("_first") + (NUMBERS - 1), "word_count")
-    out = ranges.select("word", F.explode(F.sequence("_first", last)).alias("running_count"))
-    return out.select("word", "running_count",
-                      F.concat(F.col("word"), F.lit("_"), F.col("running_count").cast("string")).alias("message"))
-
-
-def recoverable_word_count(spark: SparkSession, base: str) -> DataFrame:
-    """One ``word_count`` message per word occurrence, each exactly once."""
-    return running_word_messages(word_count(spark, base))
+    folder = folder or new_folder(spark, "word-messages")
+    messages = jobs.word_messages_stream(follow_table(spark, base, "text_lines"))
+    jobs.to_parquet(messages, f"{folder}/messages", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.schema(messages.schema).parquet(f"{folder}/messages")
 
 
 RECOVERABLE_WORD_COUNT_SQL = f"""
@@ -94,31 +82,25 @@ FROM {_WORDS_SQL} t WHERE contains(line, 'zs') OR len(ws) = 0
 """
 
 
-def _processing_words(spark: SparkSession, base: str) -> DataFrame:
-    return lines(spark, base).select(F.current_timestamp().alias("proc_time"),
-                                     F.explode(words(F.col("line"))).alias("word"))
-
-
-def _windowed_counts(df: DataFrame, window: F.Column) -> DataFrame:
-    return (df.groupBy(window.alias("w"), "word").agg(F.count(F.lit(1)).alias("word_count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "word", "word_count"))
+def _counts_by_clock(spark: SparkSession, base: str, kind: str, **sizes: str) -> DataFrame:
+    """Stream the lines to their present end, and return the words of every window of the wall clock."""
+    folder = new_folder(spark, "word-windows")
+    counts = jobs.proctime_word_counts_stream(follow_table(spark, base, "text_lines"), kind, **sizes)
+    jobs.snapshot_to_parquet(counts, f"{folder}/counts", f"{folder}/checkpoint").awaitTermination()
+    return jobs.read_snapshot(spark, f"{folder}/counts")
 
 
 def proctime_tumbling_word_count(spark: SparkSession, base: str, size: str = "5 seconds") -> DataFrame:
     """Word counts per five-second window of the wall clock at which lines are processed."""
-    d = _processing_words(spark, base)
-    return _windowed_counts(d, F.window("proc_time", size))
+    return _counts_by_clock(spark, base, "tumbling", size=size)
 
 
 def proctime_sliding_word_count(spark: SparkSession, base: str, size: str = "5 seconds",
                                 slide: str = "2 seconds") -> DataFrame:
     """Word counts per five-second processing-time window starting every two seconds."""
-    d = _processing_words(spark, base)
-    return _windowed_counts(d, F.window("proc_time", size, slide))
+    return _counts_by_clock(spark, base, "sliding", size=size, slide=slide)
 
 
 def proctime_session_word_count(spark: SparkSession, base: str, gap: str = "3 seconds") -> DataFrame:
     """Word counts per processing-time session closed after three seconds without a line."""
-    d = _processing_words(spark, base)
-    return _windowed_counts(d, F.session_window("proc_time", gap))
+    return _counts_by_clock(spark, base, "session", gap=gap)

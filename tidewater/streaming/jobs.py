@@ -14,10 +14,11 @@ when the stream's watermark never drops rows the batch keeps (see the
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -46,17 +47,18 @@ def to_parquet(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
     return w.start()
 
 
-def snapshot_to_parquet(df: DataFrame, path: str, checkpoint: str, keys: list[str],
+def snapshot_to_parquet(df: DataFrame, path: str, checkpoint: str, keys: list[str] | None = None,
                         available_now: bool = True):
     """Keep the latest row per key of an updating result as a Parquet table.
 
     Each micro-batch's updates replace the matching keys of the version before
     it; the table is rewritten under a folder named by the batch id, so a
     replayed batch rewrites its own folder and the newest complete one is the table.
+    Without ``keys`` every micro-batch brings the whole result.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _latest_version(spark, path, before=batch_id)
+        prev = _latest_version(spark, path, before=batch_id) if keys else None
         batch = current = batch.persist()
         if prev is not None:
             old = spark.read.parquet(prev)
@@ -64,8 +66,8 @@ def snapshot_to_parquet(df: DataFrame, path: str, checkpoint: str, keys: list[st
         current.write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
         batch.unpersist()
 
-    w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(each))
+    w = (df.writeStream.outputMode("update" if keys else "complete")
+         .option("checkpointLocation", checkpoint).foreachBatch(each))
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
@@ -269,17 +271,30 @@ def reconcile_stream(payments: DataFrame, receipts: DataFrame, bound: str | None
 # Keyed state
 # ---------------------------------------------------------------------------
 
-WORD_MESSAGE_SCHEMA = "word string, running_count long, message string"
+#: Message numbers of a word that are laid out in one array.
+NUMBERS = 1 << 20
+
+
+def _count_each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        counts = frame["word"].value_counts()
+        yield pd.DataFrame({"word": counts.index.astype(object), "n": counts.to_numpy()})
 
 
-def _word_messages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (word,) = key
+def _number_words(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     seen = state.get[0] if state.exists else 0
-    n = sum(len(b) for b in batches)
-    ks = list(range(seen + 1, seen + n + 1))
-    state.update((seen + n,))
-    yield pd.DataFrame({"word": [word] * n, "running_count": ks,
-                        "message": [f"{word}_{k}" for k in ks]})
+    total = seen + sum(int(b["n"].sum()) for b in batches)
+    state.update((total,))
+    yield pd.DataFrame({"word": [key[0]], "first": [seen + 1], "last": [total]})
+
+
+def numbered_messages(ranges: DataFrame) -> DataFrame:
+    """The messages ``word_k`` for k from ``first`` to ``last`` of every row, in arrays of ``NUMBERS`` at most."""
+    begin = F.explode(F.sequence("first", "last", F.lit(NUMBERS).cast("long"))).alias("_begin")
+    end = F.least(F.col("_begin") + (NUMBERS - 1), "last")
+    return (ranges.select("word", "last", begin)
+            .select("word", F.explode(F.sequence("_begin", end)).alias("running_count"))
+            .withColumn("message", F.concat_ws("_", "word", "running_count")))
 
 
 def word_messages_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -287,11 +302,13 @@ def word_messages_stream(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     The running count per word is keyed state in the checkpoint, so after a
     restart numbering continues where it stopped; with an exactly-once sink
-    every message is written once.
+    every message is written once.  Words are counted before the shuffle and
+    numbered as ranges, so no task gathers the occurrences of a frequent word.
     """
-    occ = lines.select(F.explode(words(F.col(line_col))).alias("word"))
-    return occ.groupBy("word").applyInPandasWithState(
-        _word_messages, WORD_MESSAGE_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout)
+    counts = (lines.select(F.explode(words(F.col(line_col))).alias("word"))
+              .mapInPandas(_count_each, "word string, n long"))
+    return numbered_messages(counts.groupBy("word").applyInPandasWithState(
+        _number_words, "word string, first long, last long", "count long", "append", GroupStateTimeout.NoTimeout))
 
 
 def word_messages_to_topic(lines: DataFrame, bootstrap: str, topic: str, checkpoint: str,
@@ -312,30 +329,44 @@ ALERT_SCHEMA = "id string, alert_time timestamp, trigger_count long"
 
 
 def processing_time_alerts_stream(readings: DataFrame, limit: int = 20, delay_ms: int = 5000) -> DataFrame:
-    """Alert ``delay_ms`` of wall-clock time after a sensor's first pending high reading.
+    """Alert ``delay_ms`` of wall-clock time after each reading above ``limit`` is processed.
 
-    A reading above ``limit`` arms a processing-time timeout for its sensor
-    if none is pending; when the timeout fires, one alert is emitted with the
-    number of high readings it covered.
+    High readings of a sensor that are processed in one micro-batch share an
+    alert, which counts them; those of later ones get their own, also while
+    earlier alerts are pending.  ``alert_time`` is when the alert was due.
     """
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (sid,) = key
-        if state.hasTimedOut:
-            count = state.get[0]
+        now = state.getCurrentProcessingTimeMs()
+        pending = list(zip(*state.get)) if state.exists else []
+        new = sum(len(b) for b in batches)
+        pending += [(now + delay_ms, new)] if new else []
+        waiting = [(due, n) for due, n in pending if due > now]
+        fired = [(due, n) for due, n in pending if due <= now]
+        if waiting:
+            state.update(tuple([int(x) for x in part] for part in zip(*waiting)))
+            state.setTimeoutDuration(int(waiting[0][0] - now))
+        elif state.exists:
             state.remove()
-            yield pd.DataFrame({"id": [sid], "alert_time": [pd.Timestamp.now(tz="UTC").tz_localize(None)],
-                                "trigger_count": [count]})
-            return
-        n = sum(len(b) for b in batches)
-        if n:
-            pending = state.get[0] if state.exists else 0
-            if not state.exists:
-                state.setTimeoutDuration(delay_ms)
-            state.update((pending + n,))
+        if fired:
+            yield pd.DataFrame({"id": [key[0]] * len(fired),
+                                "alert_time": pd.to_datetime([due for due, _ in fired], unit="ms"),
+                                "trigger_count": [n for _, n in fired]})
 
     high = readings.where(F.col("vc") > limit).select("id")
     return high.groupBy("id").applyInPandasWithState(
-        fn, ALERT_SCHEMA, "count long", "append", GroupStateTimeout.ProcessingTimeTimeout)
+        fn, ALERT_SCHEMA, "due array<long>, counts array<long>", "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def run_until_quiet(df: DataFrame, path: str, checkpoint: str, every: str = "1 second") -> None:
+    """Write a stream with wall-clock timers to Parquet files until its input is read and no timer is pending."""
+    query = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+             .trigger(processingTime=every).start())
+    while query.isActive:
+        last = query.lastProgress
+        if last and not last["numInputRows"] and not any(s["numRowsTotal"] for s in last["stateOperators"]):
+            query.stop()
+        time.sleep(0.2)
+    query.awaitTermination()
 
 
 # ---------------------------------------------------------------------------
@@ -389,16 +420,27 @@ def late_rows_stream(readings: DataFrame, size_ms: int = 5000, delay: str = "3 s
 # ---------------------------------------------------------------------------
 
 
+def _clock(column: str) -> Column:
+    """Microseconds of the wall clock when a batch of rows is processed."""
+    @F.pandas_udf("long")
+    def now(rows: pd.Series) -> pd.Series:
+        return pd.Series(time.time_ns() // 1000, index=rows.index)
+
+    return now.asNondeterministic()(column)
+
+
 def proctime_word_counts_stream(lines: DataFrame, kind: str = "tumbling", size: str = "5 seconds",
                                 slide: str = "2 seconds", gap: str = "3 seconds") -> DataFrame:
-    """Word counts per window of the wall clock at which each micro-batch is processed.
+    """Word counts per window of the wall clock at which each line is processed.
 
     ``kind`` is ``'tumbling'``, ``'sliding'`` or ``'session'``.  The
-    processing time is watermarked with no delay, so a window is final and
-    emitted in append mode once the clock has moved past it.
+    processing time is watermarked with no delay, so in append mode a window is
+    emitted once, when the clock has moved past it; complete mode also gives
+    the windows that are still open.
     """
-    t = (lines.select(F.current_timestamp().alias("proc_time"), F.explode(words(F.col("line"))).alias("word"))
-         .withWatermark("proc_time", "0 seconds"))
+    t = (lines.select(F.timestamp_micros(_clock("line")).alias("proc_time"), "line")
+         .withWatermark("proc_time", "0 seconds")
+         .select("proc_time", F.explode(words(F.col("line"))).alias("word")))
     if kind == "tumbling":
         w = F.window("proc_time", size)
     elif kind == "sliding":
