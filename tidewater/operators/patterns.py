@@ -20,6 +20,11 @@ last event time.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +64,68 @@ def strict_sequence(df: DataFrame, key: str, order: list[str], bucketing: ordere
     return nb.where(cond).select(*match_row(key, F.array(*events)))
 
 
+@dataclass(frozen=True)
+class Stage:
+    """A stage of :func:`sequences`: ``least`` to ``most`` events in a row for which ``when`` holds.
+
+    The first of them comes directly after the stage before or, with ``skip``,
+    is the first such event after it.  A stage with ``least`` 0 may be left out.
+    """
+
+    when: Column
+    least: int = 1
+    most: int = 1
+    skip: bool = False
+
+
+def sequences(df: DataFrame, keys: list[str], order: list[str], bucketing: ordered.Bucketing,
+              stages: list[Stage], fields: tuple[str, ...] = (), within: int | None = None) -> DataFrame:
+    """Every way in which events of a key pass all stages, as ``events``: structs of ``order`` and ``fields``.
+
+    With ``within``, the last event is less than that after the first in the
+    first ``order`` column.  Matches may overlap.  Stages without ``skip``
+    between them are decided together from a row's neighbours, so a pattern
+    takes one ordered scan, and two more for every ``skip``.
+    """
+    if any(s.skip and not s.least for s in stages):
+        raise ValueError("a stage with skip needs at least one event")
+    blocks: list[list[int]] = [[]]
+    for number, stage in enumerate(stages):
+        if stage.skip and number:
+            blocks.append([])
+        blocks[-1].append(number)
+    shown = list(dict.fromkeys([*order, *fields]))
+    rows = df.select(*dict.fromkeys([*keys, *shown]),
+                     F.array(*(F.coalesce(s.when, F.lit(False)) for s in stages)).alias("_is"))
+    later: list[str] = []
+    for block in reversed(blocks):
+        longest = sum(stages[i].most for i in block)
+        near = ordered.with_neighbors(rows, keys, order, bucketing, [*shown, "_is", *later], forward=longest - 1)
+        here = [F.struct(*shown, "_is", *later), *(F.col(f"next{i}") for i in range(1, longest))]
+        found = []
+        for counts in product(*(range(stages[i].least, stages[i].most + 1) for i in block)):
+            kinds = [i for i, n in zip(block, counts) for _ in range(n)]
+            if kinds:
+                fits = reduce(and_, (F.coalesce(e["_is"][i], F.lit(False)) for e, i in zip(here, kinds)))
+                events = F.array(*(F.struct(*(e[c].alias(c) for c in shown)) for e, _ in zip(here, kinds)))
+                rest = here[len(kinds) - 1]["_later"]["_found"] if later else None
+                found.append(F.when(fits, F.array(events) if rest is None else _joined(events, rest)))
+        rows = near.select(*rows.columns, F.array_distinct(F.flatten(F.array_compact(F.array(*found)))).alias("_found"))
+        if block is not blocks[0]:
+            rows = ordered.next_matching(rows.drop(*later), keys, order, bucketing, F.col("_is")[block[0]],
+                                         ["_found"], "_later").drop("_found")
+            later = ["_later"]
+    matches = rows.select(*keys, F.explode("_found").alias("events"))
+    if within is None:
+        return matches
+    return matches.where(F.element_at("events", -1)[order[0]] - F.col("events")[0][order[0]] < within)
+
+
+def _joined(events: Column, rest: Column) -> Column:
+    """``events`` in front of each of the lists in ``rest``."""
+    return F.transform(rest, lambda r: F.concat(events, r))
+
+
 def band_pairs(left: DataFrame, right: DataFrame, key: str, span: int,
                strict: bool = True) -> DataFrame:
     """All (l, r) of a key with r after l in (ts, seq) order and r.ts - l.ts < span.

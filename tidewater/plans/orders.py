@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators import ordered, windows
+from tidewater.operators import ordered, patterns, windows
 from tidewater.session import new_folder
 from tidewater.sources.tables import follow_table, load_table
 from tidewater.streaming import jobs
@@ -188,15 +188,11 @@ def order_payment_latency(spark: SparkSession, base: str, within_s: int = PAY_WI
     A payment is matched as in :func:`order_timeout_reports`: a create whose
     very next event of the order is a pay less than ``within_s`` later.
     """
-    ev = order_events(spark, base).select("seq", "order_id", "event_type", "ts")
-    b = ordered.single_bucket()
-    nb = ordered.with_neighbors(ev, ["order_id"], ORDER, b, ["event_type"], forward=1)
-    nxt = F.col("next1")
-    paid = ((F.col("event_type") == "create") & (nxt["event_type"] == "pay")
-            & (nxt["ts"] - F.col("ts") < within_s))
-    return nb.where(paid).select("order_id", F.col("seq").alias("create_seq"), nxt["seq"].alias("pay_seq"),
-                                 F.timestamp_seconds("ts").alias("create_ts"),
-                                 (nxt["ts"] - F.col("ts")).alias("latency_s"))
+    paid = patterns.sequences(order_events(spark, base), ["order_id"], ORDER, ordered.single_bucket(), [
+        patterns.Stage(F.col("event_type") == "create"), patterns.Stage(F.col("event_type") == "pay")], within=within_s)
+    create, pay = F.col("events")[0], F.col("events")[1]
+    return paid.select("order_id", create["seq"].alias("create_seq"), pay["seq"].alias("pay_seq"),
+                       F.timestamp_seconds(create["ts"]).alias("create_ts"), (pay["ts"] - create["ts"]).alias("latency_s"))
 
 
 ORDER_PAYMENT_LATENCY_SQL = """

@@ -292,3 +292,31 @@ SELECT seq AS match_start, 'spike' AS stage, seq, ts, vc FROM {_NB} WHERE vc >=
 UNION ALL
 SELECT seq AS match_start, 'low' AS stage, s1 AS seq, t1 AS ts, v1 AS vc FROM {_NB}
 WHERE vc >= 100 AND v1 >= 0 AND v1 < 20"""
+
+
+def spikes_before_fault(spark: SparkSession, base: str, within_ms: int = 60_000) -> DataFrame:
+    """Two or three adjacent spikes and the sensor's first fault after them, all less than ``within_ms`` apart.
+
+    Shows which faults a sensor announces, so that it can be serviced in time.
+    """
+    r, b = _readings(spark, base)
+    found = patterns.sequences(r, ["id"], ORDER, b, [
+        patterns.Stage(is_spike(F.col("vc")), least=2, most=3), patterns.Stage(F.col("vc") == -1, skip=True)],
+        within=within_ms)
+    return found.select(*patterns.match_row("id", F.col("events")))
+
+
+SPIKES_BEFORE_FAULT_SQL = """
+WITH f AS (
+  SELECT *, min(CASE WHEN vc = -1 THEN {'ts': ts, 'seq': seq} END) OVER (
+           PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS fault
+  FROM sensor_readings),
+n AS (SELECT *, lead(vc) OVER w AS vc2, lead(seq) OVER w AS seq2, lead(fault) OVER w AS fault2,
+             lead(vc, 2) OVER w AS vc3, lead(seq, 2) OVER w AS seq3, lead(fault, 2) OVER w AS fault3
+      FROM f WINDOW w AS (PARTITION BY id ORDER BY ts, seq))
+SELECT id, [seq, seq2, fault2.seq] AS match_seqs, ts AS first_ts, fault2.ts AS last_ts
+FROM n WHERE vc >= 100 AND vc2 >= 100 AND fault2.ts - ts < 60000
+UNION ALL
+SELECT id, [seq, seq2, seq3, fault3.seq], ts, fault3.ts
+FROM n WHERE vc >= 100 AND vc2 >= 100 AND vc3 >= 100 AND fault3.ts - ts < 60000
+"""
