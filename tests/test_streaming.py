@@ -146,16 +146,19 @@ def test_late_rows_go_to_the_side_output(spark, tmp_path):
     assert got == [(100, "s1", 5000), (101, "s2", 5000)]
 
 
-def test_allowed_lateness_stream_updates(spark, tmp_path):
+def test_windows_report_at_the_watermark_and_for_each_late_reading(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
-    rows = [(i, "s1", 1000 * i, 1) for i in range(12)]
-    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(src)
-    q = jobs.snapshot_to_parquet(
-        jobs.window_sums_allowed_lateness_stream(stream_table(spark, src, "sensor_readings")),
-        out, ck, ["id", "window_start"])
-    _run_all(q)
-    snap = {int(r.window_start.timestamp()): r.reading_count for r in jobs.read_snapshot(spark, out).collect()}
-    assert snap == {0: 5, 5: 5, 10: 2}
+    # Made-up readings, one micro-batch each; after them the watermark stands at 6, 17 and 18 seconds.
+    for rows in ([(i, "s1", 1000 * i, 1) for i in range(10)],
+                 [(10, "s1", 4500, 7), (11, "s1", 4600, None), (12, "s2", 3000, None), (13, "s1", 20_000, 5)],
+                 [(14, "s1", 4700, 9), (15, "s1", 21_000, 5)]):
+        rows = [(seq, id, 1_000_000 + ts, vc) for seq, id, ts, vc in rows]
+        spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.mode("append").parquet(src)
+        stream = jobs.window_sums_allowed_lateness_stream(stream_table(spark, src, "sensor_readings"))
+        _run_all(jobs.to_parquet(stream, out, ck))
+    got = sorted((r.id, int(r.window_start.timestamp()) - 1000, r.reading_count, r.vc_sum, r.late_count)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [("s1", 0, 5, 5, 0), ("s1", 0, 6, 12, 1), ("s1", 0, 7, 12, 2), ("s1", 5, 5, 5, 0), ("s2", 0, 1, None, 1)]
 
 
 def test_hot_items_ranked_per_micro_batch(spark, tables, tmp_path):

@@ -374,19 +374,58 @@ def run_until_quiet(df: DataFrame, path: str, checkpoint: str, every: str = "1 s
 # ---------------------------------------------------------------------------
 
 
-def window_sums_allowed_lateness_stream(readings: DataFrame, size: str = "5 seconds",
-                                        delay_s: int = 3, lateness_s: int = 2) -> DataFrame:
-    """Window totals that keep accepting late rows ``lateness_s`` past the watermark.
+WINDOW_RESULT = ("id string, window_start timestamp, window_end timestamp, vc_sum long, reading_count long, "
+                 "late_count long")
 
-    Run in update mode: a window's total is emitted as soon as it has rows and
-    re-emitted for every micro-batch that changes it, until the watermark
-    (delay plus lateness) passes its end; later rows are dropped.
+
+def window_sums_allowed_lateness_stream(readings: DataFrame, size_ms: int = 5000, delay_ms: int = 3000,
+                                        lateness_ms: int = 2000) -> DataFrame:
+    """Window totals that come when the watermark passes the window's end, and again for every late reading.
+
+    A window stays open for late readings until the watermark is ``lateness_ms``
+    past its end; each gives a further row, with all readings so far.  The row
+    with the largest ``reading_count`` is a window's last word.
+
+    Spark drops rows older than its own watermark, which therefore stays behind
+    by as much as a reading of an open window can be late.
     """
-    r = with_event_time(readings, "ts", "ms", f"{delay_s + lateness_s} seconds")
-    agg = (r.groupBy("id", F.window("event_time", size).alias("w"))
-           .agg(F.sum(F.col("vc").cast("long")).alias("vc_sum"), F.count(F.lit(1)).alias("reading_count")))
-    return agg.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "vc_sum", "reading_count")
+    behind = size_ms + lateness_ms
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        start, watermark = int(key[1]), state.getCurrentWatermarkMs() + behind
+        end = start + size_ms
+        closed, over = watermark >= end, watermark >= end + lateness_ms
+        total, known, count, late, told = state.get if state.exists else (0, 0, 0, 0, False)
+
+        def results(total: pd.Series, known: pd.Series, count: pd.Series, late: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame({"id": key[0], "window_start": pd.Timestamp(start, unit="ms"),
+                                 "window_end": pd.Timestamp(end, unit="ms"),
+                                 "vc_sum": total.astype("Int64").where(known > 0),
+                                 "reading_count": count, "late_count": late})
+
+        if closed and count and not told:
+            yield results(*(pd.Series([x]) for x in (total, known, count, late)))
+        for batch in batches:
+            if over or batch.empty:
+                continue
+            batch = batch.sort_values("seq", ignore_index=True)
+            number = pd.Series(range(1, len(batch) + 1))
+            totals, values = total + batch["vc"].fillna(0).cumsum(), known + batch["vc"].notna().cumsum()
+            if closed:
+                yield results(totals, values, count + number, late + number)
+                late += len(batch)
+            total, known, count = int(totals.iloc[-1]), int(values.iloc[-1]), count + len(batch)
+        if not over:
+            state.update((total, known, count, late, closed))
+            state.setTimeoutTimestamp(end + (lateness_ms if closed else 0) - behind - 1)
+        elif state.exists:
+            state.remove()
+
+    rows = with_event_time(readings, "ts", "ms", f"{delay_ms + behind} milliseconds")
+    start = F.col("ts") - F.pmod("ts", F.lit(size_ms))
+    return (rows.select("seq", "id", "vc", "event_time", start.alias("start")).groupBy("id", "start")
+            .applyInPandasWithState(fn, WINDOW_RESULT, "total long, known long, count long, late long, told boolean",
+                                    "append", GroupStateTimeout.EventTimeTimeout))
 
 
 LATE_SCHEMA = "seq long, id string, ts long, vc int, window_end timestamp"
