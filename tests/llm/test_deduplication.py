@@ -101,11 +101,32 @@ def test_fuzzy_lines_keep_one_occurrence(spark):
     assert lines.repeated_lines(frame(spark, [])).collect() == []
 
 
-def test_line_fingerprints_match_a_bitwise_count(spark, monkeypatch):
-    rows = [(1, ["a"]), (2, ["a", "b"]), (3, list("abcdefg") * 9), (4, [f"w{i}" for i in range(9000)])]
-    df = spark.createDataFrame(rows, "k long, words array<string>")
-    got = {r.k: r.print % (1 << 64) for r in lines.fingerprints(df).collect()}
-    hashes = {r.k: [h % (1 << 64) for h in r.h] for r in df.select(
-        "k", F.transform("words", lambda w: F.xxhash64(w)).alias("h")).collect()}
-    assert got == {k: sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in h) > len(h))
-                   for k, h in hashes.items()}
+def test_every_line_with_few_edited_words_is_found(spark):
+    rnd = random.Random(3)
+    common, texts = [f"c{i}" for i in range(12)], []
+    for n in [4, 5, 6, 9, 10, 14, 15, 20, 24, 27, 30] * 6:
+        line = [rnd.choice(common) if rnd.random() < 0.4 else f"w{rnd.randrange(5000)}" for _ in range(n)]
+        texts.append(line)
+        for edits in {1, n // 5, n // 5 + 1}:
+            other = list(line)
+            for at in rnd.sample(range(n), edits):
+                other[at:at + 1] = rnd.choice([[], ["new"], [other[at], "new"]]) if at < len(other) else ["new"]
+            texts.append(other)
+    texts += [["a"] * 10, ["a"] * 12, ["a", "b"] * 5, ["a", "b"] * 4 + ["c", "b"]]
+
+    def edited(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    root = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        longer = max(len(texts[i]), len(texts[j]))
+        if abs(len(texts[i]) - len(texts[j])) * 5 <= longer and edited(texts[i], texts[j]) * 5 <= longer:
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.n_repeated for r in lines.repeated_lines(frame(spark, map(" ".join, texts))).collect()}
+    assert got == {i: int(r != i) for i, r in enumerate(root)}
