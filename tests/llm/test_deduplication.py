@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidewater.llm import lines, simhash
+from tidewater.llm import lines, queries, simhash
 from tidewater.operators.components import components
 from tidewater.llm.exact import DigestIndex, mark_copies
 
@@ -46,6 +46,17 @@ def test_exact_copies_and_a_second_batch(spark, tmp_path):
     assert mark_copies(frame(spark, []), index, "three").count() == 0
 
 
+def test_exact_copies_meet_a_filled_index(spark, tmp_path, monkeypatch):
+    known, add = [], DigestIndex.add
+    monkeypatch.setattr(DigestIndex, "add", lambda self, *args: known.append(self.entries().count()) or add(self, *args))
+    rows = [(1, "a"), (2, "b"), (3, "c"), (4, "a"), (5, "d"), (6, "a"), (None, "d"), (None, "e")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in queries.exact_copies(spark, str(tmp_path)).collect()}
+    assert got == {(1, 6, 3, False), (2, 2, 1, True), (3, 3, 1, True), (4, 6, 3, False), (5, 5, 2, True), (6, 6, 3, True),
+                   (None, 5, 2, False), (None, None, 1, True)}
+    assert len(known) == 2 and known[1] > 0
+
+
 def test_fingerprints_match_a_bitwise_count(spark):
     texts = ["The quick\tbrown  fox", "one two", "", None, "É É é x y z", "w " * 70_000 + "end"]
 

@@ -60,8 +60,25 @@ def mark_copies(docs: DataFrame, index: DigestIndex, batch: str, text: str = "te
     text and id can't be told apart and share one answer; with only null ids in a
     group, all its rows stay.
     """
-    entries = index.add(docs, batch, text, id).select(
-        F.col("digest").alias("text_sha256"), "keep_id", F.col("copies").alias("group_size"))
+    return _marked(docs, index.add(docs, batch, text, id), text, id)
+
+
+def mark_copies_by_halves(docs: DataFrame, index: DigestIndex, text: str = "text", id: str = "doc_id") -> DataFrame:
+    """Like :func:`mark_copies` for a new index, which gets the larger half of the ids first.
+
+    The second half only adds texts that the first lacks, so the largest id of all
+    equal texts stays. ``group_size`` counts the copies in both halves.
+    """
+    middle = docs.agg(F.percentile_approx(id, 0.5)).first()[0]
+    is_high = F.coalesce(F.col(id) >= F.lit(middle), F.lit(False))
+    index.add(docs.filter(is_high), "high", text, id)
+    index.add(docs.filter(~is_high), "low", text, id)
+    copies = docs.groupBy(digest(F.col(text)).alias("digest")).agg(F.count("*").alias("copies"))
+    return _marked(docs, index.entries().drop("copies").join(copies, "digest"), text, id)
+
+
+def _marked(docs: DataFrame, entries: DataFrame, text: str, id: str) -> DataFrame:
+    entries = entries.select(F.col("digest").alias("text_sha256"), "keep_id", F.col("copies").alias("group_size"))
     rows = docs.select(F.col(id), digest(F.col(text)).alias("text_sha256"))
     return look_up(rows, entries, "text_sha256", "group_size").withColumn(
         "kept", F.col("group_size").isNotNull() & F.col("keep_id").eqNullSafe(F.col(id)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.common import id_text, read_table
 from tidewater.llm.contamination import is_contaminated, repeated_passages
-from tidewater.llm.exact import DigestIndex, mark_copies
+from tidewater.llm.exact import DigestIndex, mark_copies_by_halves
 from tidewater.llm.language import identify, learn_languages
 from tidewater.llm.licences import scan_licences
 from tidewater.llm.lines import repeated_lines
@@ -34,7 +34,7 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Which of the documents with equal texts stays, by way of a new digest index."""
     index = DigestIndex(spark, new_folder(spark, "digests"))
-    return mark_copies(read_table(spark, base, "documents"), index, "documents").select(
+    return mark_copies_by_halves(read_table(spark, base, "documents"), index).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
