@@ -25,10 +25,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies; those without an id stay."""
-    groups = near_groups(docs, width=3, budget=3)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near copies: that with the smallest id, or any if none has an id.
+
+    Id and text tell documents apart, so ids may repeat; of rows that share both, one stays.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("of")))
+    groups = near_groups(keyed, id="_key", width=3, budget=3)
+    copies = groups.filter(F.col("_key") != F.col("component_id")).select("_key").distinct()
+    return keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

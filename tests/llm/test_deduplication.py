@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import lines, queries, simhash
 from tidewater.operators.components import components
 from tidewater.llm.exact import DigestIndex, mark_copies
@@ -57,6 +58,13 @@ def test_exact_copies_meet_a_filled_index(spark, tmp_path, monkeypatch):
     assert len(known) == 2 and known[1] > 0
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(400)) for x in "abc")
+    rows = [(1, one), (1, one), (2, one + " more"), (2, two), (None, one), (None, three), (None, three + " more")]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "c"), (1, "a"), (2, "b")]
+
+
 def test_fingerprints_match_a_bitwise_count(spark):
     texts = ["The quick\tbrown  fox", "one two", "", None, "É É é x y z", "w " * 70_000 + "end"]
 
