@@ -1,4 +1,4 @@
-"""Ready-made jobs over the corpus tables ``documents``, ``labels`` and ``benchmark``.
+"""Ready-made jobs over the corpus tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each takes a Spark session and the folder of the Parquet tables, and applies one
 operator to a whole table.
@@ -6,9 +6,12 @@ operator to a whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.byte_pairs import decoder, encoder
 from tidewater.llm.common import id_text, read_table
 from tidewater.llm.contamination import is_contaminated, repeated_passages
 from tidewater.llm.exact import DigestIndex, mark_copies_by_halves
@@ -19,6 +22,7 @@ from tidewater.llm.mixing import mix, repetition_rates
 from tidewater.llm.packing import pack
 from tidewater.llm.quality import learn_quality, quality_score
 from tidewater.llm.simhash import near_groups
+from tidewater.llm.whitening import steps, whiten
 from tidewater.session import new_folder
 
 
@@ -84,3 +88,24 @@ def document_language(spark: SparkSession, base: str) -> DataFrame:
     model = learn_languages(docs.filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), model).alias("found")).select(
         "doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each."""
+    vectors = read_table(spark, base, "embeddings").select("vec_id", steps(F.col("embedding")).alias("vector"))
+    return whiten(vectors, id="vec_id", components=32).select(
+        F.col("id").alias("vec_id"), "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error")
+
+
+def token_ids(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens every document has, with digests of their ids and of the text that these decode to.
+
+    ``vocabulary`` is a byte-level tokenizer file; without one, ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, decode = encoder(spark, path), decoder(spark, path)
+    encoded = read_table(spark, base, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
