@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from array import array
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,8 @@ from tokenizers import pre_tokenizers
 
 #: How a text is cut into the words that are encoded one by one.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters of new words that are encoded together, and encoded words that a task remembers.
-MOST_CHARACTERS, MOST_WORDS = 4_000_000, 400_000
+#: Characters of text whose new words are encoded together, and encoded words that a task remembers.
+MOST_CHARACTERS, MOST_WORDS = 3_000_000, 400_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -40,60 +40,76 @@ class BytePairs:
         self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in added}
         self.bytes_of |= {t["id"]: t["content"].encode() for t in added}
-        self.first = [vocabulary[c] for c, _ in sorted(letters.items(), key=lambda pair: pair[1])]
+        self.first = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda pair: pair[1])], np.int32)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"]]
-        self.merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        self.rank = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
-        made = {whole: rank for rank, (_, _, whole) in enumerate(self.merges)}
-        if any(made.get(part, -1) >= rank for rank, (a, b, _) in enumerate(self.merges) for part in (a, b)):
+        self.merges = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], np.int64)
+        keys = self._key(self.merges[:, 0], self.merges[:, 1])
+        self.rank_of = np.argsort(keys)
+        self.keys = keys[self.rank_of]
+        made = dict(zip(self.merges[:, 2].tolist(), range(len(pairs))))
+        if any(made.get(part, -1) >= rank for rank, parts in enumerate(self.merges[:, :2].tolist()) for part in parts):
             raise ValueError(f"{path} merges a token before the merge that makes it")
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word.
-
-        All words lie one after another in one list. An index holds for every pair
+    @staticmethod
+    def _key(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        return (one.astype(np.int64) << 32) | two.astype(np.int64) & 0xFFFFFFFF
+
+    def _index(self, one: np.ndarray, two: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The places ``at`` by the rank of the pair that stands there; pairs that never merge are left out."""
+        keys = self._key(one, two)
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        can = self.keys[found] == keys
+        ranks, at = self.rank_of[found[can]], at[can]
+        by_rank = np.argsort(ranks, kind="stable")
+        ranks, at = ranks[by_rank], at[by_rank]
+        starts = np.flatnonzero(np.r_[True, ranks[1:] != ranks[:-1]]) if len(ranks) else []
+        return zip(ranks[starts].tolist(), np.split(at, starts[1:])) if len(ranks) else iter(())
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word, as the bytes of an int32 array.
+
+        All words lie one after another in one array. An index holds for every pair
         that can be merged the places where it stands. The pairs are merged by
-        ascending rank, each at all its places at once, from left to right, and the
-        pairs that this makes with the neighbours enter the index.
+        ascending rank, each at all its places at once, and the pairs that this makes
+        with the neighbours enter the index.
         """
-        ids: list[int] = [-1]
-        for word in words:
-            ids += [self.first[b] for b in word]
-            ids.append(-1)
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        places: dict[int, list[int]] = {}
-        for at, pair in enumerate(zip(ids, ids[1:])):
-            rank = self.rank.get(pair)
-            if rank is not None:
-                places.setdefault(rank, []).append(at)
+        letters = np.frombuffer(b"\0".join([b"", *words, b""]), np.uint8)
+        ids = self.first[letters].astype(np.int32)
+        edges = np.cumsum([0, *(len(w) + 1 for w in words)])
+        ids[edges] = -1
+        before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
+        places: dict[int, list[np.ndarray]] = {rank: [at] for rank, at in self._index(ids[:-1], ids[1:], before[1:])}
         active = sorted(places)
         while active:
-            now = heappop(active)
-            one, two, whole = self.merges[now]
-            for at in sorted(places.pop(now)):
-                gone = after[at]
-                if ids[at] != one or ids[gone] != two:
-                    continue
-                ids[at], ids[gone] = whole, -2
-                last, next_ = before[at], after[gone]
-                after[at], before[next_] = next_, at
-                for start, pair in ((last, (ids[last], whole)), (at, (whole, ids[next_]))):
-                    rank = self.rank.get(pair)
-                    if rank is None:
-                        continue
-                    if rank not in places:
-                        places[rank] = []
-                        heappush(active, rank)
-                    places[rank].append(start)
-        out, start = [], 1
-        for word in words:
-            out.append([i for i in ids[start:start + len(word)] if i != -2])
-            start += len(word) + 1
-        return out
+            rank = heappop(active)
+            one, two, whole = self.merges[rank].tolist()
+            at = np.concatenate(places.pop(rank))
+            at = np.unique(at[(ids[at] == one) & (ids[after[at]] == two)])
+            if one == two:  # of pairs that overlap, as in "aaa", every second one is merged
+                order = np.arange(len(at))
+                follows = np.r_[False, at[1:] == after[at[:-1]]]
+                at = at[(order - np.maximum.accumulate(np.where(follows, 0, order))) % 2 == 0]
+            if not len(at):
+                continue
+            gone = after[at]
+            ids[at], ids[gone] = whole, -2
+            after[at] = after[gone]
+            before[after[at]] = at
+            starts = np.concatenate([before[at], at])
+            for new, where in self._index(ids[starts], ids[after[starts]], starts):
+                if new in places:
+                    places[new].append(where)
+                else:
+                    places[new] = [where]
+                    heappush(active, new)
+        left = ids != -2
+        ends = 4 * np.cumsum(left)[edges]
+        flat = ids[left].tobytes()
+        return [flat[a:b - 4] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(self.bytes_of.get(i, b"") for i in ids.tolist()).decode("utf-8", "replace")
+        return b"".join(map(self.bytes_of.get, ids.tolist(), repeat(b""))).decode("utf-8", "replace")
 
 
 def _splitter(special: dict[str, int]) -> Callable[[str], list[str]]:
@@ -121,25 +137,22 @@ def _splitter(special: dict[str, int]) -> Callable[[str], list[str]]:
 def _encoded(texts: pd.Series, pairs: BytePairs, split: Callable[[str], list[str]], known: dict[str, bytes]) -> Iterator[np.ndarray]:
     """Ids of each text. The new words of many texts are encoded together, then remembered in ``known``."""
     waiting: list[list[str]] = []
-    new: dict[str, None] = {}
+    new: set[str] = set()
     size = 0
 
     def finish() -> Iterator[np.ndarray]:
-        for word, ids in zip(new, pairs.encode_words([w.encode() for w in new])):
-            known[word] = array("i", ids).tobytes()
+        known.update(zip(new, pairs.encode_words([w.encode() for w in new])))
         for words in waiting:
             yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
     for text in texts:
         words = split(text) if text else []
         waiting.append(words)
-        for word in words:
-            if word not in known and word not in new:
-                new[word] = None
-                size += len(word)
+        new |= set(words).difference(known)
+        size += len(text or "")
         if size > MOST_CHARACTERS:
             yield from finish()
-            waiting, new, size = [], {}, 0
+            waiting, new, size = [], set(), 0
     yield from finish()
 
 
@@ -154,7 +167,7 @@ def encoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = shared.value
-        split, start = _splitter(pairs.special), {t: array("i", [i]).tobytes() for t, i in pairs.special.items()}
+        split, start = _splitter(pairs.special), {t: np.int32(i).tobytes() for t, i in pairs.special.items()}
         known = dict(start)
         for texts in batches:
             if len(known) > MOST_WORDS:

@@ -47,7 +47,8 @@ def look_up(rows: DataFrame, facts: DataFrame, key: str, weight: str) -> DataFra
     packed = facts.select(F.col(key), F.struct(*names).alias("_fact"))
     is_hot = F.col(f"_fact.{weight}") * 1000 > total
     hot = packed.filter(is_hot).withColumnRenamed("_fact", "_hot")
-    cold = packed.filter(~is_hot).withColumn("_spread", F.lit(0).cast("long"))
+    # Always 0, but not a constant: Spark would take that out of the join's keys, and hot rows would meet again.
+    cold = packed.filter(~is_hot).withColumn("_spread", F.col(f"_fact.{weight}") % 1)
     found = F.coalesce("_hot", "_fact")
     return (rows.join(F.broadcast(hot), key, "left")
             .withColumn("_spread", F.when(F.col("_hot").isNull(), 0).otherwise(F.xxhash64(*rows.columns)))
