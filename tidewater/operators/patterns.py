@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
+from tidewater.operators.chains import follow
+from tidewater.session import cut
 
 
 def match_row(key: str, events: Column, seq: str = "seq", ts: str = "ts") -> list[Column]:
@@ -126,6 +128,44 @@ def _joined(events: Column, rest: Column) -> Column:
     return F.transform(rest, lambda r: F.concat(events, r))
 
 
+def non_overlapping(matches: DataFrame, keys: list[str], order: list[str], resume: int | None = None) -> DataFrame:
+    """Of the matches found by :func:`sequences`, those that are left if each one reported hides what overlaps it.
+
+    The match that ends first is reported, of several such the one that starts first.  The search then goes on
+    with matches that start behind its last event or, with ``resume``, at its event of that number (from 1) or later,
+    if it has as many.
+    The ``order`` columns must be numeric and never null.
+    """
+    if resume is not None and resume < 2:
+        raise ValueError("the search must go on behind the first event of a match")
+
+    def place(event: Column, side: int | Column) -> Column:
+        return F.struct(*(event[c].cast("long").alias(c) for c in order), F.lit(side).cast("long").alias("_side"))
+
+    # A position lies before (-1) or behind (1) an event; matches start at events (0).
+    events, start, end = F.col("events"), F.col("events")[0], F.element_at("events", -1)
+    is_long = F.size("events") >= (resume or 1 << 30)
+    going_on = place(F.when(is_long, F.get("events", F.lit((resume or 1) - 1))).otherwise(end), F.when(is_long, -1).otherwise(1))
+    found = cut(matches.groupBy(*keys, place(start, 0).alias("_at")).agg(
+        F.min(F.struct(place(end, 0).alias("end"), place(start, 0).alias("start"), events.alias("events"),
+                       going_on.alias("next"))).alias("_match")))
+    none = F.lit(None).cast(found.schema["_match"].dataType)
+    begin = found.groupBy(*keys).agg(F.min("_at").alias("_at")).select(
+        *keys, F.struct(*(F.col("_at")[c].alias(c) for c in order), F.lit(-1).cast("long").alias("_side")).alias("_at"),
+        none.alias("_match"), F.lit(True).alias("first"))
+    after = found.select(*keys, F.col("_match.next").alias("_at")).distinct().select(
+        "*", none.alias("_match"), F.lit(False).alias("first"))
+    # The next match from a position is the least one that starts later: a running minimum from the end on.
+    back = [f"_back_{c}" for c in (*order, "_side")]
+    rows = found.withColumn("first", F.lit(None).cast("boolean")).unionByName(begin).unionByName(after).select(
+        *keys, "_match", "first", "_at.*", *((-F.col("_at")[c]).alias(n) for c, n in zip((*order, "_side"), back)))
+    led = ordered.running_aggregates(rows, keys, back, ordered.order_buckets(rows, back[0]),
+                                     [ordered.Running("_next", "min", F.col("_match"))])
+    positions = cut(led.filter(F.col("first").isNotNull()).select(*keys, *order, "_side", "first", "_next", F.col("_next.next").alias("next")))
+    return (follow(positions, keys, [*order, "_side"]).filter(F.col("_next").isNotNull())
+            .select(*keys, F.col("_next.events").alias("events")))
+
+
 def band_pairs(left: DataFrame, right: DataFrame, key: str, span: int,
                strict: bool = True) -> DataFrame:
     """All (l, r) of a key with r after l in (ts, seq) order and r.ts - l.ts < span.

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.udfs import mean_of, top_two_native
 from tidewater.operators import ordered, windows
+from tidewater.operators.chains import PARTS, follow
 from tidewater.operators.joins import as_of
-from tidewater.session import new_folder
+from tidewater.session import cut, new_folder
 from tidewater.sources.tables import follow_table, load_table
 from tidewater.streaming import jobs
 
@@ -60,23 +61,29 @@ def ingest_time_stamp(spark: SparkSession, base: str) -> DataFrame:
     return readings(spark, base).withColumn("ingest_time", F.current_timestamp())
 
 
-SUSTAINED_SCHEMA = "id string, alert_ts long"
+def _next_armed(rows: pd.DataFrame, span: int) -> pd.DataFrame:
+    """For each reading that arms a deadline, the reading that arms the next one: null if none does.
 
-
-def _rise_alerts(pdf: pd.DataFrame, span: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("ts")
-    out = []
-    deadline = base = None
-    for ts, vc in zip(pdf["ts"].to_numpy(), pdf["vc"].to_numpy()):
-        if deadline is not None and ts >= deadline:
-            out.append(deadline)
-            deadline = None
-        if deadline is None or vc < base:
-            deadline, base = int(ts) + span, vc
-    if deadline is not None:
-        out.append(deadline)
-    key = pdf["id"].iloc[0] if len(pdf) else None
-    return pd.DataFrame({"id": [key] * len(out), "alert_ts": out})
+    ``rows`` are whole stretches of readings with the time of the one after each; those not ``own`` only serve the others.
+    """
+    rows = rows.sort_values(["id", "ts"])
+    ids, ts, vc, following = (rows[c].tolist() for c in ("id", "ts", "vc", "following"))
+    nexts: list[int | None] = [None] * len(rows)
+    higher: list[int] = []
+    for i in range(len(rows)):
+        if i and ids[i] != ids[i - 1]:
+            higher.clear()
+        while higher and vc[higher[-1]] > vc[i]:
+            nexts[higher.pop()] = ts[i]
+        higher.append(i)
+    last = 0
+    for i in range(len(rows)):
+        last = max(last, i)
+        while last + 1 < len(rows) and ids[last + 1] == ids[i] and ts[last + 1] < ts[i] + span:
+            last += 1
+        if nexts[i] is None or nexts[i] >= ts[i] + span:
+            nexts[i] = following[last] if following[last] > ts[last] else None
+    return rows.assign(next_ts=pd.array(nexts, "Int64"))[rows["own"]][["id", "ts", "next_ts"]]
 
 
 def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
@@ -87,29 +94,26 @@ def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
     changes nothing.  A reading at or past the deadline fires it and starts
     over; an armed deadline also fires after the last reading.
 
-    Each deadline depends on the previous one, so the detector is an ordered
-    scan.  Of readings of one instant only the lowest matters, so a sensor
-    gives at most one row per millisecond, however many readings it sends.  A
-    gap of ``span_ms`` or more between two readings always fires and resets,
-    so the scan is split at those gaps into independent pieces, found with a
-    bucketed neighbour scan.  Pieces are handed to pandas grouped by the time
-    bucket in which they start: a group holds whole pieces, and scanning
-    several pieces in a row gives the same alerts as scanning each alone,
-    because the gap between them resets the detector.
+    Of readings of one instant only the lowest matters.  Which reading would
+    arm the next deadline depends on those of the next ``span_ms`` alone, so it
+    is found for every reading, time range by time range.  The readings that do
+    arm one are then a chain of such links, followed across all ranges: a
+    sensor that never pauses is as many tasks as its time has ranges.
     """
-    r = df.where(F.col("vc").isNotNull()).groupBy("id", "ts").agg(F.min("vc").alias("vc"))
+    r = cut(df.where(F.col("vc").isNotNull()).groupBy("id", "ts").agg(F.min("vc").alias("vc")))
     b = ordered.order_buckets(r, "ts")
-    nb = ordered.with_neighbors(r, ["id"], ["ts"], b, [], back=1)
-    starts = nb.withColumn("_start", F.when(F.col("prev1").isNull()
-                                            | (F.col("ts") - F.col("prev1.ts") >= span_ms), F.col("ts")))
-    pieces = ordered.running_aggregates(starts.drop("prev1"), ["id"], ["ts"], b,
-                                        [ordered.Running("_piece", "max", F.col("_start"))])
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _rise_alerts(pdf, span_ms)
-
-    return (pieces.select("id", "ts", "vc", b.of(F.col("_piece")).alias("_g"))
-            .groupBy("id", "_g").applyInPandas(scan, SUSTAINED_SCHEMA))
+    near = ordered.with_neighbors(r, ["id"], ["ts"], b, [], back=1, forward=1)
+    first = near.select("id", "ts", F.col("prev1").isNull().alias("first"))
+    here = b.of(F.col("ts"))
+    ranges = F.sequence(F.greatest(b.of(F.col("ts") - span_ms), F.lit(0).cast("long")), here)
+    stretches = near.select("id", "ts", "vc", F.coalesce("next1.ts", "ts").alias("following"), here.alias("_here"), F.explode(ranges).alias("_range"))
+    links = (stretches.withColumn("own", F.col("_here") == F.col("_range")).drop("_here")
+             .groupBy("_range", F.pmod(F.hash("id"), F.lit(PARTS)))
+             .applyInPandas(lambda rows: _next_armed(rows, span_ms), "id string, ts long, next_ts long"))
+    links = cut(links.join(first, ["id", "ts"]).withColumn("next", F.when(F.col("next_ts").isNotNull(), F.struct(F.col("next_ts").alias("ts")))))
+    deadline = F.col("ts") + span_ms
+    return (follow(links, ["id"], ["ts"]).where(F.col("next_ts").isNull() | (F.col("next_ts") >= deadline))
+            .select("id", deadline.alias("alert_ts")))
 
 
 def sustained_rise_alerts(spark: SparkSession, base: str) -> DataFrame:

@@ -320,3 +320,39 @@ UNION ALL
 SELECT id, [seq, seq2, seq3, fault3.seq], ts, fault3.ts
 FROM n WHERE vc >= 100 AND vc2 >= 100 AND vc3 >= 100 AND fault3.ts - ts < 60000
 """
+
+
+def surge_relapses(spark: SparkSession, base: str, within_ms: int = 300_000) -> DataFrame:
+    """Surges that ebbed away and came back within five minutes, each reported once.
+
+    A spike, the first low reading after it and the first high one after that make a relapse; the next one
+    is looked for behind its end.  ``spike_count`` tells how many spikes the surge had before it ebbed away.
+    """
+    r, b = _readings(spark, base)
+    counted = ordered.running_aggregates(r, ["id"], ORDER, b, [
+        ordered.Running("spikes", "count", F.when(is_spike(F.col("vc")), F.lit(1)))])
+    found = patterns.sequences(counted, ["id"], ORDER, b, [
+        patterns.Stage(is_spike(F.col("vc"))), patterns.Stage(is_low(F.col("vc")), skip=True),
+        patterns.Stage(F.col("vc") >= 40, skip=True)], fields=("spikes",), within=within_ms)
+    spike, low, end = (F.col("events")[i] for i in range(3))
+    return patterns.non_overlapping(found, ["id"], ORDER).select(
+        "id", spike["seq"].alias("start_seq"), low["seq"].alias("low_seq"), end["seq"].alias("end_seq"),
+        (low["spikes"] - spike["spikes"] + 1).alias("spike_count"), spike["ts"].alias("first_ts"), end["ts"].alias("last_ts"))
+
+
+SURGE_RELAPSES_SQL = """
+WITH RECURSIVE r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS n,
+                            count(CASE WHEN vc >= 100 THEN 1 END) OVER (PARTITION BY id ORDER BY ts, seq) AS spikes FROM sensor_readings),
+low AS (SELECT *, min(CASE WHEN vc >= 40 THEN n END) OVER (PARTITION BY id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS high
+        FROM r),
+spike AS (SELECT id, n, vc, seq, ts, spikes,
+                 min(CASE WHEN vc >= 0 AND vc < 20 THEN {'n': n, 'seq': seq, 'spikes': spikes, 'high': high} END)
+                 OVER (PARTITION BY id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS low FROM low),
+m AS (SELECT s.id, s.n, e.n AS e, s.seq AS start_seq, s.low.seq AS low_seq, e.seq AS end_seq, s.low.spikes - s.spikes + 1 AS spike_count,
+             s.ts AS first_ts, e.ts AS last_ts
+      FROM spike s JOIN r e ON e.id = s.id AND e.n = s.low.high WHERE s.vc >= 100 AND e.ts - s.ts < 300000),
+kept AS (SELECT id, min(n) AS n FROM m GROUP BY id
+         UNION ALL
+         SELECT k.id, min(b.n) FROM kept k JOIN m a ON a.id = k.id AND a.n = k.n JOIN m b ON b.id = a.id AND b.n > a.e GROUP BY k.id, k.n)
+SELECT m.id, start_seq, low_seq, end_seq, spike_count, first_ts, last_ts FROM kept JOIN m USING (id, n)
+"""
