@@ -7,7 +7,6 @@ a ridge regression per language, one against the rest, is fitted on top.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Texts whose n-grams are laid out in one matrix.
 BLOCK = 256
 
@@ -115,7 +113,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
         score = model.scorer()
         for batch in batches:
             out = pd.DataFrame({"lang_pred": "und", "score": np.zeros(len(batch))})
-            known = [i for i, x in enumerate(batch) if x and model.languages and LETTER.search(x)]
+            known = [i for i, x in enumerate(batch) if x and model.languages and any(map(str.isalpha, x))]
             for at in range(0, len(known), BLOCK):
                 rows = known[at:at + BLOCK]
                 out.loc[rows, "lang_pred"], out.loc[rows, "score"] = score([batch.iloc[i] for i in rows])
