@@ -69,3 +69,11 @@ def test_alerts_survive_a_stop_and_a_repeated_batch(spark, tmp_path):
     alerts.close(spark, folder)
     alerts.close(spark, folder)
     assert alerts.alerts(spark, folder).count() == len(EXPECTED) + len(RISES)
+
+
+def test_a_further_reading_takes_back_a_rise_of_the_stopped_run(spark, tmp_path):
+    logs, folder = str(tmp_path / "logs"), str(tmp_path / "kept")
+    for part, reading in enumerate([(0, "s", 0, 9), (1, "s", 1000, 5)]):
+        alerts.watch(_add(spark, logs, "login_events", [], part), _add(spark, logs, "sensor_readings", [reading], part), folder)
+        alerts.close(spark, folder)
+    assert _table(alerts.alerts(spark, folder)) == [("sustained_rise", "s", None, 6)]

@@ -7,7 +7,7 @@ import pytest
 
 from tidewater.plans import traffic
 
-PYTHON_JOBS = {"sensor_running_top3", "sustained_rise_alerts"}
+PYTHON_JOBS = {"sensor_running_top3", "sustained_rise_alerts", "surge_relapses", "pattern_spikes_until_low_then_high"}
 MODULES = ["traffic", "sensors", "sensor_patterns", "sensor_ops", "orders", "logins", "marketing", "feed", "words"]
 
 

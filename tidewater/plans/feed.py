@@ -8,10 +8,14 @@ cannot be read go to a quarantine output with their bus coordinates.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import new_folder
 from tidewater.sources import feed, topics
+from tidewater.sources.files import deliver, read_csv
 from tidewater.sources.tables import load_table
 
 QUARANTINE = ["topic", "partition", "offset", "value"]
@@ -29,9 +33,15 @@ def parse_csv_feed(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     return feed.split_valid(parsed, ["topic", "partition", "offset", "id", "ts", "vc"], QUARANTINE)
 
 
-def sensor_feed_parse(spark: SparkSession, base: str) -> DataFrame:
+def _kept(good: DataFrame, bad: DataFrame, folder: str | None) -> DataFrame:
+    """Write both outputs, records that can't be read to ``quarantine``, and return the good rows."""
+    return deliver({"rows": good, "quarantine": bad}, folder)["rows"]
+
+
+def sensor_feed_parse(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Typed readings parsed by position from the CSV topic."""
-    return parse_csv_feed(spark, base)[0].select("partition", "offset", "id", "ts", "vc")
+    good, bad = parse_csv_feed(spark, base)
+    return _kept(good.select("partition", "offset", "id", "ts", "vc"), bad, folder)
 
 
 _CSV_SQL = """
@@ -58,9 +68,9 @@ def merged_feed(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return csv_ok.unionByName(json_ok), csv_bad.unionByName(json_bad)
 
 
-def feed_format_merge(spark: SparkSession, base: str) -> DataFrame:
+def feed_format_merge(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """One typed reading stream from the CSV and JSON topics."""
-    return merged_feed(spark, base)[0]
+    return _kept(*merged_feed(spark, base), folder)
 
 
 _JSON_SQL = """
@@ -87,7 +97,7 @@ def sensor_stream_union(spark: SparkSession, base: str) -> DataFrame:
     """Bag union of the reading table and the readings parsed from the feed."""
     readings = load_table(spark, base, "sensor_readings").select(
         F.lit("readings").alias("source"), "id", "ts", "vc")
-    fed = feed_format_merge(spark, base).select(F.lit("feed").alias("source"), "id", "ts", "vc")
+    fed = merged_feed(spark, base)[0].select(F.lit("feed").alias("source"), "id", "ts", "vc")
     return readings.unionByName(fed)
 
 
@@ -106,9 +116,9 @@ def decode_envelope(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
     return out, bad
 
 
-def feed_envelope_decode(spark: SparkSession, base: str) -> DataFrame:
+def feed_envelope_decode(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Every JSON record with its metadata and the event time projected from the value."""
-    return decode_envelope(spark, base)[0]
+    return _kept(*decode_envelope(spark, base), folder)
 
 
 FEED_ENVELOPE_DECODE_SQL = f"""
@@ -135,9 +145,9 @@ def json_relay(spark: SparkSession, base: str,
     return out, bad
 
 
-def sensor_json_topic_relay(spark: SparkSession, base: str) -> DataFrame:
-    """JSON sensor messages relayed to a four-partition topic."""
-    return json_relay(spark, base)[0]
+def sensor_json_topic_relay(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """JSON sensor messages as they go to a four-partition topic."""
+    return _kept(*json_relay(spark, base), folder)
 
 
 def sensor_topic_routing(spark: SparkSession, base: str) -> DataFrame:
@@ -159,9 +169,9 @@ def sensor_totals(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
     return totals, bad
 
 
-def sensor_totals_upsert(spark: SparkSession, base: str) -> DataFrame:
+def sensor_totals_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Final content of the sensor table upserted with running totals."""
-    return sensor_totals(spark, base)[0]
+    return _kept(*sensor_totals(spark, base), folder)
 
 
 SENSOR_TOTALS_UPSERT_SQL = f"""
@@ -170,10 +180,18 @@ FROM {_CSV_SQL} WHERE {_CSV_VALID} GROUP BY f[1]
 """
 
 
-def sensor_csv_filter_export(spark: SparkSession, base: str, sensor: str = "sensor_1") -> DataFrame:
+def one_sensor(spark: SparkSession, base: str, sensor: str) -> DataFrame:
     """One sensor's readings, shaped as rows of the CSV target table (id, ts, vc)."""
-    r = load_table(spark, base, "sensor_readings")
-    return r.where(F.col("id") == sensor).select("id", "ts", "vc")
+    return load_table(spark, base, "sensor_readings").where(F.col("id") == sensor).select("id", "ts", "vc")
+
+
+def sensor_csv_filter_export(spark: SparkSession, base: str, sensor: str = "sensor_1", folder: str | None = None) -> DataFrame:
+    """One sensor's readings, inserted into a CSV table in a new ``folder`` and read from it."""
+    folder = folder or new_folder(spark, "csv")
+    table = f"sensor_csv_{uuid.uuid4().hex}"
+    rows = export_sensor_csv(spark, base, folder, sensor, table)
+    spark.sql(f"DROP TABLE {table}")  # only its name: the files stay
+    return read_csv(spark, folder, rows.schema)
 
 
 SENSOR_CSV_FILTER_EXPORT_SQL = "SELECT id, ts, vc FROM sensor_readings WHERE id = 'sensor_1'"
@@ -198,7 +216,7 @@ def export_sensor_csv(spark: SparkSession, base: str, target: str, sensor: str =
     The target is an external CSV table at ``target`` with a declared schema;
     each call appends new files to it.  Returns the rows inserted.
     """
-    rows = sensor_csv_filter_export(spark, base, sensor)
+    rows = one_sensor(spark, base, sensor)
     load_table(spark, base, "sensor_readings").createOrReplaceTempView("sensor_readings")
     spark.sql(f"""CREATE TABLE IF NOT EXISTS {table} (id STRING, ts BIGINT, vc INT)
                   USING csv OPTIONS (header 'false', quote '\\u0000') LOCATION '{target}'""")

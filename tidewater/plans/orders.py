@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ordered, patterns, windows
 from tidewater.session import new_folder
+from tidewater.sources.files import deliver
 from tidewater.sources.tables import follow_table, load_table
-from tidewater.streaming import jobs
+from tidewater.streaming import in_order, jobs
 
 ORDER = ["ts", "seq"]
 SESSION_GAP_S = 1800
@@ -94,10 +95,11 @@ def order_timeout_reports(spark: SparkSession, base: str,
     return report(timed_out, "timeout"), report(no_create, "no_create")
 
 
-def order_timeouts(spark: SparkSession, base: str) -> DataFrame:
-    """Both reports of :func:`order_timeout_reports` in one table."""
+def order_timeouts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Unpaid orders and pays without a create, each written to an output of its own, here together."""
     timeouts, unmatched = order_timeout_reports(spark, base)
-    return timeouts.unionByName(unmatched)
+    written = deliver({"timeouts": timeouts, "no_create": unmatched}, folder)
+    return written["timeouts"].unionByName(written["no_create"])
 
 
 ORDER_TIMEOUTS_SQL = """
@@ -113,6 +115,34 @@ WHERE event_type = 'pay' AND NOT coalesce(pt = 'create' AND ts - pts < 1800, fal
 """
 
 
+def unpaid_order_watch(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Unpaid orders and pays without a create, reported while the log runs, each kind to an output of its own.
+
+    The log is read as a stream; a report comes once the watermark, half an hour behind the latest event, has passed the
+    order's deadline or the pay.  ``folder`` holds the outputs and the progress; name that of a stopped run to resume it.
+    """
+    folder = folder or new_folder(spark, "unpaid")
+    events = follow_table(spark, base, "order_events")
+    in_order.use_disk_state(events)
+    reports = in_order.unpaid_orders(events, PAY_WITHIN_S)
+    kinds = {"timeouts": F.col("status") == "timeout", "no_create": F.col("status") == "no_create"}
+    jobs.outputs_to_parquet(reports, kinds, folder).awaitTermination()
+    seen = [spark.read.schema(reports.schema).parquet(f"{folder}/{kind}") for kind in kinds]
+    return seen[0].unionByName(seen[1]).select("order_id", "status", "seq", F.timestamp_seconds("ts").alias("ts"))
+
+
+UNPAID_ORDER_WATCH_SQL = """
+WITH n AS (
+  SELECT *, lead(ts) OVER w AS nts, lag(event_type) OVER w AS pt, lag(ts) OVER w AS pts, max(ts) OVER () - 1800 AS passed
+  FROM order_events WINDOW w AS (PARTITION BY order_id ORDER BY ts, seq))
+SELECT order_id, 'timeout' AS status, seq, make_timestamp(ts * 1000000) AS ts FROM n
+WHERE event_type = 'create' AND ts + 1800 <= least(coalesce(nts, passed), passed)
+UNION ALL
+SELECT order_id, 'no_create' AS status, seq, make_timestamp(ts * 1000000) AS ts FROM n
+WHERE event_type = 'pay' AND ts <= passed AND NOT coalesce(pt = 'create' AND ts - pts < 1800, false)
+"""
+
+
 def reconcile(payments: DataFrame, receipts: DataFrame) -> DataFrame:
     """Inner equi-join of payments and provider receipts on transaction id.
 

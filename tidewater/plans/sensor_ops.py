@@ -14,7 +14,7 @@ from tidewater.operators.chains import PARTS, follow
 from tidewater.operators.joins import as_of
 from tidewater.session import cut, new_folder
 from tidewater.sources.tables import follow_table, load_table
-from tidewater.streaming import jobs
+from tidewater.streaming import in_order, jobs
 
 ORDER = ["ts", "seq"]
 
@@ -116,6 +116,19 @@ def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
             .select("id", deadline.alias("alert_ts")))
 
 
+def sensor_rise_watch(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Sustained rises, alerted while the log runs: as soon as the watermark has passed an alert's deadline.
+
+    The watermark stays a minute behind the latest reading.  ``folder`` holds the alerts and the progress; name that of a
+    stopped run to resume it.
+    """
+    folder = folder or new_folder(spark, "rises")
+    log = follow_table(spark, base, "sensor_readings")
+    in_order.use_disk_state(log)
+    jobs.to_parquet(in_order.rises(log), f"{folder}/alerts", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.schema("id string, alert_ts long").parquet(f"{folder}/alerts")
+
+
 def sustained_rise_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Sensors whose level did not fall below its baseline for five seconds."""
     return sustained_rise(readings(spark, base))
@@ -134,6 +147,10 @@ SELECT id, ts + 5000 AS alert_ts FROM armed WINDOW w AS (PARTITION BY id ORDER B
 QUALIFY coalesce(lead(ts) OVER w >= ts + 5000, true)
 """
 
+SENSOR_RISE_WATCH_SQL = f"""
+SELECT * FROM ({SUSTAINED_RISE_ALERTS_SQL}) WHERE alert_ts <= (SELECT max(ts) - 60000 FROM sensor_readings WHERE vc IS NOT NULL)
+"""
+
 
 # ---------------------------------------------------------------------------
 # Control settings, routing and fan-out
@@ -180,9 +197,15 @@ def split_routes(df: DataFrame, key: str = "id", cases=ROUTES, default: str = "o
     return {n: tagged.where(F.col("route") == n) for n in names}
 
 
-def reading_level_split(spark: SparkSession, base: str) -> DataFrame:
-    """Every reading with the route it takes: main, second or other."""
-    return route(readings(spark, base)).select("seq", "id", "ts", "vc", "route")
+def reading_level_split(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Every reading with the route it takes: main, second or other.
+
+    In one pass over the readings, each route is written to its own folder ``route=…`` below a new ``folder``.
+    """
+    routed = route(readings(spark, base)).select("seq", "id", "ts", "vc", "route")
+    folder = folder or new_folder(spark, "routes")
+    routed.write.partitionBy("route").parquet(folder)
+    return spark.read.schema(routed.schema).parquet(folder)
 
 
 READING_LEVEL_SPLIT_SQL = """

@@ -16,6 +16,7 @@ from tidewater.functions.udfs import mean_of
 from tidewater.operators import ordered, windows
 from tidewater.operators.lateness import arrival_watermark, lateness_status
 from tidewater.session import new_folder
+from tidewater.sources.files import deliver
 from tidewater.sources.tables import follow_table, load_table
 from tidewater.streaming import jobs
 
@@ -651,9 +652,10 @@ def late_split(spark: SparkSession, base: str, size_ms: int = 5000,
     return main, late
 
 
-def late_reading_split(spark: SparkSession, base: str) -> DataFrame:
-    """The late output: readings whose window had closed when they arrived."""
-    return late_split(spark, base)[1]
+def late_reading_split(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The late output: readings whose window had closed when they arrived. The window totals are written beside it."""
+    totals, late = late_split(spark, base)
+    return deliver({"totals": totals, "late": late}, folder)["late"]
 
 
 LATE_READING_SPLIT_SQL = f"""

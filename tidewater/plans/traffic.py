@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ordered, windows
 from tidewater.operators.lateness import arrival_watermark
+from tidewater.sources.files import deliver
 from tidewater.sources.tables import load_table
 
 HOUR = 3600
@@ -263,9 +264,10 @@ def write_ingest(clean: DataFrame, quarantine: DataFrame, table_path: str, quara
     quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
-def behavior_log_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Clean rows of the behaviour log, typed, with their event time."""
-    return validate_behavior(load_table(spark, base, "user_behavior"))[0]
+def behavior_log_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The clean table of the behaviour log, typed and with event times; rows that can't be used are written to ``quarantine``."""
+    clean, bad = validate_behavior(load_table(spark, base, "user_behavior"))
+    return deliver({"clean": clean, "quarantine": bad}, folder)["clean"]
 
 
 BEHAVIOR_LOG_INGEST_SQL = """

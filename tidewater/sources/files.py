@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import new_folder
+
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """One row per text line (column ``line``), as a batch or a file stream."""
@@ -50,3 +52,15 @@ def stream_csv(df: DataFrame, path: str, checkpoint: str):
     """Start a stream appending rows as headerless CSV files to ``path``."""
     return (df.writeStream.format("csv").option("header", "false").option("quote", "\u0000")
             .option("path", path).option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
+def deliver(outputs: dict[str, DataFrame], folder: str | None = None) -> dict[str, DataFrame]:
+    """Write the outputs of a job as one Parquet table each, and return what was written.
+
+    The tables lie below ``folder``, which must not hold them yet, or else below a new one in the shared checkpoint folder.
+    """
+    spark = next(iter(outputs.values())).sparkSession
+    folder = folder or new_folder(spark, "outputs")
+    for name, rows in outputs.items():
+        rows.write.parquet(f"{folder}/{name}")
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in outputs.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ordered
 from tidewater.plans.sensor_ops import sustained_rise
-from tidewater.streaming.jobs import to_parquet
+from tidewater.streaming.jobs import read_snapshot, replace_snapshot, to_parquet
 
 ALERT = "subject string, seq long, alert_time timestamp"
 EVENT = f"{ALERT}, ts long, hit boolean"
@@ -78,18 +78,20 @@ def watch(logins: DataFrame, readings: DataFrame, folder: str, within_s: int = 2
 
 
 def close(spark: SparkSession, folder: str) -> None:
-    """Append the alerts of sustained rises, once the sensor log has ended.
+    """Bring the alerts of sustained rises up to the present end of the sensor log.
 
-    A late reading may move or cancel every later rise of its sensor, so rises
-    are only certain when all readings are in.
+    A late or further reading may move or cancel every later rise of its sensor,
+    so all readings so far give a new version of this part of the table.
     """
     rises = sustained_rise(spark.read.parquet(f"{folder}/readings"))
-    _append(rises.select(F.col("id").alias("subject"), F.lit(None).cast("long").alias("seq"),
-                         F.timestamp_millis("alert_ts").alias("alert_time")),
-            f"{folder}/alerts/detector=sustained_rise")
+    replace_snapshot(rises.select(F.lit("sustained_rise").alias("detector"), F.col("id").alias("subject"),
+                                  F.lit(None).cast("long").alias("seq"), F.timestamp_millis("alert_ts").alias("alert_time")),
+                     f"{folder}/rises")
 
 
 def alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alert table: detector, subject, seq and alert_time."""
-    return (spark.read.schema(f"{ALERT}, detector string").parquet(f"{folder}/alerts")
-            .select("detector", "subject", "seq", "alert_time"))
+    pairs = (spark.read.schema(f"{ALERT}, detector string").parquet(f"{folder}/alerts")
+             .select("detector", "subject", "seq", "alert_time"))
+    rises = read_snapshot(spark, f"{folder}/rises")
+    return pairs if rises is None else pairs.unionByName(rises)

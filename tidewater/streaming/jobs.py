@@ -73,6 +73,21 @@ def snapshot_to_parquet(df: DataFrame, path: str, checkpoint: str, keys: list[st
     return w.start()
 
 
+def outputs_to_parquet(df: DataFrame, outputs: dict[str, Column], folder: str):
+    """Write the rows of a stream that meet a condition to that condition's own table below ``folder``.
+
+    Every micro-batch has its own folder in each table, which a repeated batch writes anew.
+    """
+    def each(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()
+        for name, condition in outputs.items():
+            batch.where(condition).write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
+        batch.unpersist()
+
+    return (df.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(each)
+            .trigger(availableNow=True).start())
+
+
 def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """Folder of the newest complete version, or of the newest one older than batch ``before``."""
     jvm = spark.sparkContext._jvm
@@ -93,6 +108,13 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(latest) if latest else None
 
 
+def replace_snapshot(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the newest version of a table that :func:`read_snapshot` reads."""
+    latest = _latest_version(rows.sparkSession, path)
+    number = int(latest.rsplit("v=", 1)[1]) + 1 if latest else 0
+    rows.write.mode("overwrite").parquet(f"{path}/v={number:012d}")
+
+
 # ---------------------------------------------------------------------------
 # Windows with watermarks
 # ---------------------------------------------------------------------------
