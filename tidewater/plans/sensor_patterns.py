@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import ordered, patterns
+from tidewater.operators.automaton import Loop, repetitions
 from tidewater.sources.tables import load_table
 
 ORDER = ["ts", "seq"]
@@ -356,3 +357,28 @@ kept AS (SELECT id, min(n) AS n FROM m GROUP BY id
          SELECT k.id, min(b.n) FROM kept k JOIN m a ON a.id = k.id AND a.n = k.n JOIN m b ON b.id = a.id AND b.n > a.e GROUP BY k.id, k.n)
 SELECT m.id, start_seq, low_seq, end_seq, spike_count, first_ts, last_ts FROM kept JOIN m USING (id, n)
 """
+
+
+def pattern_spikes_until_low_then_high(spark: SparkSession, base: str, within_ms: int = 60_000) -> DataFrame:
+    """One or more spikes before the sensor's next low reading, then the first high one after them, within a minute.
+
+    Shows how long a surge takes to settle at a high level.  Other readings may lie between.
+    """
+    r, b = _readings(spark, base)
+    found = repetitions(r, ["id"], ORDER, b, [Loop(is_spike(F.col("vc")), most=None, until=is_low(F.col("vc"))), Loop(is_high(F.col("vc")))],
+                        within_ms)
+    return found.select(*patterns.match_row("id", F.col("events")))
+
+
+PATTERN_SPIKES_UNTIL_LOW_THEN_HIGH_SQL = """
+WITH g AS (SELECT *, count(CASE WHEN vc >= 0 AND vc < 20 THEN 1 END) OVER w AS stretch,
+                  min(CASE WHEN vc >= 40 AND vc < 100 THEN {'ts': ts, 'seq': seq} END) OVER (
+                    PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS high
+           FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY ts, seq)),
+s AS (SELECT * FROM g WHERE vc >= 100)
+SELECT a.id, list_append(list(m.seq ORDER BY m.ts, m.seq), any_value(b.high.seq)) AS match_seqs, any_value(a.ts) AS first_ts,
+       any_value(b.high.ts) AS last_ts
+FROM s a JOIN s b ON b.id = a.id AND b.stretch = a.stretch AND (b.ts, b.seq) >= (a.ts, a.seq) AND b.high.ts - a.ts < 60000
+JOIN s m ON m.id = a.id AND (m.ts, m.seq) BETWEEN (a.ts, a.seq) AND (b.ts, b.seq)
+GROUP BY a.id, a.seq, b.seq
+"""

@@ -709,3 +709,39 @@ p AS (SELECT *, count(*) OVER w AS n, CAST(sum(vc) OVER w AS HUGEINT) AS s,
 SELECT seq, id, ts, vc, n AS past_count, s / n AS past_mean
 FROM p WHERE n >= 10 AND (vc * n - s) * (vc * n - s) > 9 * (n * q - s * s)
 """
+
+
+# ---------------------------------------------------------------------------
+# Lowest and highest level of the last moments
+# ---------------------------------------------------------------------------
+
+def recent_level_range(spark: SparkSession, base: str, past_ms: int = 2000, fault: int = -1) -> DataFrame:
+    """Each reading with its sensor's lowest and highest level of the last two seconds, itself included.
+
+    Time is cut into stretches as long as such a past. The past of a reading is then the beginning of its own stretch
+    and the end of the one before, and both are running extremes: one over the stretch's readings in order of time,
+    one against it.  Every reading is thus looked at twice, however many readings a past holds, and
+    no task needs more of a sensor than one stretch.
+    """
+    length = past_ms + 1
+    r = readings(spark, base).withColumn("_level", F.when(F.col("vc") != fault, F.col("vc"))).withColumn("_at", F.col("ts"))
+
+    def extremes(order: Column) -> list[Column]:
+        w = Window.partitionBy("id", "_stretch").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return [F.min("_level").over(w), F.max("_level").over(w)]
+
+    low, high = extremes(F.col("_at"))
+    begun = r.withColumn("_stretch", F.floor(F.col("_at") / length)).withColumns({"_low": low, "_high": high, "_asks": F.lit(False)})
+    # A question for the end of the stretch before stands at the time from which that end counts.
+    asked = begun.withColumns({"_at": F.col("ts") - past_ms, "_level": F.lit(None).cast("int"), "_asks": F.lit(True),
+                               "_stretch": F.col("_stretch") - 1})
+    before_low, before_high = extremes(F.col("_at").desc())
+    both = begun.unionByName(asked).withColumns({"_before_low": before_low, "_before_high": before_high})
+    return both.filter("_asks").select("seq", "id", "ts", "vc", F.least("_low", "_before_low").alias("min_vc"),
+                                       F.greatest("_high", "_before_high").alias("max_vc"))
+
+
+RECENT_LEVEL_RANGE_SQL = """
+SELECT seq, id, ts, vc, min(CASE WHEN vc <> -1 THEN vc END) OVER w AS min_vc, max(CASE WHEN vc <> -1 THEN vc END) OVER w AS max_vc
+FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY ts RANGE BETWEEN 2000 PRECEDING AND CURRENT ROW)
+"""
