@@ -83,7 +83,7 @@ def test_language_on_held_out_documents(spark):
 def test_licences_are_found_at_every_place(spark):
     texts = ["Released under the MIT License.", "Under the MIT\nlicense; under the mit license", "the mit under license",
              "Licensed under the GNU General Public License, version 3", "CC BY-NC 4.0", None, "", "plain text"]
-    got = licences.scan_licences(frame(spark, texts).drop("score")).orderBy("doc_id").collect()
+    got = licences.scan_licences(frame(spark, texts)).orderBy("doc_id").collect()
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in got] == [
         (5, 1, 1, 1, "mit", "mit"), (8, 2, 0, 4, "mit", "mit"), (4, 0, None, None, "", ""),
         (9, 0, None, None, "", "gpl"), (5, 1, 0, 0, "cc-by-nc", "cc-by-nc"), (0, 0, None, None, "", ""),
@@ -151,3 +151,21 @@ def test_preference_pairs_share_one_prompt(spark):
     learn = lambda r, side: [r[side][s.start:s.end] for s in r[f"{side}_spans"]]
     assert learn(got[1], "chosen") == ["yes<|im_end|>"] and learn(got[1], "rejected") == ["no<|im_end|>"]
     assert got[4].rejected == got[3].chosen and learn(got[4], "rejected") == ["hello<|im_end|>", "yes<|im_end|>"]
+
+
+def test_results_replace_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(1, "under the mit license", "s", "x", "x", "x", "x")],
+                                 "doc_id long, text string, source string, size string, Shard string, copy string, found string")
+    packed = packing.pack(docs, shards=2).first()
+    assert (packed["size"], packed["shard"] in (0, 1), packed["slot"], packed["copy"]) == (37, True, 0, "x")
+    mixed = mixing.mix(docs, mixing.repetition_rates(docs, weights={"s": 1.0}, size=20)).collect()
+    assert [r["copy"] for r in sorted(mixed, key=lambda r: r["copy"])] == list(range(len(mixed))) and mixed[0]["size"] == "x"
+    found = contamination.repeated_passages(docs, docs.select(F.lit(1).alias("item_id"), "text")).first()["found"]
+    assert found.n_hit == 4
+
+
+def test_numbers_and_signs_have_no_language(spark):
+    rows = [(i, x, f"{x} word tail number {i}") for i in range(20) for x in ("en", "de")]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    texts = spark.createDataFrame([("½",), ("①②",), ("Ⅷ 12 _",), ("é",)], "text string")
+    assert [r[0] != "und" for r in texts.select(language.identify(F.col("text"), model).lang_pred).collect()] == [False] * 3 + [True]

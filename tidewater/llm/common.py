@@ -29,6 +29,11 @@ def match(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
     return rows.join(F.broadcast(few) if few.count() <= MOST_BROADCAST_ROWS else few, on)
 
 
+def others(rows: DataFrame, *results: str) -> list[str]:
+    """The columns that stay beside results of these names: a result takes the place of a column of its name."""
+    return [c for c in rows.columns if c.lower() not in results]
+
+
 def id_text(column: str) -> Column:
     """A row id as text; a missing id counts as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -108,7 +108,7 @@ def _spans(text: bytes, hit: np.ndarray) -> list[dict[str, int]]:
 
 def repeated_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, item: str = "item_id",
                       passage: str = "text", text: str = "text", name: str = "found") -> DataFrame:
-    """Add what each text repeats of the benchmark, as a struct called ``name``.
+    """Add what each text repeats of the benchmark, as a struct called ``name``, which replaces a column of that name.
 
     ``n_words`` counts the text's words, ``n_hit`` those inside any occurrence of
     a run of ``window`` item words (or of a whole shorter item), ``items`` names

@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import others
+
 
 class Notice(NamedTuple):
     """A licence's usual notice, and the words in it that must stand verbatim."""
@@ -72,9 +74,12 @@ def _likeness(notice: Notice, places: Column) -> Column:
     return F.coalesce(F.array_max(share), F.lit(0.0))
 
 
+RESULTS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
 def scan_licences(docs: DataFrame, text: str = "text", base: tuple[Notice, ...] = BASE,
                   more: tuple[Notice, ...] = MORE) -> DataFrame:
-    """Add what each text says about licences, in new columns.
+    """Add what each text says about licences, in new columns, which replace those of the same names.
 
     ``n_words``; ``n_base``, the number of places where a key phrase of ``base``
     stands; ``first_word`` and ``last_word``, the smallest and largest word
@@ -102,7 +107,7 @@ def scan_licences(docs: DataFrame, text: str = "text", base: tuple[Notice, ...]
             *(F.when(F.size(x) > 0, n.label) for n, x in zip(notices[:of], at)))))), ",")
 
     return found.select(
-        *docs.columns, F.size("_words").cast("long").alias("n_words"), F.size(starts).cast("long").alias("n_base"),
+        *others(docs, *RESULTS), F.size("_words").cast("long").alias("n_words"), F.size(starts).cast("long").alias("n_base"),
         F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
         F.when(F.col("_places").isNull(), "").otherwise(labels(len(base))).alias("base_labels"),
         F.when(F.col("_places").isNull(), "").otherwise(labels(len(notices))).alias("labels"),

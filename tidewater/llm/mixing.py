@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import others
 from tidewater.session import new_folder
 
 
@@ -46,7 +47,8 @@ def mix(docs: DataFrame, rates: DataFrame, by: str = "source", id: str = "doc_id
 
     The draw inverts the distribution at a number hashed from the id and the seed,
     so a rerun gives the same mix; rows that share an id share their number of
-    copies. ``copy`` counts the copies of a document from 0. A source without a
+    copies. ``copy`` counts the copies of a document from 0
+    and replaces a column of that name. A source without a
     rate, or with rate 0, is left out. Rates are saved first, so that Spark knows
     their size and broadcasts them if they are small.
     """
@@ -58,6 +60,6 @@ def mix(docs: DataFrame, rates: DataFrame, by: str = "source", id: str = "doc_id
     return (docs.join(steps, F.col(by).eqNullSafe(F.col("_by")))
             .withColumn("_n", F.size(F.filter("_steps", lambda s: s <= F.lit(draw))))
             .filter("_n > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("copy"))
+            .select(*others(docs, "copy"), F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("copy"))
             .withColumn("_order", F.xxhash64(id, "copy", F.lit(seed + 1)))
             .repartition("_order").sortWithinPartitions("_order").drop("_order"))

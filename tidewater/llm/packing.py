@@ -7,6 +7,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import others
 from tidewater.llm.exact import digest
 from tidewater.session import cut
 
@@ -94,7 +95,7 @@ def pack(docs: DataFrame, shards: int = 40, text: str = "text", id: str = "doc_i
 
     A document's size is its UTF-8 bytes plus 16; a null text has none and counts
     as equal to the empty one. Equal texts share a shard. Slots number a shard's
-    documents from 0 without gaps.
+    documents from 0 without gaps. The new columns replace those of the same names.
 
     Best-fit-decreasing packing runs over a bounded list: groups of equal texts
     with over 1/32 of a shard's mean size stand for themselves, and all others are
@@ -127,4 +128,4 @@ def pack(docs: DataFrame, shards: int = 40, text: str = "text", id: str = "doc_i
     return (rows.join(F.broadcast(before), ["shard", "_chunk"])
             .withColumn("slot", F.col("_before") - 1 + F.expr(
                 f"row_number() OVER (PARTITION BY shard, _chunk ORDER BY `{id}`, _digest)"))
-            .select(*docs.columns, "size", "shard", "slot"))
+            .select(*others(docs, "size", "shard", "slot"), "size", "shard", "slot"))
