@@ -19,7 +19,7 @@ from tokenizers import pre_tokenizers
 #: How a text is cut into the words that are encoded one by one.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text whose new words are encoded together, and encoded words that a task remembers.
-MOST_CHARACTERS, MOST_WORDS = 3_000_000, 400_000
+MOST_CHARACTERS, MOST_WORDS = 1_000_000, 200_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -156,6 +156,16 @@ def _encoded(texts: pd.Series, pairs: BytePairs, split: Callable[[str], list[str
     yield from finish()
 
 
+def _encoded_batches(batches: Iterator[pd.Series], pairs: BytePairs) -> Iterator[list[np.ndarray]]:
+    """Ids of the texts of each batch; words stay known from batch to batch while they are not too many."""
+    split, special = _splitter(pairs.special), {t: np.int32(i).tobytes() for t, i in pairs.special.items()}
+    known = dict(special)
+    for texts in batches:
+        if len(known) > MOST_WORDS:
+            known = dict(special)
+        yield list(_encoded(texts, pairs, split, known))
+
+
 def encoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
     """A function from a text column to its token ids, by the vocabulary in ``path``.
 
@@ -166,13 +176,8 @@ def encoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = shared.value
-        split, start = _splitter(pairs.special), {t: np.int32(i).tobytes() for t, i in pairs.special.items()}
-        known = dict(start)
-        for texts in batches:
-            if len(known) > MOST_WORDS:
-                known = dict(start)
-            yield pd.Series(list(_encoded(texts, pairs, split, known)), dtype=object)
+        for ids in _encoded_batches(batches, shared.value):
+            yield pd.Series(ids, dtype=object)
 
     return encode
 
@@ -186,3 +191,18 @@ def decoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
         return pd.Series([shared.value.decode(i) if i is not None else "" for i in ids], dtype=object)
 
     return decode
+
+
+def round_trip(spark: SparkSession, path: str) -> Callable[[Column], Column]:
+    """A function from a text column to its token ids and the text that they decode to: a struct of ``ids`` and ``decoded``.
+
+    Both come from one pass through Python, which takes half the memory of an encoder and a decoder side by side.
+    """
+    shared = spark.sparkContext.broadcast(BytePairs(path))
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for ids in _encoded_batches(batches, shared.value):
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
+
+    return there_and_back

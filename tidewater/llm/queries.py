@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.byte_pairs import decoder, encoder
+from tidewater.llm.byte_pairs import round_trip
 from tidewater.llm.common import id_text, read_table
 from tidewater.llm.contamination import is_contaminated, repeated_passages
 from tidewater.llm.exact import DigestIndex, mark_copies_by_halves
@@ -105,7 +105,6 @@ def token_ids(spark: SparkSession, base: str, vocabulary: str | None = None) ->
     ``vocabulary`` is a byte-level tokenizer file; without one, ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encode, decode = encoder(spark, path), decoder(spark, path)
-    encoded = read_table(spark, base, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    texts = read_table(spark, base, "documents").select("doc_id", round_trip(spark, path)(F.col("text")).alias("found"))
+    return texts.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("found.ids", ","), 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
