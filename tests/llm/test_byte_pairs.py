@@ -27,12 +27,12 @@ def test_ids_and_texts_match_the_library(spark, vocabulary, monkeypatch, most):
     texts = ODD + ["".join(rnd.choice("abest hing'1 .é日") for _ in range(rnd.randrange(80))) for _ in range(300)]
     docs = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id int, text string").repartition(2)
     encode, decode = byte_pairs.encoder(spark, vocabulary), byte_pairs.decoder(spark, vocabulary)
-    rows = docs.withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids"))).withColumn(
-        "both", byte_pairs.round_trip(spark, vocabulary)(F.col("text"))).collect()
+    rows = docs.withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids"))).collect()
+    both = {r.doc_id: r for r in byte_pairs.round_trip(docs, vocabulary).collect()}
     library = Tokenizer.from_file(vocabulary)
     for row in rows:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
-        assert row.ids == ids == row.both.ids and row.both.decoded == row.back
+        assert row.ids == ids == both[row.doc_id].ids and both[row.doc_id].decoded == row.back
         assert row.back == library.decode(ids, skip_special_tokens=False) == (row.text or "")
 
 

@@ -7,12 +7,12 @@ import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
-from itertools import repeat
+from itertools import repeat, tee
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
@@ -20,6 +20,8 @@ from tokenizers import pre_tokenizers
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of text whose new words are encoded together, and encoded words that a task remembers.
 MOST_CHARACTERS, MOST_WORDS = 1_000_000, 200_000
+#: Documents whose results leave a task together.
+PIECE = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -193,16 +195,19 @@ def decoder(spark: SparkSession, path: str) -> Callable[[Column], Column]:
     return decode
 
 
-def round_trip(spark: SparkSession, path: str) -> Callable[[Column], Column]:
-    """A function from a text column to its token ids and the text that they decode to: a struct of ``ids`` and ``decoded``.
+def round_trip(docs: DataFrame, path: str, text: str = "text", id: str = "doc_id") -> DataFrame:
+    """Every document's id, token ``ids`` and the text that these decode to, ``decoded``.
 
-    Both come from one pass through Python, which takes half the memory of an encoder and a decoder side by side.
+    Both come from one pass through Python and leave it in pieces of a few documents, so a task needs
+    far less memory than with an encoder and a decoder side by side.
     """
-    shared = spark.sparkContext.broadcast(BytePairs(path))
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairs(path))
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for ids in _encoded_batches(batches, shared.value):
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
+    def there_and_back(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces, names = tee(frame.iloc[at:at + PIECE] for frame in frames for at in range(0, len(frame), PIECE))
+        for rows, ids in zip(names, _encoded_batches((rows["text"] for rows in pieces), shared.value)):
+            yield pd.DataFrame({"id": rows["id"].to_numpy(), "ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
 
-    return there_and_back
+    kept = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    return kept.mapInPandas(there_and_back, f"id {kept.schema['id'].dataType.simpleString()}, ids array<int>, decoded string").withColumnRenamed("id", id)

@@ -105,6 +105,6 @@ def token_ids(spark: SparkSession, base: str, vocabulary: str | None = None) ->
     ``vocabulary`` is a byte-level tokenizer file; without one, ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = read_table(spark, base, "documents").select("doc_id", round_trip(spark, path)(F.col("text")).alias("found"))
-    return texts.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("found.ids", ","), 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
+    return round_trip(read_table(spark, base, "documents"), path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
