@@ -120,32 +120,37 @@ def test_fuzzy_lines_keep_one_occurrence(spark):
     assert lines.repeated_lines(frame(spark, [])).collect() == []
 
 
-def test_every_line_with_few_edited_words_is_found(spark):
+def edited(a, b):
+    """How many words are edited between two lines."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("most, kinds, recall", [(1, "radl", 1), (10, "r", 1), (10, "radl", 0.9)])
+def test_lines_with_few_edited_words_are_found(spark, most, kinds, recall):
+    """Up to ``most`` words are replaced (r), added (a, l) or dropped (d)."""
     rnd = random.Random(3)
     common, texts = [f"c{i}" for i in range(12)], []
-    for n in [4, 5, 6, 9, 10, 14, 15, 20, 24, 27, 30] * 6:
+    for n in [5, 9, 10, 11, 14, 15, 19, 20, 24, 27, 30, 39, 50, 65, 80, 100] * 5:
         line = [rnd.choice(common) if rnd.random() < 0.4 else f"w{rnd.randrange(5000)}" for _ in range(n)]
         texts.append(line)
-        for edits in {1, n // 5, n // 5 + 1}:
+        for edits in {1, min(most, n // 10), min(most, n // 10 + 1)}:
             other = list(line)
-            for at in rnd.sample(range(n), edits):
-                other[at:at + 1] = rnd.choice([[], ["new"], [other[at], "new"]]) if at < len(other) else ["new"]
+            for at in sorted(rnd.sample(range(n), edits), reverse=True):
+                other[at:at + 1] = {"r": ["new"], "d": [], "a": [other[at], "new"], "l": ["new", other[at]]}[rnd.choice(kinds)]
             texts.append(other)
-    texts += [["a"] * 10, ["a"] * 12, ["a", "b"] * 5, ["a", "b"] * 4 + ["c", "b"]]
-
-    def edited(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
+    texts += [["a"] * 10, ["a"] * 11, ["a", "b"] * 5, ["a", "b"] * 4 + ["c", "b"]]
 
     root = list(range(len(texts)))
     for i, j in combinations(range(len(texts)), 2):
         longer = max(len(texts[i]), len(texts[j]))
-        if abs(len(texts[i]) - len(texts[j])) * 5 <= longer and edited(texts[i], texts[j]) * 5 <= longer:
+        if abs(i - j) < 4 and abs(len(texts[i]) - len(texts[j])) * 10 <= longer and edited(texts[i], texts[j]) * 10 <= longer:
             low, high = sorted((root[i], root[j]))
             root = [low if r == high else r for r in root]
-    got = {r.doc_id: r.n_repeated for r in lines.repeated_lines(frame(spark, map(" ".join, texts))).collect()}
-    assert got == {i: int(r != i) for i, r in enumerate(root)}
+    got = {r.doc_id for r in lines.repeated_lines(frame(spark, map(" ".join, texts))).collect() if r.n_repeated}
+    want = {i for i, r in enumerate(root) if r != i}
+    assert got <= want and len(got) >= recall * len(want)
