@@ -13,7 +13,7 @@ import pytest
 from tests.helpers import duck, rows_of
 
 MODULES = ["traffic", "sensors", "sensor_patterns", "sensor_ops", "orders", "logins",
-           "marketing", "feed", "words", "alerts"]
+           "marketing", "feed", "words", "alerts", "live_tables"]
 
 
 def _cases():

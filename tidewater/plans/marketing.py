@@ -37,6 +37,31 @@ WHERE n <= 100
 """
 
 
+def billable_ad_clicks(spark: SparkSession, base: str, limit: int = BLACKLIST_AT) -> DataFrame:
+    """Clicks per ad and UTC day, split into billable ones and those of users blacklisted for the ad.
+
+    A user's click number ``limit`` on an ad, in arrival order, and all later ones are blocked.  Only
+    where that click lies has to be known, so every task drops a bot's later clicks before the shuffle.
+    """
+    clicks = load_table(spark, base, "ad_clicks").select("seq", "user_id", "ad_id", "ts")
+    blocked_from = (click_blacklist(clicks, limit).where(F.col("status") == "blacklisted")
+                    .select("user_id", "ad_id", F.col("seq").alias("_from")))
+    is_billable = F.col("_from").isNull() | (F.col("seq") < F.col("_from"))
+    day = F.date_from_unix_date(F.floor(F.col("ts") / 86_400).cast("int"))
+    users = (clicks.join(blocked_from, ["user_id", "ad_id"], "left").groupBy("ad_id", day.alias("day"), "user_id")
+             .agg(F.count("*").alias("clicks"), F.count_if(is_billable).alias("billable")))
+    return users.groupBy("ad_id", "day").agg(
+        F.sum("clicks").alias("click_count"), F.sum("billable").alias("billable_count"),
+        F.sum(F.col("clicks") - F.col("billable")).alias("blocked_count"), F.count_if(F.col("billable") > 0).alias("user_count"))
+
+
+BILLABLE_AD_CLICKS_SQL = """
+SELECT ad_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, count(*) AS click_count, count(*) FILTER (n < 100) AS billable_count,
+       count(*) FILTER (n >= 100) AS blocked_count, count(DISTINCT user_id) FILTER (n < 100) AS user_count
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY seq) AS n FROM ad_clicks) GROUP BY ad_id, day
+"""
+
+
 def channel_behavior_counts(spark: SparkSession, base: str) -> DataFrame:
     """Events per (behaviour, channel); exact strings, a null channel is its own group."""
     ev = load_table(spark, base, "marketing_events").select("behavior", "channel")

@@ -745,3 +745,34 @@ RECENT_LEVEL_RANGE_SQL = """
 SELECT seq, id, ts, vc, min(CASE WHEN vc <> -1 THEN vc END) OVER w AS min_vc, max(CASE WHEN vc <> -1 THEN vc END) OVER w AS max_vc
 FROM sensor_readings WINDOW w AS (PARTITION BY id ORDER BY ts RANGE BETWEEN 2000 PRECEDING AND CURRENT ROW)
 """
+
+
+def sensor_level_series(spark: SparkSession, base: str, step_ms: int = 5000, longest_gap_ms: int = 60_000) -> DataFrame:
+    """Every sensor's level at common instants, on straight lines between its readings.
+
+    Gaps over ``longest_gap_ms`` stay empty, so a reading adds a bounded number of instants.
+    """
+    readings = (load_table(spark, base, "sensor_readings").where(F.col("vc") != -1)
+                .groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc")))
+    near = ordered.with_neighbors(readings, ["id"], ["ts"], ordered.order_buckets(readings, "ts"), ["vc"], forward=1)
+    ts, after = F.col("ts"), F.col("next1")
+    gap = after["ts"] - ts
+    end = F.when(gap <= longest_gap_ms, after["ts"] - 1).otherwise(ts)
+    first, last = F.ceil(ts / step_ms) * step_ms, F.floor(end / step_ms) * step_ms
+    rows = near.where(first <= last).withColumn("at", F.explode(F.sequence(first, last, F.lit(step_ms).cast("long"))))
+    is_reading = F.col("at") == ts
+    return rows.select(
+        "id", F.timestamp_millis("at").alias("instant"),
+        F.when(is_reading, F.col("vc").cast("double")).otherwise(F.col("vc") + (after["vc"] - F.col("vc")) * (F.col("at") - ts) / gap).alias("level"),
+        F.when(is_reading, F.lit(0)).otherwise(gap).cast("long").alias("gap_ms"))
+
+
+SENSOR_LEVEL_SERIES_SQL = """
+WITH r AS (SELECT id, ts, arg_max(vc, seq) AS vc FROM sensor_readings WHERE vc <> -1 GROUP BY id, ts),
+n AS (SELECT *, lead(ts) OVER w AS nts, lead(vc) OVER w AS nvc FROM r WINDOW w AS (PARTITION BY id ORDER BY ts)),
+t AS (SELECT unnest(range((SELECT min(ts) // 5000 * 5000 FROM r), (SELECT max(ts) + 1 FROM r), 5000)) AS instant_ms)
+SELECT id, make_timestamp(instant_ms * 1000) AS instant,
+       CASE WHEN instant_ms = ts THEN vc::DOUBLE ELSE vc + (nvc - vc) * (instant_ms - ts) / (nts - ts) END AS level,
+       CASE WHEN instant_ms = ts THEN 0 ELSE nts - ts END AS gap_ms
+FROM n JOIN t ON instant_ms = ts OR (instant_ms > ts AND instant_ms < nts AND nts - ts <= 60000)
+"""
