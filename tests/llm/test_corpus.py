@@ -169,3 +169,26 @@ def test_numbers_and_signs_have_no_language(spark):
     model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
     texts = spark.createDataFrame([("½",), ("①②",), ("Ⅷ 12 _",), ("é",)], "text string")
     assert [r[0] != "und" for r in texts.select(language.identify(F.col("text"), model).lang_pred).collect()] == [False] * 3 + [True]
+
+
+def test_hundreds_of_notices_match_a_plain_search(spark):
+    rnd = random.Random(11)
+    word = lambda: rnd.choice("abcdefgh")
+    phrases = sorted({" ".join(word() for _ in range(rnd.randrange(1, 6))) for _ in range(500)})
+    notices = tuple(licences.Notice(f"n{i % 90}", f"{word()} {x} {word()}", x) for i, x in enumerate(phrases))
+    texts = [" ".join(word() for _ in range(rnd.randrange(60))) for _ in range(60)] + [None, "zz"]
+    got = licences.scan_licences(frame(spark, texts), base=notices[:200], more=notices[200:]).orderBy("doc_id").collect()
+    for text, r in zip(texts, got):
+        words = (text or "").split()
+        found = [(i, n, notice) for n, notice in enumerate(notices) for i in range(len(words))
+                 if words[i:i + len(notice.key.split())] == notice.key.split()]
+        base = [i for i, n, _ in found if n < 200]
+        score = 0.0
+        for i, _, notice in found:
+            whole, key = notice.text.split(), notice.key.split()
+            first = i - next(k for k in range(len(whole)) if whole[k:k + len(key)] == key)
+            score = max(score, sum(first + k >= 0 and words[first + k:first + k + 1] == [w] for k, w in enumerate(whole)) / len(whole))
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(base), min(base, default=None), max(base, default=None))
+        assert r.labels == ",".join(sorted({x.label for _, _, x in found}))
+        assert r.base_labels == ",".join(sorted({x.label for _, n, x in found if n < 200}))
+        assert r.score == pytest.approx(score)

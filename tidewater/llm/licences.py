@@ -54,26 +54,31 @@ def rarity(docs: DataFrame, notices: tuple[Notice, ...], text: str = "text") ->
     return dict.fromkeys(known, 0) | {r["word"]: r["count"] for r in counts}
 
 
-def _places(notice: Notice, seen: dict[str, int]) -> Column:
-    """Where a notice's key phrase begins: its two rarest words at the right distance, then every word."""
-    key = notice.key.split()
-    first, second = sorted(range(len(key)), key=lambda i: (seen[key[i]], i))[:2]
-    starts = F.transform(F.filter("_rare", lambda p: F.get("_words", p) == key[first]), lambda p: p - first)
-    together = F.filter(starts, lambda s: (s >= 0) & (F.get("_words", F.greatest(s + second, F.lit(0))) == key[second]))
-    return F.filter(together, lambda s: F.slice("_words", s + 1, len(key)) == F.array(*map(F.lit, key)))
-
-
-def _likeness(notice: Notice, places: Column) -> Column:
-    """The largest share of the notice's words that stand in their place around a key phrase."""
-    text = notice.text.split()
-    key = notice.key.split()
-    ahead = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
-    share = F.transform(places, lambda s: sum(
-        F.when((s + i - ahead >= 0) & (F.get("_words", F.greatest(s + i - ahead, F.lit(0))) == w), 1).otherwise(0)
-        for i, w in enumerate(text)) / F.lit(float(len(text))))
-    return F.coalesce(F.array_max(share), F.lit(0.0))
+def _rarest(notices: tuple[Notice, ...], seen: dict[str, int], at: int) -> tuple[list[str], Column]:
+    """Postings of every notice's rarest key word (``at=0``) or second rarest: the words, and for each its notices and places there."""
+    postings: dict[str, list[tuple[int, int]]] = {}
+    for number, notice in enumerate(notices):
+        key = notice.key.split()
+        place = sorted(range(len(key)), key=lambda i: (seen[key[i]], i))[:2][min(at, len(key) - 1)]
+        postings.setdefault(key[place], []).append((number, place))
+    return list(postings), F.create_map(*(column for word, entries in postings.items() for column in (
+        F.lit(word), F.array(*(F.struct(F.lit(n).cast("long").alias("notice"), F.lit(p).alias("place")) for n, p in entries)))))
 
 
+def _starts(known: list[str], postings: Column) -> Column:
+    """Where notices could begin, by the places of their posted words: notice number times ``SPAN``, plus the first word's position."""
+    places = F.array_compact(F.transform("_words", lambda w, i: F.when(w.isin(known), i)))
+    return F.array_compact(F.flatten(F.transform(places, lambda p: F.transform(
+        postings[F.get("_words", p)], lambda entry: F.when(p >= entry["place"], entry["notice"] * SPAN + p - entry["place"])))))
+
+
+def _lists(texts: list[list[str]]) -> Column:
+    return F.array(*(F.array(*map(F.lit, words)) for words in texts))
+
+
+#: More words than a text can have.
+SPAN = 1 << 32
+
 RESULTS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
 
 
@@ -89,27 +94,46 @@ def scan_licences(docs: DataFrame, text: str = "text", base: tuple[Notice, ...]
     empty texts have no words and no labels.
 
     A first pass over all texts counts in how many of them each notice word
-    occurs. The second looks up only the rarest two words of each notice, checks
-    their distance, and verifies the whole key phrase there.
+    occurs.  The index then posts every notice under its two rarest words, with
+    their places in it.  A text looks up those of its words that are posted, the
+    rarest first; only if it has any, the second ones.  Where both say that a
+    notice begins at the same word, its whole key phrase is verified.  The plan is
+    the same for any number of notices.
     """
     notices = (*base, *more)
     seen = rarity(docs, notices, text)
-    anchors = sorted({min(n.key.split(), key=lambda w: (seen[w], n.key.split().index(w))) for n in notices})
-    found = (docs.withColumn("_words", words(F.col(text)))
-             .withColumn("_rare", F.array_compact(F.transform("_words", lambda w, i: F.when(w.isin(anchors), i))))
-             .withColumn("_places", F.when(F.size("_rare") == 0, None).otherwise(
-                 F.array(*(_places(n, seen) for n in notices)))))
-    at = [F.coalesce(F.get("_places", F.lit(i)), F.array().cast("array<int>")) for i in range(len(notices))]
-    starts = F.concat(*at[:len(base)])
-
-    def labels(of: int) -> Column:
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(
-            *(F.when(F.size(x) > 0, n.label) for n, x in zip(notices[:of], at)))))), ",")
-
-    return found.select(
-        *others(docs, *RESULTS), F.size("_words").cast("long").alias("n_words"), F.size(starts).cast("long").alias("n_base"),
-        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
-        F.when(F.col("_places").isNull(), "").otherwise(labels(len(base))).alias("base_labels"),
-        F.when(F.col("_places").isNull(), "").otherwise(labels(len(notices))).alias("labels"),
-        F.when(F.col("_places").isNull(), 0.0).otherwise(
-            F.greatest(*(_likeness(n, x) for n, x in zip(notices, at)))).alias("score"))
+    keys, texts = [n.key.split() for n in notices], [n.text.split() for n in notices]
+    ahead = [next(i for i in range(len(t)) if t[i:i + len(k)] == k) for k, t in zip(keys, texts)]
+    key_of, text_of, ahead_of = _lists(keys), _lists(texts), F.array(*map(F.lit, ahead))
+    label_of = F.array(*(F.lit(n.label) for n in notices))
+
+    def notice(found: Column) -> Column:
+        return F.floor(found / SPAN).cast("int")
+
+    def start(found: Column) -> Column:
+        return (found % SPAN).cast("int")
+
+    def is_whole(found: Column) -> Column:
+        key = F.get(key_of, notice(found))
+        return F.slice("_words", start(found) + 1, F.size(key)) == key
+
+    def likeness(found: Column) -> Column:
+        """The share of the notice's words that stand in their place around the key phrase."""
+        words_, first = F.get(text_of, notice(found)), start(found) - F.get(ahead_of, notice(found))
+        return F.size(F.filter(words_, lambda w, i: F.get("_words", first + i) == w)) / F.size(words_)
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: F.get(label_of, notice(x))))), ",")
+
+    none = F.array().cast("array<bigint>")
+    scanned = (docs.withColumn("_words", words(F.col(text)))
+               .withColumn("_first", _starts(*_rarest(notices, seen, 0)))
+               .withColumn("_found", F.when(F.size("_first") == 0, none).otherwise(
+                   F.filter(F.array_intersect("_first", _starts(*_rarest(notices, seen, 1))), is_whole)))
+               .withColumn("_base", F.filter("_found", lambda x: x < len(base) * SPAN)))
+    places = F.transform("_base", start)
+    return scanned.select(
+        *others(docs, *RESULTS), F.size("_words").cast("long").alias("n_words"), F.size("_base").cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        labels(F.col("_base")).alias("base_labels"), labels(F.col("_found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("_found", likeness)), F.lit(0.0)).alias("score"))
