@@ -109,7 +109,8 @@ def test_poisson_steps(spark, rate):
 
 
 def test_best_fit_takes_the_tightest_bin():
-    assert packing.best_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
+    each = lambda placed: [bin for _, bin, count in placed for _ in range(count)]
+    assert each(packing.best_fit([(x, 1) for x in (6, 5, 4, 3, 2)], 10)) == [0, 1, 0, 1, 1]
     rnd = random.Random(7)
     sizes = sorted((rnd.randrange(1, 50) for _ in range(300)), reverse=True)
     left, want = [], []
@@ -119,7 +120,21 @@ def test_best_fit_takes_the_tightest_bin():
         left += [100] if not fits else []
         left[bin] -= size
         want.append(bin)
-    assert packing.best_fit(sizes, 100) == want
+    counted = sorted(Counter(sizes).items(), reverse=True)
+    assert each(packing.best_fit(counted, 100)) == want
+    assert packing.best_fit(counted, 100, most=len(left) - 1) is None
+
+
+def test_spread_needs_the_least_capacity():
+    groups = [(90, 1), (9, 3), (4, 5), (1, 2)]
+    placed = packing.spread(groups, 4)
+    loads, counts = Counter(), Counter()
+    for size, shard, count in placed:
+        loads[shard] += size * count
+        counts[size] += count
+    assert counts == dict(groups) and loads[0] == 90 and sorted(loads) == [0, 1, 2, 3]
+    most = max(loads[i] for i in (1, 2, 3))
+    assert all(packing.best_fit(groups[1:], x, 3) is None for x in range(17, most))
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import others
+from tidewater.llm.common import look_up, match, others
 from tidewater.llm.exact import digest
 from tidewater.session import cut
 
-#: Crates per shard and level, and levels; each level's crates are half as large as those of the one before.
-CRATES, LEVELS = 4, 20
+#: Rows of one key that a task puts in order.
+ROWS_PER_CHUNK = 1_000_000
 
 
 class Bins:
@@ -53,41 +53,61 @@ class Bins:
         return [self._join(low, high[0]), high[1], high[2], high[3]]
 
 
-def best_fit(sizes: list[int], capacity: int) -> list[int]:
-    """Bin of each size (largest first): the fullest one with room, or a new one."""
+def best_fit(groups: list[tuple[int, int]], capacity: int, most: int | None = None) -> list[tuple[int, int, int]] | None:
+    """Place groups, given as (size, how many) with the largest size first: the (size, bin, how many) that go together.
+
+    Every group enters the fullest bin with room, or a new one.  That bin stays the fullest one
+    for the next group of the same size, so equal groups enter it at once.  None if it takes over ``most`` bins.
+    """
     bins, made, placed = Bins(), 0, []
-    for size in sizes:
-        left, bin = bins.take(size) or (capacity, made)
-        made += bin == made
-        bins.add(left - size, bin)
-        placed.append(bin)
+    for size, count in groups:
+        while count:
+            found = bins.take(size)
+            if not found:
+                if made == most:
+                    return None
+                found, made = (capacity, made), made + 1
+            left, bin = found
+            fit = min(count, left // size)
+            bins.add(left - fit * size, bin)
+            placed.append((size, bin, fit))
+            count -= fit
     return placed
 
 
-def spread(sizes: list[int], shards: int) -> list[int]:
-    """Shard of each size (largest first), with the least capacity that best fit needs for so many shards.
+def spread(groups: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Place groups as :func:`best_fit` does, in so many shards, with the least capacity that it needs for them.
 
-    A size above the mean of what is left gets a shard of its own.
+    A group above the mean of what is left gets a shard of its own.
     """
-    alone, rest = 0, sum(sizes)
-    while alone < min(shards - 1, len(sizes)) and sizes[alone] * (shards - alone) > rest:
-        rest -= sizes[alone]
-        alone += 1
-    sizes, bins = sizes[alone:], shards - alone
-    low = max([-(-rest // bins), *sizes[:1]])
-    high = low + max([0, *sizes[:1]])
-    best = best_fit(sizes, high)
-    while max(best, default=0) >= bins:
-        high *= 2
-        best = best_fit(sizes, high)
+    groups, alone, rest = list(groups), [], sum(size * count for size, count in groups)
+    while groups and len(alone) < shards - 1 and groups[0][0] * (shards - len(alone)) > rest:
+        size, count = groups[0]
+        alone.append((size, len(alone), 1))
+        rest -= size
+        groups[:1] = [(size, count - 1)] if count > 1 else []
+    bins = shards - len(alone)
+    low = high = max([-(-rest // bins), *(size for size, _ in groups[:1])])
+    step = 1
+    while (best := best_fit(groups, high, bins)) is None:
+        low, high, step = high + 1, high + step, step * 2
     while low < high:
         middle = (low + high) // 2
-        tried = best_fit(sizes, middle)
-        if max(tried, default=0) < bins:
-            best, high = tried, middle
-        else:
+        tried = best_fit(groups, middle, bins)
+        if tried is None:
             low = middle + 1
-    return [*range(alone), *(alone + x for x in best)]
+        else:
+            best, high = tried, middle
+    return alone + [(size, len(alone) + bin, count) for size, bin, count in best]
+
+
+def _numbered(rows: DataFrame, key: str, order: list[str], name: str, chunks: int) -> DataFrame:
+    """Number the rows of every ``key`` from 0 without gaps; each is ordered in so many chunks, so no task holds a frequent one."""
+    rows = rows.withColumn("_chunk", F.pmod(F.xxhash64(*order), F.lit(chunks)))
+    before = cut(rows.groupBy(key, "_chunk").agg(F.count("*").alias("n"))).selectExpr(
+        key, "_chunk", f"sum(n) OVER (PARTITION BY {key} ORDER BY _chunk) - n AS _before")
+    place = F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(*order))
+    return match(rows, before, [key, "_chunk"]).withColumn(name, F.col("_before") - 1 + place).drop("_chunk", "_before")
 
 
 def pack(docs: DataFrame, shards: int = 40, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -97,35 +117,25 @@ def pack(docs: DataFrame, shards: int = 40, text: str = "text", id: str = "doc_i
     as equal to the empty one. Equal texts share a shard. Slots number a shard's
     documents from 0 without gaps. The new columns replace those of the same names.
 
-    Best-fit-decreasing packing runs over a bounded list: groups of equal texts
-    with over 1/32 of a shard's mean size stand for themselves, and all others are
-    first gathered by hash into crates, from a few large ones to many tiny ones
-    that fill the last gaps. Neither grows with the number of documents.
+    Best-fit-decreasing packing places every group of equal texts. Groups of one
+    size are interchangeable, so Spark's driver only sees how many there are of each
+    size: at most the square root of twice the corpus's bytes, as different sizes
+    add up. A group then takes its shard by its rank among those of its size.
     """
     spark = docs.sparkSession
-    rows = docs.withColumns({"size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16,
-                             "_digest": digest(F.col(text))})
-    groups = cut(rows.groupBy("_digest").agg(F.sum("size").alias("size"), F.count("*").alias("n")))
-    total, count = groups.agg(F.sum("size"), F.sum("n")).first()
-    hashed = F.xxhash64("_digest")
-    level = F.least(F.lit(LEVELS - 1), F.length(F.regexp_extract(F.lpad(F.bin(F.shiftrightunsigned(hashed, 32)), 32, "0"), "^0*", 0)))
-    crate = F.concat_ws("-", level, F.pmod(hashed, F.lit(CRATES * shards)))
-    is_large = F.col("size") * 32 * shards > (total or 0)
-    items = [tuple(r) for r in groups.groupBy(F.when(is_large, F.col("_digest")).otherwise(crate).alias("item"))
-             .agg(F.sum("size").alias("size")).collect()]
-    items.sort(key=lambda r: (-r[1], r[0]))
-    placed = spark.createDataFrame([(r[0], s) for r, s in zip(items, spread([r[1] for r in items], shards))],
-                                   "item string, shard int")
-    large = placed.filter(F.length("item") == 64).select(F.col("item").alias("_digest"), F.col("shard").alias("_own"))
-    crates = placed.filter(F.length("item") < 64).select(F.col("item").alias("_crate"), F.col("shard").alias("_crated"))
-    chunks = 16 + (count or 0) // (1_000_000 * shards)
-    rows = (rows.join(F.broadcast(large), "_digest", "left").withColumn("_crate", crate)
-            .join(F.broadcast(crates), "_crate", "left")
-            .withColumn("shard", F.coalesce("_own", "_crated"))
-            .withColumn("_chunk", F.pmod(F.xxhash64(id, "_digest"), F.lit(chunks))))
-    before = cut(rows.groupBy("shard", "_chunk").agg(F.count("*").alias("n"))).selectExpr(
-        "shard", "_chunk", "sum(n) OVER (PARTITION BY shard ORDER BY _chunk) - n AS _before")
-    return (rows.join(F.broadcast(before), ["shard", "_chunk"])
-            .withColumn("slot", F.col("_before") - 1 + F.expr(
-                f"row_number() OVER (PARTITION BY shard, _chunk ORDER BY `{id}`, _digest)"))
+    rows = docs.select(*others(docs, "size", "shard", "slot"), digest(F.col(text)).alias("_digest"),
+                       (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16).alias("size"))
+    groups = cut(rows.groupBy("_digest").agg(F.sum("size").alias("_bytes"), F.count("*").alias("_copies")))
+    sizes = sorted((tuple(r) for r in groups.groupBy("_bytes").count().collect()), reverse=True)
+    runs, until = [], dict.fromkeys((size for size, _ in sizes), 0)
+    for size, shard, count in spread(sizes, shards):
+        until[size] += count
+        runs.append((size, until[size], shard))
+    runs = (spark.createDataFrame(runs, "_bytes long, until long, shard int").groupBy("_bytes")
+            .agg(F.sort_array(F.collect_list(F.struct("until", "shard"))).alias("_runs")))
+    ranked = _numbered(groups, "_bytes", ["_digest"], "_rank", 1 + sum(count for _, count in sizes) // ROWS_PER_CHUNK)
+    placed = cut(match(ranked, runs, ["_bytes"]).select(
+        "_digest", "_copies", F.filter("_runs", lambda run: run["until"] > F.col("_rank"))[0]["shard"].alias("shard")))
+    count = groups.agg(F.sum("_copies")).first()[0] or 0
+    return (_numbered(look_up(rows, placed, "_digest", "_copies"), "shard", [id, "_digest"], "slot", 16 + count // (ROWS_PER_CHUNK * shards))
             .select(*others(docs, "size", "shard", "slot"), "size", "shard", "slot"))
