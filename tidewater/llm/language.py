@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import match
+
 #: Texts whose n-grams are laid out in one matrix.
 BLOCK = 256
 
@@ -80,9 +82,13 @@ def learn_languages(docs: DataFrame, per_language: int = 600, text: str = "text"
     """Fit a model on at most ``per_language`` documents of each language, picked by a hash of their ids.
 
     Rows with a null text, language or id and texts without a letter are left out.
+    The languages are counted first, so that only about twice the wanted ids of each,
+    those with the smallest hashes, have to be put in order.
     """
     rows = docs.filter(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull() & F.col(id).isNotNull())
-    picked = (rows.select(F.col(id).alias("_id"), F.col(lang).alias("_lang"), F.xxhash64(id).alias("_order"))
+    share = rows.groupBy(F.col(lang).alias("_lang")).agg((2.0 * per_language / F.count("*")).alias("_share"))
+    ids = rows.select(F.col(id).alias("_id"), F.col(lang).alias("_lang"), F.xxhash64(id).alias("_order"))
+    picked = (match(ids, share, ["_lang"]).filter(F.col("_order") / 2.0 ** 64 + 0.5 <= F.col("_share")).drop("_share")
               .selectExpr("*", "row_number() OVER (PARTITION BY _lang ORDER BY _order, _id) AS _place")
               .filter(F.col("_place") <= per_language).drop("_place").distinct())
     sample = (rows.join(F.broadcast(picked), (F.col(id) == F.col("_id")) & (F.col(lang) == F.col("_lang")))
