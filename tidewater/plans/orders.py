@@ -167,10 +167,13 @@ def payment_reconciliation(spark: SparkSession, base: str, folder: str | None =
 
     Both logs are read as streams to their present end.  ``folder`` holds the
     pairs and what still waits for a partner; name that of a stopped run to
-    resume it.  :func:`reconcile` joins finished tables.
+    resume it.  Either side may wait for ever, so both lie on the executors' disks.
+    :func:`reconcile` joins finished tables.
     """
     folder = folder or new_folder(spark, "reconciliation")
-    pairs = jobs.reconcile_stream(follow_table(spark, base, "order_events"), follow_table(spark, base, "receipts"))
+    events = follow_table(spark, base, "order_events")
+    in_order.use_disk_state(events)
+    pairs = jobs.reconcile_stream(events, follow_table(spark, base, "receipts"))
     jobs.to_parquet(pairs, f"{folder}/pairs", f"{folder}/checkpoint").awaitTermination()
     return spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
 
