@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans.sensor_ops import sustained_rise
-from tidewater.sources.tables import SCHEMAS, stream_table
+from tidewater.sources.tables import SCHEMAS, follow_table, stream_table
 from tidewater.streaming import in_order
 from tidewater.streaming.jobs import to_parquet
 
@@ -48,3 +48,17 @@ def test_orders_time_out_while_the_log_runs(log):
                                      event(5, 4, "create", 1000), event(6, 9, "create", 1149)]) == [(3, "no_create", 4, 1005)]
     assert log("order_events", job, [event(7, 4, "pay", 1100), event(8, 9, "create", 1160)]) == [
         (2, "timeout", 3, 1000), (3, "no_create", 4, 1005), (4, "no_create", 7, 1100), (4, "timeout", 5, 1000)]
+
+
+ORDERS = ("order_events", in_order.unpaid_orders, [(n, n, "create", None, 1000) for n in range(60)])
+
+
+@pytest.mark.parametrize("table, job, rows", [ORDERS])
+def test_keys_share_their_state(spark, tables, tmp_path, monkeypatch, table, job, rows):
+    monkeypatch.setattr(in_order, "GROUPS", 2, raising=False)
+    stream = follow_table(spark, tables(**{table: rows}), table)
+    in_order.use_disk_state(stream)
+    query = to_parquet(job(stream), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < 20

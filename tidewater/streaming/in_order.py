@@ -1,9 +1,10 @@
 """Keyed streams worked through in event-time order, with deadlines that can be moved and lifted.
 
-Events arrive in disorder.  Those of a key wait in its state until the watermark has
-passed them, so that none can come before them any more, and are then handed on by
-time.  A deadline fires between events at its own time, also if no further event comes.
-State lies in RocksDB on the executors' disks and in the checkpoint, not in memory.
+Events arrive in disorder.  They wait in the state until the watermark has passed them, so
+that none can come before them any more, and are then handed on key by key and by time.  A
+deadline fires between events at its own time, also if no further event comes.  Keys are dealt
+into groups whose state is read and written as a whole, since each access costs far more than
+an event.  State lies in RocksDB on the executors' disks and in the checkpoint, not in memory.
 """
 
 from __future__ import annotations
@@ -11,77 +12,115 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Groups of keys. A kept state belongs to this number.
+GROUPS = 1024
+#: Events that are Python objects at one time.
+AT_ONCE = 10_000
+
 #: What a step knows, its results, and the time in ms at which it wants to be called without an event, or None.
 Step = Callable[[tuple | None, tuple | None, int], tuple[tuple | None, list[tuple], int | None]]
 
 
+def _packed(table: pa.Table) -> tuple[bytes]:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as out:
+        out.write_table(table)
+    return (sink.getvalue().to_pybytes(),)
+
+
+def _unpacked(state: tuple[bytes]) -> pa.Table:
+    return pa.ipc.open_stream(bytes(state[0])).read_all()
+
+
 class InOrder(StatefulProcessor):
     """Calls ``step`` with each event of a key by event time, and without one when a deadline is reached.
 
-    ``events`` and ``memory`` are the schemas of an event, which begins with its time in ms, and of what is kept in between.
+    ``events`` is the schema of an event, which begins with its key and its time in ms; ``memory`` is that of a key, its
+    deadline and what is kept of it in between.
     """
 
-    def __init__(self, step: Step, events: str, memory: str, result: list[str]):
+    def __init__(self, step: Step, events: StructType, memory: StructType, result: list[str]):
         self.step, self.events, self.memory, self.result = step, events, memory, result
-        self.fields = [part.split()[0] for part in events.split(", ")]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", self.events)
-        self.known = handle.getValueState("known", self.memory)
-        self.alarm = handle.getValueState("alarm", "deadline long, timer long")
-
-    def _wake_at(self, deadline: int | None, first: int | None) -> None:
-        """Keep one timer per key: at its deadline or its first waiting event, whichever comes first."""
-        before = self.alarm.get() if self.alarm.exists() else (None, None)
-        timer = min((t for t in (deadline, first) if t is not None), default=None)
-        if before[1] is not None and before[1] != timer:
-            self.handle.deleteTimer(before[1])
-        if timer is not None and before[1] != timer:
-            self.handle.registerTimer(timer)
-        if timer is None:
-            self.alarm.clear()
-        elif before != (deadline, timer):
-            self.alarm.update((deadline, timer))
+        self.waiting = handle.getListState("waiting", "events binary")
+        self.known = handle.getValueState("known", "keys binary")
+        self.timer = handle.getValueState("timer", "at long")
+
+    def _wake_at(self, time: int | None) -> None:
+        """Keep one timer per group: at its first deadline or waiting event."""
+        before = self.timer.get()[0] if self.timer.exists() else None
+        if before == time:
+            return
+        if before is not None:
+            self.handle.deleteTimer(before)
+        if time is None:
+            self.timer.clear()
+        else:
+            self.handle.registerTimer(time)
+            self.timer.update((time,))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = None
+        times = [self.timer.get()[0]] if self.timer.exists() else []
         for frame in rows:
-            events = [tuple(None if pd.isna(x) else x.item() if hasattr(x, "item") else x for x in row)
-                      for row in frame[self.fields].itertuples(index=False)]
-            if events:
-                self.waiting.appendList(events)
-                first = min(event[0] for event in events) if first is None else min(first, *(event[0] for event in events))
-        deadline, timer = self.alarm.get() if self.alarm.exists() else (None, None)
-        if first is not None and (timer is None or first < timer):
-            self._wake_at(deadline, first)
-        yield pd.DataFrame(columns=self.result)
+            events = pa.Table.from_pandas(frame[self.events.names], to_arrow_schema(self.events), preserve_index=False)
+            self.waiting.appendValue(_packed(events))
+            times.append(pc.min(events["at"]).as_py())
+        self._wake_at(min(times))
+        yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         now = timerValues.getCurrentWatermarkInMs()
-        waiting = sorted((tuple(e) for e in self.waiting.get()), key=lambda e: [(x is not None, x) for x in e])
-        ready, later = [e for e in waiting if e[0] <= now], [e for e in waiting if e[0] > now]
-        known, out = (tuple(self.known.get()) if self.known.exists() else None), []
-        deadline = self.alarm.get()[0] if self.alarm.exists() else None
-        for event in [*ready, None]:
-            until = now if event is None else event[0]
-            while deadline is not None and deadline <= until:
-                known, found, deadline = self.step(known, None, deadline)
-                out += found
+        waiting = pa.concat_tables([to_arrow_schema(self.events).empty_table(), *map(_unpacked, self.waiting.get())])
+        is_ready = pc.less_equal(waiting["at"], now)
+        later = waiting.filter(pc.invert(is_ready))
+        ready = waiting.filter(is_ready).sort_by([(name, "ascending") for name in self.events.names], null_placement="at_start")
+        known = {}
+        if self.known.exists():
+            known = {of: (memory and tuple(memory.values()), deadline)
+                     for of, deadline, memory in zip(*(c.to_pylist() for c in _unpacked(self.known.get()).columns))}
+        out = []
+
+        def work(of, event: tuple | None, time: int) -> None:
+            """Fire what is due for a key until ``time``, then hand on its event, if any."""
+            memory, deadline = known.pop(of, (None, None))
+            while deadline is not None and deadline <= time:
+                memory, found, deadline = self.step(memory, None, deadline)
+                out.extend((of, *row) for row in found)
             if event is not None:
-                known, found, deadline = self.step(known, event, event[0])
-                out += found
-        if ready:
-            self.waiting.put(later) if later else self.waiting.clear()
-        self.known.clear() if known is None else self.known.update(known)
-        self._wake_at(deadline, later[0][0] if later else None)
-        yield pd.DataFrame([(*key, *row) for row in out], columns=self.result)
+                memory, found, deadline = self.step(memory, event, time)
+                out.extend((of, *row) for row in found)
+            if memory is not None or deadline is not None:
+                known[of] = memory, deadline
+
+        for part in ready.to_batches(AT_ONCE):
+            for of, *event in zip(*(c.to_pylist() for c in part.columns)):
+                work(of, tuple(event), event[0])
+        for of in list(known):
+            work(of, None, now)
+
+        if len(ready):
+            self.waiting.put([_packed(later)]) if len(later) else self.waiting.clear()
+        if known:
+            keys = [{"key": of, "deadline": deadline, "memory": memory} for of, (memory, deadline) in known.items()]
+            self.known.update(_packed(pa.Table.from_pylist(keys, to_arrow_schema(self.memory))))
+        else:
+            self.known.clear()
+        times = [deadline for _, deadline in known.values() if deadline is not None]
+        self._wake_at(min([*times, pc.min(later["at"]).as_py()] if len(later) else times, default=None))
+        if out:
+            yield pd.DataFrame(out, columns=self.result)
 
 
 def in_order(events: DataFrame, key: str, time: str, fields: list[str], step: Step, memory: str, result: str,
@@ -89,15 +128,15 @@ def in_order(events: DataFrame, key: str, time: str, fields: list[str], step: St
     """Run ``step`` over a stream's events, key by key in the order of ``time``, then of ``fields``.
 
     ``time`` counts units of ``unit_ms``, but steps see milliseconds. ``result`` is the schema of the results, the key first. Events that
-    are more than ``delay_ms`` behind the latest one may be left out. Start the query with the session's
+    are more than ``delay_ms`` behind the latest one may be left out, and those without a time are. Start the query with the session's
     state store set to RocksDB, as :func:`use_disk_state` does.
     """
-    at = (F.col(time) * unit_ms).alias("at")
-    rows = events.select(F.col(key).alias("_key"), at, *fields).withColumn("event_time", F.timestamp_millis("at"))
-    layout = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.drop("_key", "event_time").schema)
-    names = [part.split()[0] for part in result.split(",")]
-    return (rows.withWatermark("event_time", f"{delay_ms} milliseconds").groupBy("_key")
-            .transformWithStateInPandas(InOrder(step, layout, memory, names), result, "append", "eventTime"))
+    rows = events.select(F.col(key).alias("key"), (F.col(time) * unit_ms).alias("at"), *fields).where("at IS NOT NULL")
+    kept = StructType.fromDDL(f"key {rows.schema['key'].dataType.simpleString()}, deadline long, memory struct<{memory}>")
+    processor = InOrder(step, rows.schema, kept, StructType.fromDDL(result).names)
+    return (rows.withColumns({"group": F.pmod(F.xxhash64("key"), F.lit(GROUPS)), "event_time": F.timestamp_millis("at")})
+            .withWatermark("event_time", f"{delay_ms} milliseconds").groupBy("group")
+            .transformWithStateInPandas(processor, result, "append", "eventTime"))
 
 
 def use_disk_state(events: DataFrame) -> None:
