@@ -36,6 +36,12 @@ def test_a_log_in_two_calls_gives_the_table_of_one(spark, tables, tmp_path, job)
     assert first != second_call == rows_of(job(spark, base)) == rows_of(job(spark, base, folder))
 
 
+def test_visitors_with_ids_far_apart_take_little_room(spark, tables, tmp_path):
+    base = tables(user_behavior=[(n, n * 1_000_003, 7, 1, "pv", T0) for n in range(3000)])
+    assert {r.visitor_count for r in live_tables.category_audience(spark, base, str(tmp_path / "kept")).collect()} == {3000}
+    assert sum(f.stat().st_size for f in (tmp_path / "kept/hours/rows").rglob("*.parquet")) < 3000 * 40
+
+
 def test_orders_and_receipts_meet_in_any_order(spark, tables):
     base = tables(order_events=ORDERS + ORDERS_LATER, receipts=[("b", "card", T0 + 30), ("b", "card", T0 + 3)])
     got = {r.order_id: tuple(r)[1:] for r in live_tables.order_ledger(spark, base).collect()}

@@ -6,6 +6,8 @@ same folder, it takes in only what has arrived since.  Without one it starts ane
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,27 +45,34 @@ FROM user_behavior GROUP BY user_id, item_id, category_id, behavior, ts
 def category_audience(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Exact unique visitors per category, hour and day, and over all categories.
 
-    An hour's visitors are kept as bitmaps, each for a range of user ids.  Days and totals come
-    from joining these, not from the log.
+    An hour's visitors are kept as the bits of longs, each for 64 user ids in a row, so far-apart ids take no more room
+    than a row each.  Days and totals come from joining these, not from the log.  All counts are made where a range
+    of user ids lies, and only these are put together.
     """
     folder = folder or new_folder(spark, "audience")
-    hours = PartTable(spark, f"{folder}/hours", "hour long, category_id int, users long, visitors binary", F.col("hour"))
+    hours = PartTable(spark, f"{folder}/hours", "hour long, category_id int, users long, visitors long", F.col("hour"))
     views = (follow_table(spark, base, "user_behavior").where((F.col("behavior") == "pv") & F.col("user_id").isNotNull())
              .select(F.floor(F.col("ts") / 3600).alias("hour"), "category_id", "user_id"))
+    visitors = F.bit_or("visitors").alias("visitors")
 
     def add(rows: DataFrame, batch: int) -> None:
-        seen = (rows.groupBy("hour", "category_id", F.bitmap_bucket_number("user_id").alias("users"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("visitors")))
-        hours.merge(seen, batch, lambda r: r.groupBy("hour", "category_id", "users").agg(F.bitmap_or_agg("visitors").alias("visitors")))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("user_id").bitwiseAND(F.lit(63)).cast("int"))
+        seen = rows.select("hour", "category_id", F.shiftright("user_id", 6).alias("users"), bit.alias("visitors"))
+        hours.merge(seen, batch, lambda r: r.groupBy("hour", "category_id", "users").agg(visitors))
 
     each_batch(views, folder, add)
-    kept = hours.read().withColumn("day", F.floor(F.col("hour") / 24))
-    hour, day, category, users = (F.col(c) for c in ("hour", "day", "category_id", "users"))
-    joined = (kept.groupingSets([[hour, category, users], [hour, users], [day, category, users], [day, users]], hour, day, category, users)
-              .agg(F.bitmap_count(F.bitmap_or_agg("visitors")).alias("n"), (F.grouping("category_id") == 1).alias("all_categories"),
-                   F.when(F.grouping("hour") == 0, "hour").otherwise("day").alias("period")))
-    start = F.timestamp_seconds(F.coalesce(hour * 3600, day * 86_400)).alias("period_start")
-    return joined.groupBy("period", start, "all_categories", "category_id").agg(F.sum("n").alias("visitor_count"))
+    kept = hours.read().repartition("users").withColumn("day", F.floor(F.col("hour") / 24))
+
+    def counts(period: str, seconds: int, *category: str) -> DataFrame:
+        """Visitors per period, and per category if one is given."""
+        of = [F.col("category_id") if category else F.lit(None).cast("int").alias("category_id")]
+        return (kept.groupBy(period, *category, "users").agg(visitors)
+                .groupBy(period, *category).agg(F.sum(F.bit_count("visitors")).alias("visitor_count"))
+                .select(F.lit(period).alias("period"), F.timestamp_seconds(F.col(period) * seconds).alias("period_start"),
+                        F.lit(not category).alias("all_categories"), *of, "visitor_count"))
+
+    parts = [counts(period, seconds, *category) for period, seconds in (("hour", 3600), ("day", 86_400)) for category in ((), ("category_id",))]
+    return reduce(DataFrame.unionByName, parts)
 
 
 CATEGORY_AUDIENCE_SQL = """
