@@ -5,6 +5,7 @@ All events in this module are made up for the tests.
 
 import datetime
 
+from tidewater.operators import ordered
 from tidewater.plans import logins, marketing, orders, traffic
 from tidewater.streaming import jobs
 
@@ -71,6 +72,13 @@ def shop(*quads):
     return [(i, user, item, 1, kind, ts) for i, (user, item, kind, ts) in enumerate(quads)]
 
 
+def test_visits_of_users_with_few_events_need_one_shuffle(spark, tables, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 5)
+    visits = traffic.shop_visits(spark, tables(user_behavior=shop(*[(n % 20, n, "pv", 1000 * n) for n in range(60)])))
+    assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert visits.count() == 60
+
+
 def test_shop_visits(spark, tables, small_buckets):
     base = tables(user_behavior=shop(
         (1, 12, "buy", 1900), (1, 11, "pv", 100), (1, 11, "cart", 1900),  # exactly 1800 s apart: one visit

@@ -318,10 +318,20 @@ def shop_visits(spark: SparkSession, base: str, gap_s: int = VISIT_GAP_S) -> Dat
     Visits start and end wherever the user pauses longer, also after midnight.
     A crawler that never pauses is one visit, but is cut into time buckets to
     find that out and aggregated in parts, so no task holds all its events.
+    All other users' events are shuffled once, by user.
     """
     events = (load_table(spark, base, "user_behavior").select("seq", "user_id", "item_id", "behavior", "ts")
               .where(F.col("user_id").isNotNull()))
-    visits = windows.sessions(events, ["user_id"], "ts", "seq", gap_s, ordered.order_buckets(events, "ts"))
+    is_busy = ordered.busy_keys(events, "user_id")
+    if is_busy is None:
+        return _visits(events, gap_s, ordered.single_bucket())
+    busy = events.where(is_busy)
+    return (_visits(events.where(~is_busy), gap_s, ordered.single_bucket())
+            .unionByName(_visits(busy, gap_s, ordered.order_buckets(busy, "ts"))))
+
+
+def _visits(events: DataFrame, gap_s: int, buckets: ordered.Bucketing) -> DataFrame:
+    visits = windows.sessions(events, ["user_id"], "ts", "seq", gap_s, buckets)
 
     def times(behavior: str) -> Column:
         return F.count_if(F.col("behavior") == behavior)
