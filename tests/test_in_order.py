@@ -51,9 +51,10 @@ def test_orders_time_out_while_the_log_runs(log):
 
 
 ORDERS = ("order_events", in_order.unpaid_orders, [(n, n, "create", None, 1000) for n in range(60)])
+SENSORS = ("sensor_readings", in_order.rises, [(n, f"s{n}", 1000, 5) for n in range(60)])
 
 
-@pytest.mark.parametrize("table, job, rows", [ORDERS])
+@pytest.mark.parametrize("table, job, rows", [ORDERS, SENSORS])
 def test_keys_share_their_state(spark, tables, tmp_path, monkeypatch, table, job, rows):
     monkeypatch.setattr(in_order, "GROUPS", 2, raising=False)
     stream = follow_table(spark, tables(**{table: rows}), table)
