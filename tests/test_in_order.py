@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.plans.sensor_ops import sustained_rise
 from tidewater.sources.tables import SCHEMAS, follow_table, stream_table
@@ -63,3 +65,18 @@ def test_keys_share_their_state(spark, tables, tmp_path, monkeypatch, table, job
     query.awaitTermination()
     spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < 20
+
+
+def test_events_travel_in_one_pack_per_group(spark):
+    rows = [{"group": n % 3 // 2, "key": f"s{n % 3}", "at": n, "vc": n % 5} for n in range(3000)]
+    schema = StructType.fromDDL("key string, at long, vc int")
+    packs = [p for b in in_order._packs(iter(pa.RecordBatch.from_pylist(rows[i:i + 100]) for i in range(0, 3000, 100)), schema) for p in b.to_pylist()]
+    assert [(p["group"], p["latest"]) for p in packs] == [(0, 2998), (1, 2999)]
+    got = [e | {"group": p["group"]} for p in packs for e in in_order._unpacked((p["events"],)).to_pylist()]
+    assert sorted(got, key=lambda e: e["at"]) == rows
+
+
+def test_a_late_reading_is_left_out_of_a_pack_with_newer_ones(log):
+    job = lambda readings: in_order.rises(readings, span_ms=200, delay_ms=500)
+    assert log("sensor_readings", job, [(1, "a", 1000, 5), (2, "a", 10_000, 5)]) == [("a", 1200)]
+    assert log("sensor_readings", job, [(3, "a", 1100, 1), (4, "a", 20_000, 5)]) == [("a", 1200), ("a", 10_200)]

@@ -4,7 +4,8 @@ Events arrive in disorder.  They wait in the state until the watermark has passe
 that none can come before them any more, and are then handed on key by key and by time.  A
 deadline fires between events at its own time, also if no further event comes.  Keys are dealt
 into groups whose state is read and written as a whole, since each access costs far more than
-an event.  State lies in RocksDB on the executors' disks and in the checkpoint, not in memory.
+an event.  Events travel to their group in packs for the same reason, so that a busy key's task
+doesn't unpack them one by one.  State lies in RocksDB on the executors' disks and in the checkpoint, not in memory.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 GROUPS = 1024
 #: Events that are Python objects at one time.
 AT_ONCE = 10_000
+#: Events that a task deals into packs at one time.
+DEALT = 1_000_000
 
 #: What a step knows, its results, and the time in ms at which it wants to be called without an event, or None.
 Step = Callable[[tuple | None, tuple | None, int], tuple[tuple | None, list[tuple], int | None]]
@@ -42,6 +45,30 @@ def _unpacked(state: tuple[bytes]) -> pa.Table:
     return pa.ipc.open_stream(bytes(state[0])).read_all()
 
 
+def _packs(batches: Iterator[pa.RecordBatch], events: StructType) -> Iterator[pa.RecordBatch]:
+    """One row for the events of a group, with the time of the latest one."""
+    names, kind = events.names, to_arrow_schema(events)
+
+    def deal(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(gathered).sort_by("group").combine_chunks()
+        counts = rows.group_by("group", use_threads=False).aggregate([("at", "max"), ("at", "count")])
+        ends = pc.cumulative_sum(counts["at_count"]).to_pylist()
+        sorted_events = rows.select(names).cast(kind)
+        packs = [_packed(sorted_events.slice(end - n, n))[0] for end, n in zip(ends, counts["at_count"].to_pylist())]
+        return pa.RecordBatch.from_pydict({"group": counts["group"].combine_chunks(), "latest": counts["at_max"].combine_chunks(),
+                                           "events": pa.array(packs, pa.binary())})
+
+    gathered = []
+    for batch in batches:
+        if batch.num_rows:
+            gathered.append(batch)
+        if sum(b.num_rows for b in gathered) >= DEALT:
+            yield deal(gathered)
+            gathered = []
+    if gathered:
+        yield deal(gathered)
+
+
 class InOrder(StatefulProcessor):
     """Calls ``step`` with each event of a key by event time, and without one when a deadline is reached.
 
@@ -57,6 +84,7 @@ class InOrder(StatefulProcessor):
         self.waiting = handle.getListState("waiting", "events binary")
         self.known = handle.getValueState("known", "keys binary")
         self.timer = handle.getValueState("timer", "at long")
+        self.worked = handle.getValueState("worked", "until long")
 
     def _wake_at(self, time: int | None) -> None:
         """Keep one timer per group: at its first deadline or waiting event."""
@@ -73,11 +101,16 @@ class InOrder(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         times = [self.timer.get()[0]] if self.timer.exists() else []
+        until = self.worked.get()[0] if self.worked.exists() else None
         for frame in rows:
-            events = pa.Table.from_pandas(frame[self.events.names], to_arrow_schema(self.events), preserve_index=False)
-            self.waiting.appendValue(_packed(events))
-            times.append(pc.min(events["at"]).as_py())
-        self._wake_at(min(times))
+            for pack in frame["events"]:
+                events = _unpacked((pack,))
+                if until is not None:
+                    events = events.filter(pc.greater(events["at"], until))
+                if len(events):
+                    self.waiting.appendValue(_packed(events))
+                    times.append(pc.min(events["at"]).as_py())
+        self._wake_at(min(times, default=None))
         yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -110,6 +143,7 @@ class InOrder(StatefulProcessor):
         for of in list(known):
             work(of, None, now)
 
+        self.worked.update((now,))
         if len(ready):
             self.waiting.put([_packed(later)]) if len(later) else self.waiting.clear()
         if known:
@@ -133,8 +167,11 @@ def in_order(events: DataFrame, key: str, time: str, fields: list[str], step: St
     """
     rows = events.select(F.col(key).alias("key"), (F.col(time) * unit_ms).alias("at"), *fields).where("at IS NOT NULL")
     kept = StructType.fromDDL(f"key {rows.schema['key'].dataType.simpleString()}, deadline long, memory struct<{memory}>")
-    processor = InOrder(step, rows.schema, kept, StructType.fromDDL(result).names)
-    return (rows.withColumns({"group": F.pmod(F.xxhash64("key"), F.lit(GROUPS)), "event_time": F.timestamp_millis("at")})
+    schema = rows.schema
+    processor = InOrder(step, schema, kept, StructType.fromDDL(result).names)
+    return (rows.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(GROUPS)))
+            .mapInArrow(lambda batches: _packs(batches, schema), "group long, latest long, events binary")
+            .withColumn("event_time", F.timestamp_millis("latest"))
             .withWatermark("event_time", f"{delay_ms} milliseconds").groupBy("group")
             .transformWithStateInPandas(processor, result, "append", "eventTime"))
 
