@@ -154,3 +154,24 @@ def test_lines_with_few_edited_words_are_found(spark, most, kinds, recall):
     got = {r.doc_id for r in lines.repeated_lines(frame(spark, map(" ".join, texts))).collect() if r.n_repeated}
     want = {i for i, r in enumerate(root) if r != i}
     assert got <= want and len(got) >= recall * len(want)
+
+
+def test_fuzzy_lines_with_a_common_opening_and_ending(spark):
+    """Two edited words are found also where all that two lines still share is shared by many others."""
+    opening, ending = "this notice is sent to", "all members of the club"
+    texts = []
+    for i in range(40):
+        middle = [f"w{i}n{j}" for j in range(10)]
+        texts.append(f"{opening} {' '.join(middle)} {ending}")
+        middle[2], middle[7] = f"new{i}", f"other{i}"
+        texts.append(f"{opening} {' '.join(middle)} {ending}")
+    got = {r.doc_id for r in lines.repeated_lines(frame(spark, texts)).collect() if r.n_repeated}
+    assert got == set(range(1, 80, 2))
+
+
+def test_a_frequent_word_does_not_make_a_block(spark):
+    """Fives in which one word stands three times differ if their other words or its places do."""
+    fives = ["the the the of in", "the the the and a", "the of the in the", "of the in the the"]
+    found = spark.createDataFrame([(x,) for x in fives], "line string").select(
+        F.explode(lines.blocks(lines.word_hashes(F.concat_ws(" ", "line", "line")))).alias("block"))
+    assert found.distinct().count() == len(fives)

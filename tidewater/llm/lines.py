@@ -13,10 +13,10 @@ from tidewater.session import cut
 EDITED = 10
 #: Words that vote on one block of a fingerprint.
 BLOCK = 5
+#: Bits that a word turns over at each of the places in its block.
+PLACES = [0, 0x1E3779B97F4A7C15, 0x3C6EF372FE94F82A, 0x5AA66D2C7DDF743F, 0x78DDE6E5FD29F054]
 #: Rows of 64 bits in the table of blocks that several lines have.
 MARKS = 1 << 18
-#: Lines of one block that are all compared; in more crowded ones, a third of the sketch must be equal too.
-CROWD = 32
 
 
 def line_words(line: Column) -> Column:
@@ -33,22 +33,25 @@ def word_signs(hashes: Column) -> Column:
 
     One in 32,768 pairs of different words shares its character.
     """
-    signs = F.split(F.lit(",".join(map(chr, range(0x1000, 0x9000)))), ",")
-    return F.array_join(F.transform(hashes, lambda h: F.get(signs, h.bitwiseAND(F.lit(0x7FFF)).cast("int"))), "")
+    codes = F.transform(hashes, lambda h: F.hex(h.bitwiseAND(F.lit(0x7FFF)) + 0x1000))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _majorities(fives: Column) -> Column:
     """The bits that over half of the five longs of each array have.
 
-    Two full adders count them; a carry counts twice. Every step names what the next ones use again.
+    A full adder counts the first three; the last two then decide. The second step uses again what the first one names.
+    A long counts differently in each place: otherwise a word that stands there three times,
+    such as "the", would outvote the others, and all lines with it would share a block.
     """
-    def add(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
+    def count(h: Column) -> Column:
+        x, y, z, d, e = (h[at].bitwiseXOR(F.lit(turned)) if turned else h[at] for at, turned in enumerate(PLACES))
         either = x.bitwiseXOR(y)
-        return either.bitwiseXOR(z).alias("odd"), x.bitwiseAND(y).bitwiseOR(z.bitwiseAND(either)).alias("carry")
+        return F.struct(either.bitwiseXOR(z).alias("odd"), x.bitwiseAND(y).bitwiseOR(z.bitwiseAND(either)).alias("two"),
+                        d.alias("d"), e.alias("e"))
 
-    three = F.transform(fives, lambda h: F.struct(*add(h[0], h[1], h[2]), h[3].alias("d"), h[4].alias("e")))
-    five = F.transform(three, lambda x: F.struct(*add(x.odd, x.d, x.e), x.carry.alias("first")))
-    return F.transform(five, lambda x: x.first.bitwiseAND(x.carry).bitwiseOR(x.first.bitwiseOR(x.carry).bitwiseAND(x.odd)))
+    return F.transform(F.transform(fives, count), lambda x: x.two.bitwiseAND(x.odd.bitwiseOR(x.d).bitwiseOR(x.e)).bitwiseOR(
+        x.odd.bitwiseAND(x.d).bitwiseAND(x.e)))
 
 
 def blocks(hashes: Column) -> Column:
@@ -98,24 +101,15 @@ def _links(pairs: DataFrame, unique: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = cut(pairs)
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = cut(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    places = cut(match(unique, keys, ["key"]).select("key", F.struct("first.id", "first.of").alias("doc"), "first.at"))
-    line = word_signs(word_hashes(F.get(F.split("text", "\n"), "at")))
-    lines = cut(match(texts.select(F.struct("id", "of").alias("doc"), "text"), places, ["doc"])
-                .select("key", line.alias("line")).dropDuplicates(["key"]))
+    places = cut(match(unique, keys, ["key"]).select("key", F.struct("first.*").alias("place")))
+    every = texts.select("id", "of", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = cut(match(every.select(F.struct("id", "of", "at").alias("place"), "line"), places, ["place"])
+                .select("key", word_signs(word_hashes(F.col("line"))).alias("line")))
     return (pairs.repartition(tasks, "a", "b").join(lines.selectExpr("key AS a", "line AS line_a"), "a")
             .join(lines.selectExpr("key AS b", "line AS line_b"), "b")
             .filter(_similar("line_a", "line_b")).select("a", "b"))
 
 
-def _places(sketch: str, block: str) -> Column:
-    """Where a line that has a crowded block meets others: where a third of the sketch is equal too.
-
-    One edited word changes two bits of a sketch at most, so one of its thirds stays.
-    """
-    thirds = [F.shiftrightunsigned(f"{sketch}.bits", 21 * i).bitwiseAND(F.lit((1 << 21) - 1)) for i in range(3)]
-    return F.array(*(F.xxhash64(F.col(block), F.lit(i), third) for i, third in enumerate(thirds)))
-
-
 def _of_several(rows: DataFrame, by: str, name: str) -> DataFrame:
     """Rows whose value in ``by`` occurs with several values of ``name``; adds the smallest of these as ``low``, and how many ``rows``."""
     facts = cut(rows.groupBy(by).agg(F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("rows"))
@@ -145,9 +139,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
 
     Lines with a block in common first meet the smallest of them. Only those that this
     leaves unconnected are compared with all others, so a large group of near copies costs few
-    comparisons a line. In a block that many different lines share, such as a common opening,
-    these must also agree in a third of their sketch: lines with one edited word do, and lines
-    with more have further blocks in common. A line is
+    comparisons a line. Copies of a line are compared once. No block is too crowded for this: if many
+    different lines share one, such as a common opening, all their pairs are looked at. A line is
     known by a 64-bit hash: of ten billion different ones, about three pairs coincide.
     """
     texts = _documents(docs, text, id)
@@ -161,29 +154,27 @@ def repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     common = unique.filter(F.col("n") * 1000 > found.count()).select("key", F.col("first").alias("_first"))
     once = (found.filter("blocks IS NOT NULL").join(F.broadcast(common), "key", "left")
             .filter(F.col("_first").isNull() | F.struct(*place).eqNullSafe(F.col("_first"))))
-    shared = cut(_of_several(once.select("key", F.explode("blocks").alias("block")), "block", "key").select("key", "block", "low"))
-    sketches = cut(once.select("key", "sketch").dropDuplicates(["key"]).join(shared.select("key").distinct(), "key", "left_semi"))
+    shared = cut(_of_several(once.select("key", F.explode("blocks").alias("block")), "block", "key")
+                 .select("key", "block", "low").distinct())
+    sketches = cut(match(once.select("key", "sketch"), cut(shared.select("key").distinct()), ["key"]).dropDuplicates(["key"]))
     lead = (shared.filter("key > low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct()
             .join(sketches.selectExpr("key AS a", "sketch AS one"), "a").join(sketches.selectExpr("key AS b", "sketch AS two"), "b")
             .filter(_may_be_similar("one", "two")).select("a", "b"))
     first = cut(_links(lead, unique, texts))
     placed = cut(shared.join(components(first), F.col("key") == F.col("node"), "left")
                  .select("key", "block", F.coalesce("root", "key").alias("root")))
-    apart = cut(_of_several(placed, "block", "root").drop("low").join(sketches, "key"))
-    few = apart.filter(F.col("rows") <= CROWD).select("key", "root", "sketch", F.col("block").alias("place"))
-    many = (apart.filter(F.col("rows") > CROWD).select("key", "root", "sketch", F.explode(_places("sketch", "block")).alias("place")))
-    met = cut(few.union(_of_several(many, "place", "root").select(*few.columns)))
-    rest = (met.selectExpr("key AS a", "place", "root", "sketch AS one")
-            .join(met.selectExpr("key AS b", "place", "root AS other", "sketch AS two"), "place")
+    met = cut(_of_several(placed, "block", "root").select("key", "block", "root").join(sketches, "key"))
+    rest = (met.selectExpr("key AS a", "block", "root", "sketch AS one")
+            .join(met.selectExpr("key AS b", "block", "root AS other", "sketch AS two"), "block")
             .filter("root < other").filter(_may_be_similar("one", "two")).select("a", "b").distinct())
     groups = components(first.union(_links(rest, unique, texts)))
 
-    placed = (unique.join(groups, F.col("key") == F.col("node"), "left")
+    placed = (unique.join(groups, F.col("key") == F.col("node"), "left").filter("n > 1 OR root IS NOT NULL")
               .select("key", "first", "n", F.coalesce("root", "key").alias("root")))
     stays = placed.groupBy("root").agg(F.min("first").alias("stays"))
     facts = cut(placed.join(stays, "root").select("key", "stays", "n").dropDuplicates(["key"]))
     marked = (look_up(found.select(*place, "key"), facts, "key", "n")
-              .filter(~F.struct(*place).eqNullSafe(F.col("stays")))
+              .filter(F.col("stays").isNotNull() & ~F.struct(*place).eqNullSafe(F.col("stays")))
               .groupBy(F.struct("id", "of").alias("doc")).agg(F.array_sort(F.collect_set("at")).alias("repeated")))
     return (texts.select("id", F.struct("id", "of").alias("doc"), F.size(F.split("text", "\n")).alias("n_lines"))
             .join(marked, "doc", "left")
