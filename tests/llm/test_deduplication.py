@@ -175,3 +175,11 @@ def test_a_frequent_word_does_not_make_a_block(spark):
     found = spark.createDataFrame([(x,) for x in fives], "line string").select(
         F.explode(lines.blocks(lines.word_hashes(F.concat_ws(" ", "line", "line")))).alias("block"))
     assert found.distinct().count() == len(fives)
+
+
+def test_a_long_common_passage_brings_lines_together_once(spark):
+    passage = " ".join(f"p{i}" for i in range(100))
+    found = spark.createDataFrame([(x, " ".join(f"{x}{i}" for i in range(100)) + " " + passage) for x in "ab"], "key string, line string")
+    rows = lines._placed_blocks(found.select("key", lines.blocks(lines.word_hashes(F.col("line"))).alias("blocks")))
+    both = rows.filter("key = 'a'").join(rows.filter("key = 'b'").selectExpr("block", "outer AS beyond"), "block")
+    assert both.count() == 20 and both.filter(lines.MEET_FIRST).count() == 1

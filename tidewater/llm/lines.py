@@ -13,10 +13,12 @@ from tidewater.session import cut
 EDITED = 10
 #: Words that vote on one block of a fingerprint.
 BLOCK = 5
-#: Bits that a word turns over at each of the places in its block.
-PLACES = [0, 0x1E3779B97F4A7C15, 0x3C6EF372FE94F82A, 0x5AA66D2C7DDF743F, 0x78DDE6E5FD29F054]
 #: Rows of 64 bits in the table of blocks that several lines have.
 MARKS = 1 << 18
+#: Bits of a line's key that tell lines with one block apart; the other bits of a long are the block's.
+KEY_BITS = 24
+#: Lines that also share the next block outwards meet there, so a long common passage brings them together once.
+MEET_FIRST = "outer IS NULL OR outer != beyond"
 
 
 def line_words(line: Column) -> Column:
@@ -38,36 +40,30 @@ def word_signs(hashes: Column) -> Column:
 
 
 def _majorities(fives: Column) -> Column:
-    """The bits that over half of the five longs of each array have.
+    """The bits that two of the three shingles of each five words have in common.
 
-    A full adder counts the first three; the last two then decide. The second step uses again what the first one names.
-    A long counts differently in each place: otherwise a word that stands there three times,
-    such as "the", would outvote the others, and all lines with it would share a block.
+    A shingle is hashed with its place: otherwise a word that stands four times in a row,
+    such as "the", would make two equal ones that outvote the third, and all lines with it would share a block.
     """
-    def count(h: Column) -> Column:
-        x, y, z, d, e = (h[at].bitwiseXOR(F.lit(turned)) if turned else h[at] for at, turned in enumerate(PLACES))
-        either = x.bitwiseXOR(y)
-        return F.struct(either.bitwiseXOR(z).alias("odd"), x.bitwiseAND(y).bitwiseOR(z.bitwiseAND(either)).alias("two"),
-                        d.alias("d"), e.alias("e"))
-
-    return F.transform(F.transform(fives, count), lambda x: x.two.bitwiseAND(x.odd.bitwiseOR(x.d).bitwiseOR(x.e)).bitwiseOR(
-        x.odd.bitwiseAND(x.d).bitwiseAND(x.e)))
+    votes = F.transform(fives, lambda h: F.struct(*(
+        F.xxhash64(F.lit(at), h[at], h[at + 1], h[at + 2]).alias(name) for at, name in enumerate("xyz"))))
+    return F.transform(votes, lambda v: v.x.bitwiseAND(v.y).bitwiseOR(v.z.bitwiseAND(v.x.bitwiseOR(v.y))))
 
 
 def blocks(hashes: Column) -> Column:
     """Blocks of a line's SimHash by which similar lines find each other; ``hashes`` are those of its words.
 
-    Every five words in a row vote on 64 bits of their own, so an edited word leaves
+    The shingles of every five words in a row vote on 64 bits of their own, so an edited word leaves
     all other blocks as they are. In a fingerprint on which all words vote together it turns
     over some bits everywhere, and hardly a block stays whole. The first half of a line is
     cut into fives from its beginning and the second from its end, so that an added word
-    shifts one half at most. Null for lines that are too short for an edit.
+    shifts one half at most. The blocks of the first half come first, each half's outermost first. Null for lines that are too short for an edit.
     """
     n = F.size(hashes)
     steps = F.sequence(F.lit(0), F.ceil(n / (2 * BLOCK)).cast("int") - 1)
     starts = F.concat(F.transform(steps, lambda i: i * BLOCK), F.transform(steps, lambda i: n - BLOCK - i * BLOCK))
     fives = F.transform(starts, lambda at: F.slice(hashes, at + 1, F.lit(BLOCK)))
-    return F.when(n >= EDITED - 1, F.array_distinct(_majorities(fives)))
+    return F.when(n >= EDITED - 1, _majorities(fives))
 
 
 def _documents(docs: DataFrame, text: str, id: str) -> DataFrame:
@@ -110,18 +106,53 @@ def _links(pairs: DataFrame, unique: DataFrame, texts: DataFrame) -> DataFrame:
             .filter(_similar("line_a", "line_b")).select("a", "b"))
 
 
+def _marked(rows: DataFrame, value: Column, wanted: DataFrame, same: Column) -> DataFrame:
+    """Rows whose ``value`` is among those of ``same`` in the kept table ``wanted``, and few others.
+
+    One bit stands for each wanted value, in a table that every task gets: most other rows go before a shuffle.
+    """
+    size = MARKS << max(0, min(3, (wanted.count() // (8 * MARKS)).bit_length()))
+
+    def mark(column: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(column)
+        return (hashed.bitwiseAND(F.lit(size - 1)).alias("mark"),
+                F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int")))
+
+    row, bit = mark(same)
+    marks = wanted.groupBy(row).agg(F.bit_or(bit).alias("bits"))
+    row, bit = mark(value)
+    return (rows.withColumn("mark", row).join(F.broadcast(marks), "mark")
+            .filter(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns))
+
+
 def _of_several(rows: DataFrame, by: str, name: str) -> DataFrame:
     """Rows whose value in ``by`` occurs with several values of ``name``; adds the smallest of these as ``low``, and how many ``rows``."""
     facts = cut(rows.groupBy(by).agg(F.min(name).alias("low"), F.max(name).alias("high"), F.count("*").alias("rows"))
                 .filter("low < high").drop("high"))
-    # One bit for each such value, in a table of fixed size: most other rows go before the shuffle.
-    hashed = F.xxhash64(by)
-    row = hashed.bitwiseAND(F.lit(MARKS - 1)).alias("mark")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(hashed, 58).cast("int"))
-    marks = facts.groupBy(row).agg(F.bit_or(bit).alias("bits"))
-    likely = (rows.withColumn("mark", row).join(F.broadcast(marks), "mark")
-              .filter(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns))
-    return look_up(likely, facts, by, "rows").filter("low IS NOT NULL")
+    return look_up(_marked(rows, F.col(by), facts, F.col(by)), facts, by, "rows").filter("low IS NOT NULL")
+
+
+def _placed_blocks(lines: DataFrame) -> DataFrame:
+    """One row per line and block: ``block`` also stands for its place in the line, and ``outer`` is the next block towards the line's end or beginning."""
+    half = F.size("blocks") / 2
+    place = F.when(F.col("i") < half, F.col("i")).otherwise(half - 1 - F.col("i")).cast("int")
+    outer = F.when(~place.isin(0, -1), F.get("blocks", F.col("i") - 1))
+    return (lines.select("key", "blocks", F.posexplode("blocks").alias("i", "bits"))
+            .select("key", F.xxhash64("bits", place).alias("block"), outer.alias("outer")))
+
+
+def _likely_shared(rows: DataFrame) -> DataFrame:
+    """Rows whose block several lines have, and few others.
+
+    Most blocks occur once. So that these cost little, only one long a row is shuffled: most bits of the block and some of the line's key.
+    """
+    low = (1 << KEY_BITS) - 1
+    code = F.col("block").bitwiseAND(F.lit(~low)).bitwiseOR(F.col("key").bitwiseAND(F.lit(low))).alias("code")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.shiftrightunsigned("code", KEY_BITS)
+    several = cut(rows.select(code).repartition(tasks, block).groupBy(block.alias("short")).agg(F.min("code").alias("one"), F.max("code").alias("two"))
+                  .filter("one < two").select("short"))
+    return _marked(rows, F.shiftrightunsigned("block", KEY_BITS), several, F.col("short"))
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
@@ -154,19 +185,19 @@ def repeated_lines(docs: DataFrame, text: str = "text", id: str = "doc_id") -> D
     common = unique.filter(F.col("n") * 1000 > found.count()).select("key", F.col("first").alias("_first"))
     once = (found.filter("blocks IS NOT NULL").join(F.broadcast(common), "key", "left")
             .filter(F.col("_first").isNull() | F.struct(*place).eqNullSafe(F.col("_first"))))
-    shared = cut(_of_several(once.select("key", F.explode("blocks").alias("block")), "block", "key")
-                 .select("key", "block", "low").distinct())
+    likely = cut(_likely_shared(_placed_blocks(once)).distinct())
+    shared = cut(_of_several(likely, "block", "key").select("key", "block", "outer", "low"))
     sketches = cut(match(once.select("key", "sketch"), cut(shared.select("key").distinct()), ["key"]).dropDuplicates(["key"]))
     lead = (shared.filter("key > low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct()
             .join(sketches.selectExpr("key AS a", "sketch AS one"), "a").join(sketches.selectExpr("key AS b", "sketch AS two"), "b")
             .filter(_may_be_similar("one", "two")).select("a", "b"))
     first = cut(_links(lead, unique, texts))
     placed = cut(shared.join(components(first), F.col("key") == F.col("node"), "left")
-                 .select("key", "block", F.coalesce("root", "key").alias("root")))
-    met = cut(_of_several(placed, "block", "root").select("key", "block", "root").join(sketches, "key"))
-    rest = (met.selectExpr("key AS a", "block", "root", "sketch AS one")
-            .join(met.selectExpr("key AS b", "block", "root AS other", "sketch AS two"), "block")
-            .filter("root < other").filter(_may_be_similar("one", "two")).select("a", "b").distinct())
+                 .select("key", "block", "outer", F.coalesce("root", "key").alias("root")))
+    met = cut(_of_several(placed, "block", "root").select("key", "block", "outer", "root").join(sketches, "key"))
+    rest = (met.selectExpr("key AS a", "block", "outer", "root", "sketch AS one")
+            .join(met.selectExpr("key AS b", "block", "outer AS beyond", "root AS other", "sketch AS two"), "block")
+            .filter(f"root < other AND ({MEET_FIRST})").filter(_may_be_similar("one", "two")).select("a", "b").distinct())
     groups = components(first.union(_links(rest, unique, texts)))
 
     placed = (unique.join(groups, F.col("key") == F.col("node"), "left").filter("n > 1 OR root IS NOT NULL")
