@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ordered, patterns
 from tidewater.operators.chains import follow
+from tidewater.plans import sensor_ops
 from tidewater.plans.sensor_ops import sustained_rise
+from tidewater.session import cut
 
 
 @pytest.mark.parametrize("rows_per_bucket", [1 << 20, 7])
@@ -68,3 +70,12 @@ def test_rises_at_a_sensor_that_never_pauses(spark, monkeypatch, rows_per_bucket
         want.append((sensor, deadline))
     got = sustained_rise(spark.createDataFrame(rows, "id string, ts long, vc int"), 15).collect()
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_rises_need_no_join_to_find_a_sensors_first_reading(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(sensor_ops, "cut", lambda df: kept.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    rows = [("s", 0, 5), ("s", 4, 3), ("s", 40, 9), (None, 7, 2)]
+    got = sustained_rise(spark.createDataFrame(rows, "id string, ts long, vc int"), 15)
+    assert sorted(map(tuple, got.collect())) == [("s", 19), ("s", 55)]
+    assert not [plan for plan in kept if "Join" in plan]

sustained_rise_alerts: carry each sensor's first reading along, without a join

Symptom: The job shuffled 17 times its input, and computed every reading's neighbours twice.
Evidence: Over 1.8 million readings it wrote 227 MB of shuffle data. A join added only the mark of a sensor's first reading, and sent all readings through three more shuffles.
Fix: The mark now travels with the readings into the time range tasks and comes back with their links. Readings without a sensor or time are still left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1154 -> 713 s, shuffle 3.01 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 5379 -> 3536 s, shuffle 24.19 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1031 -> 658 s, shuffle 2.81 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -83,7 +83,7 @@ def _next_armed(rows: pd.DataFrame, span: int) -> pd.DataFrame:
             last += 1
         if nexts[i] is None or nexts[i] >= ts[i] + span:
             nexts[i] = following[last] if following[last] > ts[last] else None
-    return rows.assign(next_ts=pd.array(nexts, "Int64"))[rows["own"]][["id", "ts", "next_ts"]]
+    return rows.assign(next_ts=pd.array(nexts, "Int64"))[rows["own"]][["id", "ts", "first", "next_ts"]]
 
 
 def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
@@ -102,15 +102,15 @@ def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
     """
     r = cut(df.where(F.col("vc").isNotNull()).groupBy("id", "ts").agg(F.min("vc").alias("vc")))
     b = ordered.order_buckets(r, "ts")
-    near = ordered.with_neighbors(r, ["id"], ["ts"], b, [], back=1, forward=1)
-    first = near.select("id", "ts", F.col("prev1").isNull().alias("first"))
+    near = ordered.with_neighbors(r, ["id"], ["ts"], b, [], back=1, forward=1).dropna(subset=["id", "ts"])
     here = b.of(F.col("ts"))
     ranges = F.sequence(F.greatest(b.of(F.col("ts") - span_ms), F.lit(0).cast("long")), here)
-    stretches = near.select("id", "ts", "vc", F.coalesce("next1.ts", "ts").alias("following"), here.alias("_here"), F.explode(ranges).alias("_range"))
+    stretches = near.select("id", "ts", "vc", F.col("prev1").isNull().alias("first"), F.coalesce("next1.ts", "ts").alias("following"),
+                            here.alias("_here"), F.explode(ranges).alias("_range"))
     links = (stretches.withColumn("own", F.col("_here") == F.col("_range")).drop("_here")
              .groupBy("_range", F.pmod(F.hash("id"), F.lit(PARTS)))
-             .applyInPandas(lambda rows: _next_armed(rows, span_ms), "id string, ts long, next_ts long"))
-    links = cut(links.join(first, ["id", "ts"]).withColumn("next", F.when(F.col("next_ts").isNotNull(), F.struct(F.col("next_ts").alias("ts")))))
+             .applyInPandas(lambda rows: _next_armed(rows, span_ms), "id string, ts long, first boolean, next_ts long"))
+    links = cut(links.withColumn("next", F.when(F.col("next_ts").isNotNull(), F.struct(F.col("next_ts").alias("ts")))))
     deadline = F.col("ts") + span_ms
     return (follow(links, ["id"], ["ts"]).where(F.col("next_ts").isNull() | (F.col("next_ts") >= deadline))
             .select("id", deadline.alias("alert_ts")))
