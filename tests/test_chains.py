@@ -79,3 +79,13 @@ def test_rises_need_no_join_to_find_a_sensors_first_reading(spark, monkeypatch):
     got = sustained_rise(spark.createDataFrame(rows, "id string, ts long, vc int"), 15)
     assert sorted(map(tuple, got.collect())) == [("s", 19), ("s", 55)]
     assert not [plan for plan in kept if "Join" in plan]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1 << 20, 100])
+def test_only_readings_that_may_arm_a_deadline_are_followed(spark, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", rows_per_bucket)
+    followed = []
+    monkeypatch.setattr(sensor_ops, "follow", lambda links, *names: followed.append(links.count()) or follow(links, *names))
+    got = sustained_rise(spark.createDataFrame([("s", ts, ts % 25) for ts in range(400)], "id string, ts long, vc int"), 10)
+    assert sorted(r.alert_ts for r in got.collect()) == [start + after for start in range(0, 400, 25) for after in (10, 20)] + [405]
+    assert followed[0] <= 200

sustained_rise_alerts: follow only readings that may set a deadline

Symptom: All readings went through every shuffle that follows deadlines from time range to time range, though most never set one.
Evidence: Over 1.8 million readings, links of all 1.49 million distinct sensor times were followed; half of them cannot be reached from any earlier deadline.
Fix: The task that finds the next reading of each link now drops those that neither an earlier range nor an earlier reading can lead to.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1154 -> 713 s, shuffle 3.01 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 5379 -> 3536 s, shuffle 24.19 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1031 -> 658 s, shuffle 2.81 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,28 +63,39 @@ def ingest_time_stamp(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _next_armed(rows: pd.DataFrame, span: int) -> pd.DataFrame:
-    """For each reading that arms a deadline, the reading that arms the next one: null if none does.
+    """For each reading that may arm a deadline, the reading that arms the next one: null if none does.
 
     ``rows`` are whole stretches of readings with the time of the one after each; those not ``own`` only serve the others.
+    A sensor's first reading here may arm a deadline.  Unless it is its ``first`` of all, so may those up to the first one
+    ``span`` later, as a deadline armed before them can last that long.  All others only do if one of these leads to them.
     """
     rows = rows.sort_values(["id", "ts"])
-    ids, ts, vc, following = (rows[c].tolist() for c in ("id", "ts", "vc", "following"))
-    nexts: list[int | None] = [None] * len(rows)
+    ids, ts, vc = (rows[c].tolist() for c in ("id", "ts", "vc"))
+    first = rows["first"].to_numpy()
+    ends = [len(rows)] * len(rows)
     higher: list[int] = []
     for i in range(len(rows)):
         if i and ids[i] != ids[i - 1]:
             higher.clear()
         while higher and vc[higher[-1]] > vc[i]:
-            nexts[higher.pop()] = ts[i]
+            ends[higher.pop()] = i - 1
         higher.append(i)
-    last = 0
+    armed = np.zeros(len(rows) + 1, bool)
+    last = open_until = 0
     for i in range(len(rows)):
         last = max(last, i)
         while last + 1 < len(rows) and ids[last + 1] == ids[i] and ts[last + 1] < ts[i] + span:
             last += 1
-        if nexts[i] is None or nexts[i] >= ts[i] + span:
-            nexts[i] = following[last] if following[last] > ts[last] else None
-    return rows.assign(next_ts=pd.array(nexts, "Int64"))[rows["own"]][["id", "ts", "first", "next_ts"]]
+        ends[i] = min(ends[i], last)
+        if not i or ids[i] != ids[i - 1]:
+            armed[i], open_until = True, ts[i] if first[i] else ts[i] + span
+        elif ts[i - 1] < open_until:
+            armed[i] = True
+        if armed[i]:
+            armed[ends[i] + 1] = True
+    following = rows["following"].to_numpy()[ends]
+    rows = rows.assign(next_ts=pd.arrays.IntegerArray(following, following <= rows["ts"].to_numpy()[ends]))
+    return rows.loc[rows["own"] & armed[:-1], ["id", "ts", "first", "next_ts"]]
 
 
 def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
@@ -96,9 +108,9 @@ def sustained_rise(df: DataFrame, span_ms: int = 5000) -> DataFrame:
 
     Of readings of one instant only the lowest matters.  Which reading would
     arm the next deadline depends on those of the next ``span_ms`` alone, so it
-    is found for every reading, time range by time range.  The readings that do
-    arm one are then a chain of such links, followed across all ranges: a
-    sensor that never pauses is as many tasks as its time has ranges.
+    is found time range by time range, and only readings that may arm one are
+    kept.  Those that do are a chain of such links, followed across all ranges:
+    a sensor that never pauses is as many tasks as its time has ranges.
     """
     r = cut(df.where(F.col("vc").isNotNull()).groupBy("id", "ts").agg(F.min("vc").alias("vc")))
     b = ordered.order_buckets(r, "ts")
