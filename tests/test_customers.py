@@ -79,6 +79,14 @@ def test_visits_of_users_with_few_events_need_one_shuffle(spark, tables, monkeyp
     assert visits.count() == 60
 
 
+def test_a_busy_user_does_not_make_visits_read_the_log_again(spark, tables, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 5)
+    clicks = [(7, n % 3, "pv", 1000 * n) for n in range(30)] + [(8, 1, "buy", 0), (8, 1, None, 0), (None, 1, "pv", 0)]
+    visits = traffic.shop_visits(spark, tables(user_behavior=shop(*clicks)))
+    assert rows(visits) == [(7, second(0), second(29_000), 30, 30, 0, 0, 3, 0), (8, second(0), second(0), 2, 0, 0, 1, 1, 1)]
+    assert visits._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_shop_visits(spark, tables, small_buckets):
     base = tables(user_behavior=shop(
         (1, 12, "buy", 1900), (1, 11, "pv", 100), (1, 11, "cart", 1900),  # exactly 1800 s apart: one visit

shop_visits: keep busy users' events apart, instead of reading the log for each pass

Symptom: Once any user had very many events, the whole log was scanned seven times.
Evidence: Measured on a copy of 6.8 million events of which one user has a fifth: 47.6 million rows were read. Cutting that user's events into time buckets takes several passes, and each began at the log again.
Fix: The busy users' events are written to the checkpoint folder once, and the later passes read them there.
Effect: at 1 GB of input CPU 792 -> 707 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 1.63 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3194 -> 3152 s, shuffle 13.48 -> 13.48 GB, spill 0.00 -> 0.00 GB, read 18.35 -> 9.76 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 677 -> 702 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.58 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ordered, windows
 from tidewater.operators.lateness import arrival_watermark
+from tidewater.session import cut
 from tidewater.sources.files import deliver
 from tidewater.sources.tables import load_table
 
@@ -318,6 +319,7 @@ def shop_visits(spark: SparkSession, base: str, gap_s: int = VISIT_GAP_S) -> Dat
     Visits start and end wherever the user pauses longer, also after midnight.
     A crawler that never pauses is one visit, but is cut into time buckets to
     find that out and aggregated in parts, so no task holds all its events.
+    That takes several passes, for which the busy users' events are kept apart.
     All other users' events are shuffled once, by user.
     """
     events = (load_table(spark, base, "user_behavior").select("seq", "user_id", "item_id", "behavior", "ts")
@@ -325,7 +327,7 @@ def shop_visits(spark: SparkSession, base: str, gap_s: int = VISIT_GAP_S) -> Dat
     is_busy = ordered.busy_keys(events, "user_id")
     if is_busy is None:
         return _visits(events, gap_s, ordered.single_bucket())
-    busy = events.where(is_busy)
+    busy = cut(events.where(is_busy))
     return (_visits(events.where(~is_busy), gap_s, ordered.single_bucket())
             .unionByName(_visits(busy, gap_s, ordered.order_buckets(busy, "ts"))))
 
