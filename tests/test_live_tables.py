@@ -36,6 +36,23 @@ def test_a_log_in_two_calls_gives_the_table_of_one(spark, tables, tmp_path, job)
     assert first != second_call == rows_of(job(spark, base)) == rows_of(job(spark, base, folder))
 
 
+def test_events_are_dealt_out_once_and_compared_in_small_shares(spark, tables, monkeypatch):
+    monkeypatch.setattr(live_tables, "EVENTS_PER_TASK", 10, raising=False)
+    written, replace = [], PartTable.replace
+    monkeypatch.setattr(PartTable, "replace", lambda table, rows, *more: written.append(rows) or replace(table, rows, *more))
+    base = tables(user_behavior=[(n, n % 40, 7, None, "pv", T0 + n % 40 * 600) for n in range(120)])
+    got = live_tables.behavior_log_deduplicated(spark, base).collect()
+    assert sorted((r.seq, r.user_id, r.delivery_count) for r in got) == [(n, n, 3) for n in range(40)]
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and written[0].rdd.getNumPartitions() > 8
+
+
+def test_an_event_delivered_very_often_is_one_event(spark, tables, small_buckets):
+    often = [(n, None, 7, 1, None, T0) for n in range(5, 30)]
+    got = live_tables.behavior_log_deduplicated(spark, tables(user_behavior=VIEWS + [(n + 20, *row) for n, *row in often])).collect()
+    assert {(r.seq, r.user_id, r.delivery_count) for r in got} == {(n, user, 1) for n, user, *_ in VIEWS} | {(25, None, 25)}
+
+
 def test_visitors_with_ids_far_apart_take_little_room(spark, tables, tmp_path):
     base = tables(user_behavior=[(n, n * 1_000_003, 7, 1, "pv", T0) for n in range(3000)])
     assert {r.visitor_count for r in live_tables.category_audience(spark, base, str(tmp_path / "kept")).collect()} == {3000}

behavior_log_deduplicated: compare events in small shares, dealt out once

Symptom: The job spilled to disk in three stages, and shuffled all events twice.
Evidence: Over 68 million events, with a 3 GB heap for six tasks, it spilled 4,839 MB. Hardly any event is delivered twice to one task, so combining them before the shuffle kept nearly all rows in memory; the comparison and the sort before writing did so again in large tasks.
Fix: Events are dealt out in order of time, in shares of about 100,000 rows whatever their number, and are compared and written there. Only events of a user and second with over a million deliveries are still combined first. Other tables that follow a log are written as before.
Effect: at 1 GB of input CPU 848 -> 793 s, shuffle 3.92 -> 1.66 GB, spill 1.55 -> 0.00 GB, read 4.94 -> 9.06 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 738 -> 537 MB; at 6 GB of input CPU 3634 -> 3123 s, shuffle 23.43 -> 9.99 GB, spill 9.83 -> 5.32 GB, read 29.67 -> 53.89 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 872 -> 808 s, shuffle 3.84 -> 1.63 GB, spill 1.50 -> 0.00 GB, read 4.87 -> 8.99 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 738 -> 537 MB.

@@ -16,23 +16,33 @@ from tidewater.session import new_folder
 from tidewater.sources.tables import follow_table
 from tidewater.streaming.parts import PartTable, by_hash, each_batch
 
-EVENT = ["user_id", "item_id", "category_id", "behavior", "ts"]
+EVENT = ["ts", "user_id", "item_id", "category_id", "behavior"]
+
+#: Events that a task holds at a time to find repeated ones.
+EVENTS_PER_TASK = 100_000
 
 
 def behavior_log_deduplicated(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Every event of the behaviour log once, as first delivered, with the number of its deliveries.
 
-    Deliveries of an event share its time, so a batch touches only the hours that its events fall in.
+    Deliveries of an event share its time, so a batch touches only the hours that its events fall in.  These are dealt
+    out in order of time, to as many tasks as keep each one's share small, and written where they were compared.
     """
     folder = folder or new_folder(spark, "events")
     events = PartTable(spark, f"{folder}/events", "seq long, user_id long, item_id long, category_id int, behavior string, "
                        "ts long, delivery_count long", F.floor(F.col("ts") / 3600))
 
-    def once(rows: DataFrame) -> DataFrame:
+    def combined(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*EVENT).agg(F.min("seq").alias("seq"), F.sum("delivery_count").alias("delivery_count"))
 
+    def once(rows: DataFrame) -> DataFrame:
+        is_busy = ordered.busy_keys(rows, "ts", "user_id")
+        if is_busy is not None:  # an event delivered millions of times would be one task's
+            rows = rows.where(~is_busy).unionByName(combined(rows.where(is_busy)))
+        return combined(rows.repartitionByRange(1 + rows.count() // EVENTS_PER_TASK, "ts", "user_id", "item_id"))
+
     each_batch(follow_table(spark, base, "user_behavior").withColumn("delivery_count", F.lit(1).cast("long")), folder,
-               lambda rows, batch: events.merge(rows, batch, once))
+               lambda rows, batch: events.merge(rows, batch, once, in_order=True))
     return events.read()
 
 

@@ -47,19 +47,22 @@ class PartTable:
         """The parts that ``rows`` belong to."""
         return [r[0] for r in rows.select(self.part).distinct().collect()]
 
-    def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[int]]:
+    def merge(self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame],
+              in_order: bool = False) -> tuple[DataFrame, list[int]]:
         """Add ``rows`` and let ``combine`` turn a part's old and new rows into its present ones.
 
+        If ``combine`` leaves them ``in_order`` of their parts from task to task, they are written without another shuffle.
         Returns the present rows of all touched parts, and the numbers of these parts.
         """
         parts, before = self.touched(rows), self._parts(batch)
         old = self._read({part: before[part] for part in parts if part in before})
-        return self.replace(combine(old.unionByName(rows)), batch, parts), parts
+        return self.replace(combine(old.unionByName(rows)), batch, parts, in_order), parts
 
-    def replace(self, rows: DataFrame, batch: int, parts: list[int]) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int, parts: list[int], in_order: bool = False) -> DataFrame:
         """Make ``rows`` the whole content of ``parts``, and return them as written."""
         target = f"{self.path}/rows/{batch}"
-        (rows.withColumn(PART, self.part).hint("rebalance", F.col(PART))
+        rows = rows.withColumn(PART, self.part)
+        ((rows if in_order else rows.hint("rebalance", F.col(PART)))
          .write.mode("overwrite").partitionBy(PART).parquet(target))
         folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
         files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
